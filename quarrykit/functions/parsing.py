@@ -22,8 +22,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 # One CSV field: a quoted field runs to its closing quote (two quotes inside
 # stand for one); any other field is taken as written up to the next comma.
-CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)(?=,|$)'
-QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"$'
+# Possessive runs keep Java's regex engine from recursing once per character.
+CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)(?=,|$)'
+QUOTED_FIELD_PATTERN = r'^"(?:[^"]++|"")*+"$'
 
 
 def strip_spaces(col: Column) -> Column:

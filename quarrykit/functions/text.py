@@ -22,6 +22,8 @@ def tokenize(text: Column, unicode: bool = False) -> Column:
     return F.array_remove(pieces, "")
 
 
-def remove_words(tokens: Column, words: Column) -> Column:
-    """Keep the tokens that are not in the ``words`` array, in order, with repeats."""
-    return F.filter(tokens, lambda t: ~F.array_contains(words, t))
+def remove_words(tokens: Column, words: list[str]) -> Column:
+    """Keep the tokens that are not among ``words``, in order, with repeats."""
+    if not words:
+        return tokens
+    return F.filter(tokens, lambda t: ~t.isin(*words))

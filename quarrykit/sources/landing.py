@@ -40,17 +40,21 @@ def read_lines(spark: SparkSession, path: str, catalog: bool = False) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
-def first_copies(lines: DataFrame) -> DataFrame:
+def first_copies(lines: DataFrame, with_copies: bool = False) -> DataFrame:
     """Keep one copy of every landed line (earliest landing, then smallest id).
 
-    Written as a grouped ``min`` of a struct so the choice is made by a hash
+    Written as a grouped ``min`` of a struct so the choice is made by one
     aggregate with map-side combining: a line copied many times collapses
-    before the shuffle instead of piling up in one sort.
+    before the shuffle.  ``with_copies`` adds ``n_copies``, the number of rows
+    the landed line had, so duplicates can be counted in the same pass.
     """
     payload = [c for c in lines.columns if c not in LINE_KEY + ["landed_at", "line_id"]]
-    best = F.min(F.struct("landed_at", "line_id", *payload)).alias("best")
-    return lines.groupBy(*LINE_KEY).agg(best).select(
-        *[F.col(c) if c in LINE_KEY else F.col(f"best.{c}").alias(c) for c in lines.columns])
+    aggs = [F.min(F.struct("landed_at", "line_id", *payload)).alias("best")]
+    if with_copies:
+        aggs.append(F.count(F.lit(1)).alias("n_copies"))
+    out = [F.col(c) if c in LINE_KEY else F.col(f"best.{c}").alias(c) for c in lines.columns]
+    return lines.groupBy(*LINE_KEY).agg(*aggs).select(
+        *out, *(["n_copies"] if with_copies else []))
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
