@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Separators: anything that is not an ASCII letter, digit or underscore.
-ASCII_SEPARATORS = r"[^A-Za-z0-9_]+"
-# Separators: anything that is not a Unicode letter, mark, decimal digit or
-# connector punctuation (the Unicode notion of a word character).
-UNICODE_SEPARATORS = r"[^\p{L}\p{M}\p{Nd}\p{Pc}]+"
+# Word characters: ASCII letters, digits and underscore.
+ASCII_WORD = r"[A-Za-z0-9_]+"
+# Word characters: Unicode letters, marks, decimal digits and connector
+# punctuation (the Unicode notion of a word character).
+UNICODE_WORD = r"[\p{L}\p{M}\p{Nd}\p{Pc}]+"
 
 
 def tokenize(text: Column, unicode: bool = False) -> Column:
-    """Lower-case the text, cut it at separators and drop empty pieces.
+    """Lower-case the text and return its maximal runs of word characters.
 
-    Order and repeats are kept.  A null text gives an empty array.
+    This equals cutting the text at every non-word character and dropping the
+    empty pieces, and is several times faster than a regex split.  Order and
+    repeats are kept; a null text gives an empty array.
     """
-    pattern = UNICODE_SEPARATORS if unicode else ASCII_SEPARATORS
-    pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), pattern, -1)
-    return F.array_remove(pieces, "")
+    pattern = UNICODE_WORD if unicode else ASCII_WORD
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
 
 
 def remove_words(tokens: Column, words: list[str]) -> Column:

@@ -72,10 +72,22 @@ def merge_corpus(records: DataFrame, order: list[str]) -> DataFrame:
         F.flatten(F.transform(parts, lambda s: s["tokens"])).alias("tokens"))
 
 
+def term_counts(tokenized: DataFrame) -> DataFrame:
+    """(doc_id, token, tf) per document and distinct token.
+
+    A document without tokens keeps one row with a null token and tf 0, so the
+    same aggregate also yields N, the number of documents.  TF, DF and N are
+    all derived from this one table and every consumer reads its ``tf``
+    column: their plans then share one shuffle, which Spark reuses instead of
+    scanning and tokenizing the corpus once per consumer.
+    """
+    return (tokenized.select("doc_id", F.explode_outer("tokens").alias("token"))
+            .groupBy("doc_id", "token").agg(F.count("token").alias("tf")))
+
+
 def term_frequency(tokenized: DataFrame) -> DataFrame:
     """One row per document and distinct token: raw occurrence count ``tf``."""
-    return (tokenized.select("doc_id", F.explode("tokens").alias("token"))
-            .groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("tf")))
+    return term_counts(tokenized).where(F.col("tf") > 0)
 
 
 def document_frequency(tf: DataFrame) -> DataFrame:
@@ -83,6 +95,11 @@ def document_frequency(tf: DataFrame) -> DataFrame:
     return tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
 
 
+def documents_in(terms: DataFrame) -> Column:
+    """Scalar-subquery column: N, the distinct documents of ``term_counts``."""
+    return terms.select(F.count_distinct(F.when(F.col("tf") >= 0, F.col("doc_id")))).scalar()
+
+
 def document_count(records: DataFrame) -> Column:
     """Scalar-subquery column: N, the number of distinct documents."""
     return records.select(F.count_distinct("doc_id")).scalar()

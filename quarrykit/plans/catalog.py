@@ -99,10 +99,15 @@ def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_records"))
 
 
+def _weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(tf, idf) tables of the merged catalog corpus, sharing one term count."""
+    terms = text.term_counts(filtered(spark, data_dir))
+    tf = terms.where(F.col("tf") > 0)
+    return tf, text.idf(text.document_frequency(tf), text.documents_in(terms))
+
+
 def idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus = filtered(spark, data_dir)
-    return text.idf(text.document_frequency(text.term_frequency(corpus)),
-                    text.document_count(corpus))
+    return _weights(spark, data_dir)[1]
 
 
 def idf_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +116,7 @@ def idf_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of every token in every product over both feeds."""
-    corpus = filtered(spark, data_dir)
-    tf = text.term_frequency(corpus)
-    weights = text.idf(text.document_frequency(tf), text.document_count(corpus))
+    tf, weights = _weights(spark, data_dir)
     return text.tfidf(tf, weights)
 
 
@@ -167,6 +170,7 @@ def documents_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     words = spark.createDataFrame([(w,) for w in DOCUMENT_STOP_WORDS], "word string")
     corpus = text.remove_stop_words(text.with_tokens(docs), words, key="doc_id")
-    tf = text.term_frequency(corpus)
-    weights = text.idf(text.document_frequency(tf), text.document_count(docs))
+    terms = text.term_counts(corpus)
+    tf = terms.where(F.col("tf") > 0)
+    weights = text.idf(text.document_frequency(tf), text.documents_in(terms))
     return text.tfidf(tf, weights)
