@@ -84,9 +84,9 @@ def minmax_value(value: Column, lo: Column, hi: Column) -> Column:
 
 def minmax_scale(points: DataFrame, width: int, key: str = "line_id") -> DataFrame:
     """Rescale every feature to [0, 1] over all points."""
-    ranges = feature_ranges(points, width)
-    lo = ranges.select("lo").scalar()
-    hi = ranges.select("hi").scalar()
+    # one scalar subquery carries both arrays, so the ranges are computed once
+    ranges = feature_ranges(points, width).select(F.struct("lo", "hi")).scalar()
+    lo, hi = ranges["lo"], ranges["hi"]
     scaled = [minmax_value(element(F.col("features"), j), F.get(lo, j), F.get(hi, j))
               for j in range(width)]
     return points.select(key, "label", F.array(*scaled).alias("features"))
@@ -96,9 +96,8 @@ def feature_cells(points: DataFrame, k: int = 2, key: str = "line_id") -> DataFr
     """Features 1..k of every point as cells on one shared min-max scale."""
     cells = points.select(key, F.posexplode(F.slice("features", 1, k)).alias("pos", "value"))
     cells = cells.select(key, (F.col("pos") + 1).cast("int").alias("feature"), "value")
-    bounds = cells.agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = cells.agg(F.struct(F.min("value").alias("lo"), F.max("value").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     return cells.withColumn("intensity", minmax_value(F.col("value"), lo, hi))
 
 

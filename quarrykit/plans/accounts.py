@@ -90,15 +90,21 @@ def majority_class_error(spark: SparkSession, data_dir: str) -> DataFrame:
 class ModelData:
     """Assembled accounts written once, split, with both indexers fitted on all rows."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        scratch_root(spark)
-        table = account_feature_table(spark, data_dir).checkpoint(eager=True)
+    def __init__(self, spark: SparkSession, data_dir: str | None, table: DataFrame | None = None):
+        if table is None:
+            scratch_root(spark)
+            table = account_feature_table(spark, data_dir).checkpoint(eager=True)
         self.vectors = clf.with_vectors(clf.assign_split(clf.assemble(table)))
         self.train = self.vectors.where(F.col("split") == "train")
         self.test = self.vectors.where(F.col("split") == "test")
         self.indexers = clf.fit_indexers(self.vectors)
         self.spark = spark
 
+    @classmethod
+    def from_table(cls, spark: SparkSession, table: DataFrame) -> "ModelData":
+        """Model inputs from an already written feature table."""
+        return cls(spark, None, table)
+
     def tree(self, model: str):
         fitted = clf.fit_tree(self.train, self.indexers, model)
         return fitted, clf.score(fitted, self.test, self.indexers)

@@ -94,13 +94,17 @@ def _label_moments(split_points: DataFrame) -> DataFrame:
 
 
 def year_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baseline_report(points(spark, data_dir))
+
+
+def baseline_report(pts: DataFrame) -> DataFrame:
     """RMSE of always predicting the mean shifted training year, per split.
 
     The shift cancels in the error: (y - baseline) = (label - mean train label),
     so the split's mean squared error is var(label) + (mean label - mean train
     label)^2.  One aggregate pass gives every number of the report.
     """
-    moments = _label_moments(prepare.assign_split(points(spark, data_dir), "line_id"))
+    moments = _label_moments(prepare.assign_split(pts, "line_id"))
     baseline = F.col("mean_train") - F.col("min_label")
     rows = []
     for name in SPLIT_NAMES:
@@ -115,6 +119,20 @@ def _shifted_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.assign_split(prepare.label_shift(points(spark, data_dir)), "line_id")
 
 
+def residuals_of_baseline(pts: DataFrame) -> DataFrame:
+    """Test points with the baseline prediction, squared error and its 0-1 intensity."""
+    shifted = prepare.assign_split(prepare.label_shift(pts), "line_id")
+    base = shifted.where(F.col("split") == "train").select(F.avg("label")).scalar()
+    test = (shifted.where(F.col("split") == "test")
+            .select("line_id", F.col("label").alias("actual"), base.alias("predicted"))
+            .withColumn("squared_error", prepare.squared_error(F.col("actual"),
+                                                               F.col("predicted"))))
+    bounds = test.agg(F.struct(F.min("squared_error").alias("lo"),
+                               F.max("squared_error").alias("hi"))).scalar()
+    return test.withColumn("intensity", prepare.minmax_value(F.col("squared_error"),
+                                                             bounds["lo"], bounds["hi"]))
+
+
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = _label_moments(prepare.assign_split(points(spark, data_dir), "line_id"))
     return moments.select(F.col("n_train").alias("n_train"),
@@ -122,17 +140,7 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test points with the baseline prediction, squared error and its 0-1 intensity."""
-    shifted = _shifted_split(spark, data_dir)
-    base = shifted.where(F.col("split") == "train").select(F.avg("label")).scalar()
-    test = (shifted.where(F.col("split") == "test")
-            .select("line_id", F.col("label").alias("actual"), base.alias("predicted"))
-            .withColumn("squared_error", prepare.squared_error(F.col("actual"),
-                                                               F.col("predicted"))))
-    bounds = test.agg(F.min("squared_error").alias("lo"), F.max("squared_error").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    return test.withColumn("intensity", prepare.minmax_value(F.col("squared_error"), lo, hi))
+    return residuals_of_baseline(points(spark, data_dir))
 
 
 # -------------------------------------------------------------- regression
@@ -205,7 +213,12 @@ def descend(moments: SplitMoments, offset: float, iterations: int = ITERATIONS
 
 
 def fitted_regression(spark: SparkSession, data_dir: str):
-    split_points = prepare.assign_split(points(spark, data_dir), "line_id")
+    return fit_points(points(spark, data_dir))
+
+
+def fit_points(pts: DataFrame):
+    """(offset, per-split moments, final weights, training history) from one pass."""
+    split_points = prepare.assign_split(pts, "line_id")
     offset, stats = regression_moments(split_points)
     train = stats.get("train")
     if train is None or train.n == 0:
@@ -225,8 +238,12 @@ def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regression_report(spark, fitted_regression(spark, data_dir))
+
+
+def regression_report(spark: SparkSession, fitted) -> DataFrame:
     """Train, validation and test RMSE of the 50-step no-intercept model."""
-    offset, stats, w, _ = fitted_regression(spark, data_dir)
+    offset, stats, w, _ = fitted
     rows = []
     for name in SPLIT_NAMES:
         m = stats.get(name)
