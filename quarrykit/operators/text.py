@@ -166,13 +166,28 @@ def idf_histogram(idf_table: DataFrame, bins: int = 50) -> DataFrame:
                     F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens")))
 
 
-def corpus_sizes(tokenized: DataFrame) -> DataFrame:
-    """One row: documents, tokens, distinct tokens and document-token pairs."""
-    tf = term_frequency(tokenized)
-    pairs = tf.agg(F.count(F.lit(1)).alias("n_pairs"), F.sum("tf").alias("n_tokens"))
-    distinct = tf.select(F.count_distinct("token").alias("n_distinct"))
-    return tokenized.select(F.count_distinct("doc_id").alias("n_docs")).select(
-        "n_docs",
-        F.coalesce(pairs.select("n_tokens").scalar(), F.lit(0)).cast("bigint").alias("n_tokens"),
-        distinct.select("n_distinct").scalar().alias("n_distinct"),
-        pairs.select("n_pairs").scalar().alias("n_pairs"))
+def corpus_sizes_by_stage(tokenized: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Rows 'raw' and 'filtered': documents, tokens, distinct tokens and
+    document-token pairs, before and after stop-word removal, in one pass."""
+    words = bounded_words(stop_words)
+    terms = term_counts(tokenized)
+    if words is None:
+        stop = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("stop"))
+        marked = terms.join(stop.distinct(), "token", "left").fillna(False, ["stop"])
+    else:
+        marked = terms.withColumn("stop", F.col("token").isin(*words) if words else F.lit(False))
+    per_token = (marked.where(F.col("tf") > 0).groupBy("token", "stop")
+                 .agg(F.sum("tf").alias("n_tokens"), F.count(F.lit(1)).alias("n_pairs")))
+    keep = ~F.col("stop")
+    sizes = per_token.agg(
+        F.count(F.lit(1)).alias("d_raw"), F.count_if(keep).alias("d_filtered"),
+        F.sum("n_tokens").alias("t_raw"), F.sum(F.when(keep, F.col("n_tokens"))).alias("t_filtered"),
+        F.sum("n_pairs").alias("p_raw"), F.sum(F.when(keep, F.col("n_pairs"))).alias("p_filtered"))
+    n_docs = documents_in(terms)
+    zero = F.lit(0).cast("bigint")
+    rows = [F.struct(F.lit(stage).alias("stage"), n_docs.alias("n_docs"),
+                     F.coalesce(F.col(f"t_{stage}"), zero).cast("bigint").alias("n_tokens"),
+                     F.col(f"d_{stage}").cast("bigint").alias("n_distinct"),
+                     F.coalesce(F.col(f"p_{stage}"), zero).cast("bigint").alias("n_pairs"))
+            for stage in ("raw", "filtered")]
+    return sizes.select(F.inline(F.array(*rows)))

@@ -140,10 +140,12 @@ def top_tokens(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
 
 
 def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corpus size before ('raw') and after ('filtered') stop-word removal."""
-    raw = text.corpus_sizes(tokenized(spark, data_dir)).select(F.lit("raw").alias("stage"), "*")
-    kept = text.corpus_sizes(filtered(spark, data_dir)).select(F.lit("filtered").alias("stage"), "*")
-    return raw.unionByName(kept)
+    """Corpus size before ('raw') and after ('filtered') stop-word removal.
+
+    Both stages come from one term count over the raw tokens, with stop words
+    marked rather than removed.
+    """
+    return text.corpus_sizes_by_stage(tokenized(spark, data_dir), stop_words(spark, data_dir))
 
 
 def catalog_parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +170,10 @@ DOCUMENT_STOP_WORDS = ["the", "a", "is", "to", "of", "and", "in", "that", "it",
 def documents_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-count TF-IDF over the shared documents corpus, ten-word stop list."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    # doc_id is a key of this table, so hashing the texts by it spreads them
+    # evenly, and the (doc_id, token) count below reuses that partitioning
+    # instead of shuffling the far more numerous exploded tokens.
+    docs = docs.repartition("doc_id")
     words = spark.createDataFrame([(w,) for w in DOCUMENT_STOP_WORDS], "word string")
     corpus = text.remove_stop_words(text.with_tokens(docs), words, key="doc_id")
     terms = text.term_counts(corpus)

@@ -200,6 +200,27 @@ w AS (SELECT doc_id, token, tf * ((SELECT n FROM n_docs) / df) AS tfidf FROM tf
 ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY tfidf DESC, token) AS rank FROM w)
 SELECT doc_id, CAST(rank AS INTEGER) AS rank, token, tfidf FROM ranked WHERE rank <= 5"""
 
+VOCABULARY_STATS_SQL = f"""WITH {CATALOG_CTES},
+raw_tf AS (SELECT doc_id, token, count(*) AS tf FROM record_tokens GROUP BY doc_id, token)
+SELECT 'raw' AS stage, (SELECT n FROM n_docs) AS n_docs, CAST(coalesce(sum(tf), 0) AS BIGINT) AS n_tokens,
+       count(DISTINCT token) AS n_distinct, count(*) AS n_pairs FROM raw_tf
+UNION ALL
+SELECT 'filtered', (SELECT n FROM n_docs), CAST(coalesce(sum(tf), 0) AS BIGINT), count(DISTINCT token),
+       count(*) FROM tf"""
+
+IDF_HISTOGRAM_SQL = f"""WITH {CATALOG_CTES},
+v AS (SELECT (SELECT n FROM n_docs) / df AS idf FROM df),
+b0 AS (SELECT min(idf) AS lo0, max(idf) AS hi0 FROM v),
+b AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b0),
+binned AS (SELECT CAST(least(floor((idf - lo) / (hi - lo) * 50), 49) AS INTEGER) AS bin
+           FROM v, b),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(0, 50))
+SELECT bins.bin, lo + bins.bin * (hi - lo) / 50 AS lower, lo + (bins.bin + 1) * (hi - lo) / 50 AS upper,
+       count(binned.bin) AS n_tokens
+FROM bins CROSS JOIN b LEFT JOIN binned ON binned.bin = bins.bin
+GROUP BY bins.bin, lo, hi"""
+
 CATALOG_PARSE_COUNTS_SQL = f"""WITH {CATALOG_CTES},
 greedy AS (
   SELECT source, regexp_extract(replace(line, '"', ''), '^(.+),(.+),(.*),(.*),(.*)', 1) AS g1,
@@ -347,6 +368,8 @@ def oracle_queries() -> dict[str, str]:
         "top_tokens": TOP_TOKENS_SQL,
         "tfidf_top_terms": TFIDF_TOP_TERMS_SQL,
         "catalog_parse_counts": CATALOG_PARSE_COUNTS_SQL,
+        "vocabulary_stats": VOCABULARY_STATS_SQL,
+        "idf_histogram": IDF_HISTOGRAM_SQL,
         "payment_features": PAYMENT_FEATURES_SQL,
         "account_feature_table": ACCOUNT_FEATURE_TABLE_SQL,
         "account_split": ACCOUNT_SPLIT_SQL,
