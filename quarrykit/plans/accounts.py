@@ -158,6 +158,18 @@ def tree_model_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "model string, n_trees int, max_depth int, total_nodes bigint, test_error double")
 
 
+def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, test accounts counted by (label, prediction)."""
+    data = ModelData(spark, data_dir)
+    scored = [data.tree(name)[1].withColumn("model", F.lit(name)) for name in clf.TREE_MODELS]
+    scored.append(data.naive_bayes()[1].withColumn("model", F.lit("naive_bayes")))
+    union = scored[0]
+    for part in scored[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("model", "label", "prediction").agg(
+        F.count(F.lit(1)).alias("n_accounts"))
+
+
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of the four classifiers on one shared split."""
     data = ModelData(spark, data_dir)

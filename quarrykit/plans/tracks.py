@@ -199,6 +199,12 @@ def regression_moments(split_points: DataFrame, width: int = N_FEATURES
     return offset, stats
 
 
+def leading(moments: SplitMoments, k: int) -> SplitMoments:
+    """Moments of the first k features only (a sub-block of the full sums)."""
+    return SplitMoments(moments.n, moments.sum_label, moments.sum_label2, moments.sum_x[:k],
+                        moments.sum_label_x[:k], moments.gram[:k, :k])
+
+
 def descend(moments: SplitMoments, offset: float, iterations: int = ITERATIONS
             ) -> tuple[np.ndarray, list[float]]:
     """Full-batch gradient descent from zero weights on the given moments."""
@@ -254,6 +260,29 @@ def regression_report(spark: SparkSession, fitted) -> DataFrame:
     return spark.createDataFrame(rows, "split string, n_rows bigint, rmse double")
 
 
+WIDTHS = [2, 5, N_FEATURES]
+
+
+def regression_by_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50-step model fitted on the first k unit-scaled features, k = 2, 5, 12.
+
+    Vectors are scaled to unit length over all 12 features and then cut, as
+    the quick experiments on sliced features do.  Every width's sums are a
+    sub-block of the same 12-feature moments, so one pass serves all widths.
+    """
+    offset, stats, _, _ = fitted_regression(spark, data_dir)
+    rows = []
+    for k in WIDTHS:
+        w, _ = descend(leading(stats["train"], k), offset)
+        for name in SPLIT_NAMES:
+            m = stats.get(name)
+            if m is None or m.n == 0:
+                rows.append((k, name, 0, None))
+            else:
+                rows.append((k, name, m.n, math.sqrt(leading(m, k).sse(offset, w) / m.n)))
+    return spark.createDataFrame(rows, "width int, split string, n_rows bigint, rmse double")
+
+
 def regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test point with its shifted label, prediction and squared error."""
     offset, _, w, _ = fitted_regression(spark, data_dir)

@@ -98,3 +98,37 @@ def test_no_python_evaluation_in_plans(spark, sf001):
                accounts.account_feature_table(spark, sf001), catalog.tfidf_top_terms(spark, sf001)]:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_regression_by_width_full_width_matches_report(spark, sf001):
+    by_width = {(r["width"], r["split"]): r["rmse"] for r in tracks.regression_by_width(spark, sf001).collect()}
+    report = {r["split"]: r["rmse"] for r in tracks.year_regression_report(spark, sf001).collect()}
+    for split, rmse in report.items():
+        assert by_width[(12, split)] == pytest.approx(rmse, rel=1e-12)
+    assert {w for w, _ in by_width} == {2, 5, 12}
+
+
+def test_regression_by_width_matches_brute_force_on_two_features(spark, sf001):
+    rows = [(r["line_id"], r["label"], r["features"]) for r in tracks.points(spark, sf001).collect()]
+    lo = min(r[1] for r in rows)
+    split = {r["line_id"]: r["split"] for r in tracks.points_split(spark, sf001).collect()}
+    x = np.array([r[2] for r in rows])
+    norms = np.linalg.norm(x, axis=1)
+    x = (x / np.where(norms > 0, norms, 1)[:, None])[:, :2]
+    y = np.array([r[1] - lo for r in rows])
+    train = np.array([split[r[0]] == "train" for r in rows])
+    w = np.zeros(2)
+    for i in range(50):
+        w = w - (x[train].T @ (x[train] @ w - y[train])) / (train.sum() * math.sqrt(i + 1))
+    test = np.array([split[r[0]] == "test" for r in rows])
+    want = math.sqrt(np.mean((y[test] - x[test] @ w) ** 2))
+    got = [r["rmse"] for r in tracks.regression_by_width(spark, sf001).collect()
+           if r["width"] == 2 and r["split"] == "test"][0]
+    assert got == pytest.approx(want, rel=1e-8)
+
+
+def test_confusion_counts_cover_the_test_split(spark, sf001):
+    conf = accounts.classifier_confusion(spark, sf001)
+    n_test = accounts.account_split(spark, sf001).where(F.col("split") == "test").count()
+    per_model = {r["model"]: r["n"] for r in conf.groupBy("model").agg(F.sum("n_accounts").alias("n")).collect()}
+    assert per_model == {m: n_test for m in ["random_forest", "decision_tree", "boosted_trees", "naive_bayes"]}
