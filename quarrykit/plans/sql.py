@@ -338,6 +338,74 @@ SELECT doc_id, token, tf, df, (SELECT n FROM n) / df AS idf, tf * ((SELECT n FRO
 FROM tf JOIN df USING (token)"""
 
 
+TRACK_QUARANTINE_SQL = f"""WITH {TRACK_CTES}
+SELECT line_id, file_name, line_no, line, outcome AS reason FROM track_judged
+WHERE outcome <> 'accepted'"""
+
+CATALOG_QUARANTINE_SQL = f"""WITH {CATALOG_CTES}
+SELECT line_id, source, file_name, line_no, line, outcome AS reason FROM catalog_judged
+WHERE outcome <> 'accepted'"""
+
+STOPWORD_INGEST_SQL = "SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL"
+
+CATALOG_GREEDY_SQL = f"""WITH {_kept('catalog_lines')},
+s AS (SELECT line_id, source, replace(line, '"', '') AS t FROM catalog_lines_kept
+      WHERE line IS NOT NULL),
+m AS (SELECT line_id, source,
+             regexp_extract(t, '^(.+),(.+),(.*),(.*),(.*)', ['a', 'b', 'c', 'd', 'e']) AS g
+      FROM s WHERE regexp_matches(t, '^(.+),(.+),(.*),(.*),(.*)'))
+SELECT line_id, source, g.a AS doc_id, g.b || ' ' || g.c || ' ' || g.d AS text FROM m
+WHERE g.a <> 'id'"""
+
+TOKENIZE_SQL = f"""WITH {CATALOG_CTES}
+SELECT line_id, source, doc_id,
+       list_filter(regexp_split_to_array(lower(text), '[^A-Za-z0-9_]+'), lambda s: s <> '') AS tokens
+FROM records"""
+
+TOKENIZE_UNICODE_SQL = f"""WITH {CATALOG_CTES}
+SELECT line_id, source, doc_id,
+       list_filter(regexp_split_to_array(lower(text), '[^\\p{{L}}\\p{{M}}\\p{{Nd}}\\p{{Pc}}]+'),
+                   lambda s: s <> '') AS tokens
+FROM records"""
+
+_KEPT_LISTS = """kept_lists AS (
+  SELECT r.line_id, r.source, r.file_name, r.line_no, r.doc_id,
+         coalesce(list(k.token ORDER BY k.pos) FILTER (WHERE k.token IS NOT NULL), []) AS tokens,
+         count(t.token) - count(k.token) AS n_removed
+  FROM records r
+  LEFT JOIN record_tokens t ON t.line_id = r.line_id
+  LEFT JOIN kept_tokens k ON k.line_id = t.line_id AND k.pos = t.pos
+  GROUP BY r.line_id, r.source, r.file_name, r.line_no, r.doc_id)"""
+
+STOPWORD_REMOVE_SQL = f"""WITH {CATALOG_CTES}, {_KEPT_LISTS}
+SELECT line_id, doc_id, tokens, CAST(n_removed AS INTEGER) AS n_removed FROM kept_lists"""
+
+CORPUS_UNION_SQL = f"""WITH {CATALOG_CTES}, {_KEPT_LISTS}
+SELECT source, line_id, doc_id, tokens FROM kept_lists"""
+
+CORPUS_MERGE_SQL = f"""WITH {CATALOG_CTES}, {_KEPT_LISTS}
+SELECT doc_id, count(*) AS n_records,
+       flatten(list(tokens ORDER BY source, file_name, line_no)) AS tokens
+FROM kept_lists GROUP BY doc_id"""
+
+ACCOUNT_INGEST_SQL = f"""WITH {ACCOUNT_CTES}
+SELECT line_id, file_name, line_no, export_date, account_id,
+       v[1] AS attr_1, v[2] AS attr_2, v[3] AS attr_3, v[4] AS attr_4,
+       v[5] AS delay_1, v[6] AS delay_2, v[7] AS delay_3, v[8] AS delay_4, v[9] AS delay_5,
+       v[10] AS delay_6, v[11] AS bill_1, v[12] AS bill_2, v[13] AS bill_3, v[14] AS bill_4,
+       v[15] AS bill_5, v[16] AS bill_6, v[17] AS paid_1, v[18] AS paid_2, v[19] AS paid_3,
+       v[20] AS paid_4, v[21] AS paid_5, v[22] AS paid_6, v[23] AS label
+FROM account_values"""
+
+ACCOUNT_QUARANTINE_SQL = f"""WITH {ACCOUNT_CTES}
+SELECT line_id, file_name, line_no, line, outcome AS reason FROM account_judged
+WHERE outcome NOT IN ('accepted', 'skipped')"""
+
+FEATURE_ASSEMBLE_SQL = f"""WITH {ACCOUNT_CTES}
+SELECT account_id, label, [attr_1, attr_2, attr_3, attr_4, delay, bill, paid] AS features
+FROM account_table"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -378,4 +446,17 @@ def oracle_queries() -> dict[str, str]:
         "account_label_profile": ACCOUNT_LABEL_PROFILE_SQL,
         "ingest_reject_report": INGEST_REJECT_REPORT_SQL,
         "documents_tfidf": DOCUMENTS_TFIDF_SQL,
+        "track_quarantine": TRACK_QUARANTINE_SQL,
+        "catalog_quarantine": CATALOG_QUARANTINE_SQL,
+        "account_quarantine": ACCOUNT_QUARANTINE_SQL,
+        "stopword_ingest": STOPWORD_INGEST_SQL,
+        "catalog_ingest_greedy": CATALOG_GREEDY_SQL,
+        "tokenize": TOKENIZE_SQL,
+        "tokenize_unicode": TOKENIZE_UNICODE_SQL,
+        "stopword_remove": STOPWORD_REMOVE_SQL,
+        "corpus_union": CORPUS_UNION_SQL,
+        "corpus_merge": CORPUS_MERGE_SQL,
+        "account_ingest": ACCOUNT_INGEST_SQL,
+        "account_feature_merge": ACCOUNT_FEATURE_TABLE_SQL,
+        "feature_assemble": FEATURE_ASSEMBLE_SQL,
     }
