@@ -79,11 +79,31 @@ def landing_stream(spark: SparkSession, landing_dir: str, catalog: bool = False,
     return reader.parquet(landing_dir)
 
 
+# Most distinct export days one micro-batch may touch for the ledger look-up to
+# be pruned to those day partitions (the day domain is the export calendar).
+MAX_PRUNED_DAYS = 10_000
+
+
+def batch_days(kept: DataFrame) -> list[str] | None:
+    """Distinct export days of a batch, fetched only when provably few."""
+    rows = kept.select("export_day").distinct().limit(MAX_PRUNED_DAYS + 1).collect()
+    return None if len(rows) > MAX_PRUNED_DAYS else [r[0] for r in rows]
+
+
+def prune_days(history: DataFrame, days: list[str] | None) -> DataFrame:
+    """Restrict a day-partitioned history to the given days (partition pruning)."""
+    return history if days is None else history.where(F.col("export_day").isin(days))
+
+
 def new_lines(store: BatchStore, batch: DataFrame, batch_id: int, ledger: str = "ledger"
               ) -> DataFrame:
-    """Lines first seen in this batch: one copy each, none consumed before."""
+    """Lines first seen in this batch: one copy each, none consumed before.
+
+    Copies of a line share its file name and so its export day; the ledger is
+    partitioned by that day, and only the days present in the batch are read.
+    """
     kept = first_copies(batch).withColumn("export_day", export_day(F.col("file_name")))
-    seen = store.read(ledger, LEDGER_SCHEMA, before=batch_id)
+    seen = prune_days(store.read(ledger, LEDGER_SCHEMA, before=batch_id), batch_days(kept))
     return kept.join(seen, LINE_KEY + ["export_day"], "left_anti")
 
 
@@ -295,9 +315,10 @@ class LineCounts(_Job):
                 F.count_if(~outcome.isin("accepted", "skipped")).alias("n_rejected"))
                 .withColumn("table_name", F.lit(table)))
             ledgers.append((table, _ledger_rows(fresh)))
-        seen = self.store.read("deliveries", DELIVERY_SCHEMA, before=batch_id)
         arrivals = (batch.select("table_name", "file_name", "landed_at").distinct()
                     .withColumn("export_day", export_day(F.col("file_name"))))
+        seen = prune_days(self.store.read("deliveries", DELIVERY_SCHEMA, before=batch_id),
+                          batch_days(arrivals))
         new_deliveries = arrivals.join(seen, ["table_name", "file_name", "landed_at",
                                               "export_day"], "left_anti")
         per_file = new_deliveries.groupBy("table_name", "file_name").agg(
