@@ -8,9 +8,6 @@ stays one lazy plan and no data passes through the Spark driver.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,7 +101,3 @@ def feature_cells(points: DataFrame, k: int = 2, key: str = "line_id") -> DataFr
 def squared_error(actual: Column, predicted: Column) -> Column:
     diff = actual - predicted
     return diff * diff
-
-
-def sum_of(cols: list[Column]) -> Column:
-    return reduce(add, cols)

@@ -71,23 +71,77 @@ def _check_ragged(n_bad: int, width: int) -> None:
         raise ValueError(f"every feature vector must have {width} elements; {n_bad} do not")
 
 
-def _gram_statistics(train: DataFrame, width: int) -> tuple[int, float, np.ndarray, np.ndarray]:
+@dataclass
+class Moments:
+    """Sufficient statistics of least squares over one group of rows."""
+
+    n: int
+    sum_label: float
+    sum_label2: float
+    sum_x: np.ndarray
+    sum_label_x: np.ndarray
+    gram: np.ndarray
+
+    def shifted(self, offset: float) -> tuple[float, np.ndarray, np.ndarray]:
+        """(yy, b, A) for y = label - offset."""
+        yy = self.sum_label2 - 2 * offset * self.sum_label + self.n * offset * offset
+        return yy, self.sum_label_x - offset * self.sum_x, self.gram
+
+    def sse(self, offset: float, w: np.ndarray) -> float:
+        """Sum of squared errors of weights w against y = label - offset."""
+        yy, b, a = self.shifted(offset)
+        return max(yy - 2.0 * float(w @ b) + float(w @ a @ w), 0.0)
+
+    def leading(self, k: int) -> "Moments":
+        """Moments of the first k features only (a sub-block of the sums)."""
+        return Moments(self.n, self.sum_label, self.sum_label2, self.sum_x[:k],
+                       self.sum_label_x[:k], self.gram[:k, :k])
+
+
+def moments_by(df: DataFrame, width: int, group: str) -> tuple[float | None, dict, int]:
+    """Per value of ``group``: n, sums of y, y^2, x, y x and x x^T, in one pass.
+
+    Returns (smallest label, moments per group, rows with a wrong width).
+    Grouping leaves at most a few partial rows per task to shuffle.
+    """
     x = F.col("features")
     y = F.col("label")
-    cols = [F.count(F.lit(1)).alias("n"), F.sum(y * y).alias("yy"),
-            F.count_if(F.size(x) != width).alias("bad")]
-    cols += [F.sum(y * element(x, j)).alias(f"b{j}") for j in range(width)]
+    cols = [F.count(F.lit(1)).alias("n"), F.min(y).alias("lo"), F.sum(y).alias("sy"),
+            F.sum(y * y).alias("syy"), F.count_if(F.size(x) != width).alias("bad")]
+    cols += [F.sum(element(x, j)).alias(f"sx{j}") for j in range(width)]
+    cols += [F.sum(y * element(x, j)).alias(f"sxy{j}") for j in range(width)]
     cols += [F.sum(element(x, i) * element(x, j)).alias(f"a{i}_{j}")
              for i in range(width) for j in range(i, width)]
-    row = train.agg(*cols).first()
-    _check_ragged(row["bad"], width)
-    n = int(row["n"])
-    b = np.array([row[f"b{j}"] or 0.0 for j in range(width)], dtype=float)
-    a = np.zeros((width, width))
-    for i in range(width):
-        for j in range(i, width):
-            a[i, j] = a[j, i] = row[f"a{i}_{j}"] or 0.0
-    return n, float(row["yy"] or 0.0), a, b
+    rows = df.groupBy(group).agg(*cols).collect()
+    stats = {}
+    for r in rows:
+        a = np.zeros((width, width))
+        for i in range(width):
+            for j in range(i, width):
+                a[i, j] = a[j, i] = r[f"a{i}_{j}"] or 0.0
+        stats[r[group]] = Moments(
+            int(r["n"]), float(r["sy"] or 0.0), float(r["syy"] or 0.0),
+            np.array([r[f"sx{j}"] or 0.0 for j in range(width)], dtype=float),
+            np.array([r[f"sxy{j}"] or 0.0 for j in range(width)], dtype=float), a)
+    offset = min((r["lo"] for r in rows if r["lo"] is not None), default=None)
+    return offset, stats, sum(int(r["bad"]) for r in rows)
+
+
+def descend(moments: Moments, offset: float = 0.0, iterations: int = 50
+            ) -> tuple[np.ndarray, list[float]]:
+    """Full-batch gradient descent from zero weights, on y = label - offset.
+
+    Returns the final weights and the RMSE recorded before each update.
+    """
+    if moments.n == 0:
+        raise ValueError("cannot fit on an empty training table")
+    _, b, a = moments.shifted(offset)
+    w = np.zeros(len(b))
+    history = []
+    for i in range(iterations):
+        history.append(math.sqrt(moments.sse(offset, w) / moments.n))
+        w = w - (a @ w - b) / (moments.n * math.sqrt(i + 1))
+    return w, history
 
 
 def fit_linear(train: DataFrame, width: int, iterations: int = 50,
@@ -96,25 +150,17 @@ def fit_linear(train: DataFrame, width: int, iterations: int = 50,
     if method == "auto":
         method = "gram" if width <= GRAM_MAX_WIDTH else "passes"
     if method == "gram":
-        return _fit_gram(train, width, iterations)
+        _, stats, bad = moments_by(train.withColumn("_all", F.lit(0)), width, "_all")
+        _check_ragged(bad, width)
+        if 0 not in stats:
+            raise ValueError("cannot fit on an empty training table")
+        w, history = descend(stats[0], 0.0, iterations)
+        return LinearFit([float(v) for v in w], history, stats[0].n)
     if method == "passes":
         return _fit_passes(train, width, iterations)
     raise ValueError(f"unknown method {method!r}")
 
 
-def _fit_gram(train: DataFrame, width: int, iterations: int) -> LinearFit:
-    n, yy, a, b = _gram_statistics(train, width)
-    if n == 0:
-        raise ValueError("cannot fit on an empty training table")
-    w = np.zeros(width)
-    history = []
-    for i in range(iterations):
-        sse = yy - 2.0 * float(w @ b) + float(w @ a @ w)
-        history.append(math.sqrt(max(sse, 0.0) / n))
-        w = w - (a @ w - b) / (n * math.sqrt(i + 1))
-    return LinearFit([float(v) for v in w], history, n)
-
-
 def _fit_passes(train: DataFrame, width: int, iterations: int) -> LinearFit:
     cached = train.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:

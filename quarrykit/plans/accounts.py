@@ -142,7 +142,8 @@ def naive_bayes_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.naive_bayes_parameters(spark, fitted, data.indexers)
 
 
-def _errors(scored: DataFrame) -> float | None:
+def error_of(scored: DataFrame) -> float | None:
+    """Share of scored rows whose prediction differs from the label."""
     return scored.agg(error_rate(F.col("label"), F.col("prediction"))).first()[0]
 
 
@@ -153,7 +154,7 @@ def tree_model_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in clf.TREE_MODELS:
         fitted, scored = data.tree(name)
         n_trees, depth, nodes = clf.model_size(fitted)
-        rows.append((name, n_trees, depth, nodes, _errors(scored)))
+        rows.append((name, n_trees, depth, nodes, error_of(scored)))
     return spark.createDataFrame(
         rows, "model string, n_trees int, max_depth int, total_nodes bigint, test_error double")
 
@@ -177,9 +178,9 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                               F.count_if(F.col("split") == "test").alias("n_test")).first()
     rows = []
     for name in clf.TREE_MODELS:
-        rows.append((name, counts["n_train"], counts["n_test"], _errors(data.tree(name)[1])))
+        rows.append((name, counts["n_train"], counts["n_test"], error_of(data.tree(name)[1])))
     rows.append(("naive_bayes", counts["n_train"], counts["n_test"],
-                 _errors(data.naive_bayes()[1])))
+                 error_of(data.naive_bayes()[1])))
     return spark.createDataFrame(
         rows, "model string, n_train bigint, n_test bigint, test_error double")
 

@@ -8,9 +8,6 @@ model is fitted from.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -145,91 +142,23 @@ def baseline_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- regression
 
-@dataclass
-class SplitMoments:
-    """Sufficient statistics of one split for least squares on unit-length x."""
-
-    n: int
-    sum_label: float
-    sum_label2: float
-    sum_x: np.ndarray
-    sum_label_x: np.ndarray
-    gram: np.ndarray
-
-    def shifted(self, offset: float) -> tuple[float, np.ndarray, np.ndarray]:
-        """(yy, b, A) for y = label - offset."""
-        yy = self.sum_label2 - 2 * offset * self.sum_label + self.n * offset * offset
-        b = self.sum_label_x - offset * self.sum_x
-        return yy, b, self.gram
-
-    def sse(self, offset: float, w: np.ndarray) -> float:
-        yy, b, a = self.shifted(offset)
-        return max(yy - 2.0 * float(w @ b) + float(w @ a @ w), 0.0)
-
-
-def regression_moments(split_points: DataFrame, width: int = N_FEATURES
-                       ) -> tuple[float | None, dict[str, SplitMoments]]:
-    """Smallest raw label and per-split least-squares moments, in one pass.
-
-    Features are scaled to unit length inside the aggregate.  Grouping by split
-    leaves at most a few partial rows per task to shuffle.
-    """
-    x = F.col("x")
-    y = F.col("label")
-    cols = [F.count(F.lit(1)).alias("n"), F.min(y).alias("lo"), F.sum(y).alias("sy"),
-            F.sum(y * y).alias("syy")]
-    cols += [F.sum(element(x, j)).alias(f"sx{j}") for j in range(width)]
-    cols += [F.sum(y * element(x, j)).alias(f"sxy{j}") for j in range(width)]
-    cols += [F.sum(element(x, i) * element(x, j)).alias(f"a{i}_{j}")
-             for i in range(width) for j in range(i, width)]
-    prepared = split_points.select("split", "label",
-                                   l2_normalize(F.col("features"), width).alias("x"))
-    rows = prepared.groupBy("split").agg(*cols).collect()
-    stats = {}
-    for r in rows:
-        a = np.zeros((width, width))
-        for i in range(width):
-            for j in range(i, width):
-                a[i, j] = a[j, i] = r[f"a{i}_{j}"]
-        stats[r["split"]] = SplitMoments(
-            int(r["n"]), float(r["sy"]), float(r["syy"]),
-            np.array([r[f"sx{j}"] for j in range(width)], dtype=float),
-            np.array([r[f"sxy{j}"] for j in range(width)], dtype=float), a)
-    offset = min((r["lo"] for r in rows), default=None)
-    return offset, stats
-
-
-def leading(moments: SplitMoments, k: int) -> SplitMoments:
-    """Moments of the first k features only (a sub-block of the full sums)."""
-    return SplitMoments(moments.n, moments.sum_label, moments.sum_label2, moments.sum_x[:k],
-                        moments.sum_label_x[:k], moments.gram[:k, :k])
-
-
-def descend(moments: SplitMoments, offset: float, iterations: int = ITERATIONS
-            ) -> tuple[np.ndarray, list[float]]:
-    """Full-batch gradient descent from zero weights on the given moments."""
-    yy, b, a = moments.shifted(offset)
-    n = moments.n
-    w = np.zeros(len(b))
-    history = []
-    for i in range(iterations):
-        history.append(math.sqrt(moments.sse(offset, w) / n))
-        w = w - (a @ w - b) / (n * math.sqrt(i + 1))
-    return w, history
-
-
 def fitted_regression(spark: SparkSession, data_dir: str):
     return fit_points(points(spark, data_dir))
 
 
 def fit_points(pts: DataFrame):
-    """(offset, per-split moments, final weights, training history) from one pass."""
-    split_points = prepare.assign_split(pts, "line_id")
-    offset, stats = regression_moments(split_points)
+    """(offset, per-split moments, final weights, training history) from one pass.
+
+    Features are scaled to unit length inside the aggregate; the label offset
+    (smallest label over all points) comes from the same pass.
+    """
+    split_points = prepare.assign_split(pts, "line_id").select(
+        "split", "label", l2_normalize(F.col("features"), N_FEATURES).alias("features"))
+    offset, stats, _ = regression.moments_by(split_points, N_FEATURES, "split")
     train = stats.get("train")
     if train is None or train.n == 0:
         raise ValueError("the training split is empty")
-    w, history = descend(train, offset)
+    w, history = regression.descend(train, offset, ITERATIONS)
     return offset, stats, w, history
 
 
@@ -273,13 +202,13 @@ def regression_by_width(spark: SparkSession, data_dir: str) -> DataFrame:
     offset, stats, _, _ = fitted_regression(spark, data_dir)
     rows = []
     for k in WIDTHS:
-        w, _ = descend(leading(stats["train"], k), offset)
+        w, _ = regression.descend(stats["train"].leading(k), offset, ITERATIONS)
         for name in SPLIT_NAMES:
             m = stats.get(name)
             if m is None or m.n == 0:
                 rows.append((k, name, 0, None))
             else:
-                rows.append((k, name, m.n, math.sqrt(leading(m, k).sse(offset, w) / m.n)))
+                rows.append((k, name, m.n, math.sqrt(m.leading(k).sse(offset, w) / m.n)))
     return spark.createDataFrame(rows, "width int, split string, n_rows bigint, rmse double")
 
 

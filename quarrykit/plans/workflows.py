@@ -15,7 +15,7 @@ from quarrykit.operators import accounts as acc
 from quarrykit.operators import classify as clf
 from quarrykit.operators import text
 from quarrykit.plans import tracks
-from quarrykit.plans.accounts import ModelData, _errors
+from quarrykit.plans.accounts import ModelData, error_of
 from quarrykit.sources.accounts import account_quarantine, account_rows, judge_account_lines
 from quarrykit.sources.catalog import catalog_quarantine, catalog_records, judge_catalog_lines
 from quarrykit.sources.landing import first_copies, read_lines, read_stop_words
@@ -113,11 +113,11 @@ def classifier_comparison(spark: SparkSession, lines_path: str, out_dir: str) ->
     results, sizes = [], []
     for name in clf.TREE_MODELS:
         fitted, scored = data.tree(name)
-        err = _errors(scored)
+        err = error_of(scored)
         results.append((name, counts["n_train"], counts["n_test"], err))
         sizes.append((name, *clf.model_size(fitted), err))
     results.append(("naive_bayes", counts["n_train"], counts["n_test"],
-                    _errors(data.naive_bayes()[1])))
+                    error_of(data.naive_bayes()[1])))
     _write(spark.createDataFrame(sizes, "model string, n_trees int, max_depth int, "
                                         "total_nodes bigint, test_error double"),
            f"{out_dir}/model_sizes")

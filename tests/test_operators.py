@@ -13,7 +13,6 @@ from quarrykit.functions.hashing import unit_hash
 from quarrykit.functions.text import tokenize
 from quarrykit.operators import accounts, classify, prepare, regression, text
 from quarrykit.operators.metrics import error_rate, rmse_by_split
-from quarrykit.plans import tracks
 
 
 def points(spark, rows):

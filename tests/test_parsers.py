@@ -2,8 +2,6 @@
 
 import datetime
 
-import pytest
-
 from quarrykit.sources.accounts import account_rows, judge_account_lines
 from quarrykit.sources.catalog import catalog_records, greedy_records, judge_catalog_lines
 from quarrykit.sources.landing import first_copies

@@ -5,8 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
-
 from quarrykit.sources.landing import LINE_SCHEMA, first_copies
 from quarrykit.sources.tracks import judge_track_lines, track_points
 from quarrykit.streaming import jobs

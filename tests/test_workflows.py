@@ -3,8 +3,6 @@
 import os
 import tempfile
 
-import pytest
-
 from quarrykit.__main__ import main
 from quarrykit.plans import accounts, catalog, tracks, workflows
 from tests.compare import assert_same_rows
