@@ -18,10 +18,19 @@ from quarrykit.plans import tracks
 from quarrykit.plans.accounts import ModelData, error_of
 from quarrykit.sources.accounts import account_quarantine, account_rows, judge_account_lines
 from quarrykit.sources.catalog import catalog_quarantine, catalog_records, judge_catalog_lines
-from quarrykit.sources.landing import first_copies, read_lines, read_stop_words
+from quarrykit.sources.landing import first_copies, read_lines, read_stop_words, read_text_lines
 from quarrykit.sources.tracks import judge_track_lines, track_points, track_quarantine
 
 
+def lines_of(spark: SparkSession, path: str, text: bool = False, catalog: bool = False,
+             source: str | None = None) -> DataFrame:
+    """Landing rows from a landing log (one copy kept per landed line) or,
+    with ``text=True``, from plain text files (every line as it is)."""
+    if text:
+        return read_text_lines(spark, path, source if catalog else None)
+    return first_copies(read_lines(spark, path, catalog=catalog))
+
+
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
@@ -36,47 +45,58 @@ def _split_outputs(judged: DataFrame, outputs: dict[str, DataFrame]) -> None:
         judged.unpersist()
 
 
-def ingest_tracks(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+def ingest_tracks(spark: SparkSession, lines_path: str, out_dir: str, text: bool = False
+                  ) -> DataFrame:
     """Write typed points and quarantined lines; return the written points."""
-    judged = judge_track_lines(first_copies(read_lines(spark, lines_path)))
+    judged = judge_track_lines(lines_of(spark, lines_path, text))
     _split_outputs(judged, {f"{out_dir}/points": track_points(judged),
                             f"{out_dir}/quarantine": track_quarantine(judged)})
     return spark.read.parquet(f"{out_dir}/points")
 
 
-def ingest_catalog(spark: SparkSession, feed_paths: list[str], out_dir: str) -> DataFrame:
-    """Write product records of one or more catalog feeds and their rejects."""
-    lines = None
-    for path in feed_paths:
-        part = read_lines(spark, path, catalog=True)
-        lines = part if lines is None else lines.unionByName(part)
-    judged = judge_catalog_lines(first_copies(lines))
+def ingest_catalog(spark: SparkSession, feed_paths: list[str], out_dir: str, text: bool = False
+                   ) -> DataFrame:
+    """Write product records of one or more catalog feeds and their rejects.
+
+    Landing logs carry their feed name; plain files are named feed_1, feed_2...
+    """
+    if text:
+        parts = [read_text_lines(spark, p, f"feed_{i}") for i, p in enumerate(feed_paths, 1)]
+    else:
+        parts = [read_lines(spark, p, catalog=True) for p in feed_paths]
+    lines = parts[0]
+    for part in parts[1:]:
+        lines = lines.unionByName(part)
+    judged = judge_catalog_lines(lines if text else first_copies(lines))
     _split_outputs(judged, {f"{out_dir}/records": catalog_records(judged),
                             f"{out_dir}/quarantine": catalog_quarantine(judged)})
     return spark.read.parquet(f"{out_dir}/records")
 
 
-def ingest_accounts(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+def ingest_accounts(spark: SparkSession, lines_path: str, out_dir: str, text: bool = False
+                    ) -> DataFrame:
     """Write typed account rows and rejects; return the written rows."""
-    judged = judge_account_lines(first_copies(read_lines(spark, lines_path)))
+    judged = judge_account_lines(lines_of(spark, lines_path, text))
     _split_outputs(judged, {f"{out_dir}/accounts": account_rows(judged),
                             f"{out_dir}/quarantine": account_quarantine(judged)})
     return spark.read.parquet(f"{out_dir}/accounts")
 
 
-def year_baseline(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+def year_baseline(spark: SparkSession, lines_path: str, out_dir: str, text: bool = False
+                  ) -> DataFrame:
     """Baseline report per split; side output: test residuals."""
-    pts = ingest_tracks(spark, lines_path, out_dir)
+    pts = ingest_tracks(spark, lines_path, out_dir, text)
     _write(tracks.residuals_of_baseline(pts), f"{out_dir}/test_residuals")
     _write(tracks.baseline_report(pts), f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
 
 
-def year_regression(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+def year_regression(spark: SparkSession, lines_path: str, out_dir: str, text: bool = False
+                    ) -> DataFrame:
     """50-step regression report per split; side outputs: curve and weights."""
     from quarrykit.operators.regression import LinearFit
 
-    pts = ingest_tracks(spark, lines_path, out_dir)
+    pts = ingest_tracks(spark, lines_path, out_dir, text)
     fitted = tracks.fit_points(pts)
     _, _, w, history = fitted
     fit = LinearFit([float(v) for v in w], history, 0)
@@ -87,11 +107,11 @@ def year_regression(spark: SparkSession, lines_path: str, out_dir: str) -> DataF
 
 
 def catalog_tfidf(spark: SparkSession, feed_paths: list[str], stop_words_path: str,
-                  out_dir: str) -> DataFrame:
+                  out_dir: str, plain: bool = False) -> DataFrame:
     """TF-IDF over the merged feeds; side output: the IDF histogram."""
-    records = ingest_catalog(spark, feed_paths, out_dir)
+    records = ingest_catalog(spark, feed_paths, out_dir, plain)
     corpus = text.remove_stop_words(text.with_tokens(records),
-                                    read_stop_words(spark, stop_words_path))
+                                    read_stop_words(spark, stop_words_path, text=plain))
     terms = text.term_counts(corpus)
     tf = terms.where(F.col("tf") > 0)
     idf = text.idf(text.document_frequency(tf), text.documents_in(terms))
@@ -102,9 +122,10 @@ def catalog_tfidf(spark: SparkSession, feed_paths: list[str], stop_words_path: s
     return spark.read.parquet(f"{out_dir}/tfidf")
 
 
-def classifier_comparison(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+def classifier_comparison(spark: SparkSession, lines_path: str, out_dir: str,
+                          text: bool = False) -> DataFrame:
     """Four classifiers on one split; side outputs: feature table and model sizes."""
-    rows = ingest_accounts(spark, lines_path, out_dir)
+    rows = ingest_accounts(spark, lines_path, out_dir, text)
     _write(acc.latest_per_account(acc.payment_features(rows)), f"{out_dir}/features")
     table = spark.read.parquet(f"{out_dir}/features")
     data = ModelData.from_table(spark, table)

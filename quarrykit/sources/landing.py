@@ -57,7 +57,31 @@ def first_copies(lines: DataFrame, with_copies: bool = False) -> DataFrame:
         *out, *(["n_copies"] if with_copies else []))
 
 
-def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct stop words exactly as delivered (no trimming, no case folding)."""
-    return spark.read.schema(STOP_WORD_SCHEMA).parquet(path).where(
-        F.col("word").isNotNull()).distinct()
+def read_text_lines(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
+    """Plain text files as landing rows: one row per line, nothing parsed.
+
+    ``file_name`` is the file a line came from and ``line_id`` a unique id
+    (stable for the same files and split size); plain files are not
+    redelivered, so ``line_no`` and ``landed_at`` stay null and the rows need
+    no one-copy-per-line step.  ``source`` adds a feed name for catalog files.
+    """
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.input_file_name().alias("file_name"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+        F.lit(None).cast("timestamp").alias("landed_at"))
+    if source is not None:
+        lines = lines.select("line_id", F.lit(source).alias("source"), "file_name", "line_no",
+                             "line", "landed_at")
+    return lines
+
+
+def read_stop_words(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
+    """Distinct stop words exactly as delivered (no trimming, no case folding).
+
+    ``text=True`` reads a plain file with one word per line.
+    """
+    words = (spark.read.text(path).select(F.col("value").alias("word")) if text
+             else spark.read.schema(STOP_WORD_SCHEMA).parquet(path))
+    return words.where(F.col("word").isNotNull()).distinct()

@@ -19,9 +19,12 @@ POINT_COLUMNS = ["line_id", "file_name", "line_no", "label", "features"]
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason"]
 
 
-def judge_track_lines(kept: DataFrame) -> DataFrame:
-    """Add ``outcome`` ('accepted' or a reason), ``label`` and ``features``."""
-    width = N_FEATURES + 1
+def judge_track_lines(kept: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+    """Add ``outcome`` ('accepted' or a reason), ``label`` and ``features``.
+
+    A point is a label followed by exactly ``n_features`` numbers.
+    """
+    width = n_features + 1
     fields = comma_fields(F.col("line"))
     values = finite_doubles(fields)
     numeric = F.col("line").rlike(decimal_fields_pattern(0, width)) & all_finite(F.col("_v"))
@@ -35,7 +38,7 @@ def judge_track_lines(kept: DataFrame) -> DataFrame:
     return (kept.withColumn("_v", values)
             .withColumn("outcome", outcome)
             .withColumn("label", F.when(accepted, F.get(F.col("_v"), 0)))
-            .withColumn("features", F.when(accepted, F.slice(F.col("_v"), 2, N_FEATURES)))
+            .withColumn("features", F.when(accepted, F.slice(F.col("_v"), 2, n_features)))
             .drop("_v"))
 
 

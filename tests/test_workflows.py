@@ -56,3 +56,31 @@ def test_classifiers(spark, sf001):
     assert spark.read.parquet(f"{out}/model_sizes").count() == 3
     assert_same_rows(rows(spark.read.parquet(f"{out}/features")),
                      rows(accounts.account_feature_table(spark, sf001)))
+
+
+def test_plain_text_inputs(spark, tmp_path):
+    tracks_file = tmp_path / "tracks.csv"
+    good = [f"{1990 + i % 20},{i % 7}.5,{i % 3},{-i % 11},4,5,6,7,8,9,10,11,{i}" for i in range(60)]
+    tracks_file.write_text("\n".join(good + ["year,t01", "", "2001,1,2"]) + "\n")
+    out = out_dir()
+    report = {r["split"]: r for r in workflows.year_baseline(spark, str(tracks_file), out, text=True).collect()}
+    assert sum(r["n_rows"] for r in report.values()) == 60
+    assert spark.read.parquet(f"{out}/quarantine").count() == 3
+
+    feed_a = tmp_path / "a.csv"
+    feed_b = tmp_path / "b.csv"
+    stop = tmp_path / "stop.txt"
+    feed_a.write_text('"id","title","description","manufacturer","price"\n"a1","Red Pen","the red ink","Acme","1.5"\n')
+    feed_b.write_text('"b1","Blue Pen","","Acme",""\n"a1","Ink","","",""\n')
+    stop.write_text("the\nThe\n")
+    got = {(r["doc_id"], r["token"]): r["tfidf"] for r in workflows.catalog_tfidf(
+        spark, [str(feed_a), str(feed_b)], str(stop), out_dir(), plain=True).collect()}
+    assert got[("a1", "red")] == 4.0 and got[("a1", "pen")] == 1.0 and got[("b1", "blue")] == 2.0
+
+
+def test_wider_points(spark):
+    from quarrykit.sources.tracks import judge_track_lines, track_points
+    rows = spark.createDataFrame([(1, "f", 1, "2000,1,2,3", None), (2, "f", 2, "2000,1,2", None)],
+                                 "line_id bigint, file_name string, line_no int, line string, landed_at timestamp")
+    pts = track_points(judge_track_lines(rows, n_features=3)).collect()
+    assert [(p["line_id"], p["features"]) for p in pts] == [(1, [1.0, 2.0, 3.0])]
