@@ -5,6 +5,7 @@ Jobs:
   year-regression TRACK_LINES OUT             50-step gradient-descent regression
   catalog-tfidf  FEED_1 FEED_2 STOP_WORDS OUT TF-IDF over two merged catalog feeds
   classifiers    ACCOUNT_LINES OUT            four classifiers on account features
+  account-features ACCOUNT_LINES OUT          current feature table, keyed by account_id
   ingest-tracks | ingest-accounts LINES OUT   typed rows plus quarantine
 Inputs are landing logs (parquet); put --text first to read plain text files
 with one record (or one stop word) per line instead.
@@ -24,7 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     if plain:
         args = args[1:]
     arity = {"year-baseline": 2, "year-regression": 2, "catalog-tfidf": 4, "classifiers": 2,
-             "ingest-tracks": 2, "ingest-accounts": 2}
+             "ingest-tracks": 2, "ingest-accounts": 2, "account-features": 2}
     if not args or args[0] not in arity or len(args) - 1 != arity[args[0]]:
         print(USAGE, file=sys.stderr)
         return 2
@@ -44,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
             from quarrykit.session import scratch_root
             scratch_root(spark)
         result = workflows.classifier_comparison(spark, *rest, text=plain)
+    elif job == "account-features":
+        result = workflows.account_features(spark, *rest, text=plain)
     elif job == "ingest-tracks":
         result = workflows.ingest_tracks(spark, *rest, text=plain)
     else:

@@ -82,6 +82,24 @@ def ingest_accounts(spark: SparkSession, lines_path: str, out_dir: str, text: bo
     return spark.read.parquet(f"{out_dir}/accounts")
 
 
+def write_keyed(table: DataFrame, path: str, key: str = "account_id") -> None:
+    """Write a table range-partitioned and sorted by its key.
+
+    Files then cover disjoint key ranges and row groups carry tight min/max
+    statistics, so a lookup or merge by key reads only the files it needs.
+    """
+    table.repartitionByRange(key).sortWithinPartitions(key).write.mode("errorifexists") \
+        .parquet(path)
+
+
+def account_features(spark: SparkSession, lines_path: str, out_dir: str, text: bool = False
+                     ) -> DataFrame:
+    """Typed rows, rejects, and the current feature table keyed by account_id."""
+    rows = ingest_accounts(spark, lines_path, out_dir, text)
+    write_keyed(acc.latest_per_account(acc.payment_features(rows)), f"{out_dir}/features")
+    return spark.read.parquet(f"{out_dir}/features")
+
+
 def year_baseline(spark: SparkSession, lines_path: str, out_dir: str, text: bool = False
                   ) -> DataFrame:
     """Baseline report per split; side output: test residuals."""
@@ -125,9 +143,7 @@ def catalog_tfidf(spark: SparkSession, feed_paths: list[str], stop_words_path: s
 def classifier_comparison(spark: SparkSession, lines_path: str, out_dir: str,
                           text: bool = False) -> DataFrame:
     """Four classifiers on one split; side outputs: feature table and model sizes."""
-    rows = ingest_accounts(spark, lines_path, out_dir, text)
-    _write(acc.latest_per_account(acc.payment_features(rows)), f"{out_dir}/features")
-    table = spark.read.parquet(f"{out_dir}/features")
+    table = account_features(spark, lines_path, out_dir, text)
     data = ModelData.from_table(spark, table)
     counts = data.vectors.agg(F.count_if(F.col("split") == "train").alias("n_train"),
                               F.count_if(F.col("split") == "test").alias("n_test")).first()

@@ -84,3 +84,14 @@ def test_wider_points(spark):
                                  "line_id bigint, file_name string, line_no int, line string, landed_at timestamp")
     pts = track_points(judge_track_lines(rows, n_features=3)).collect()
     assert [(p["line_id"], p["features"]) for p in pts] == [(1, [1.0, 2.0, 3.0])]
+
+
+def test_account_features_keyed(spark, sf001):
+    out = out_dir()
+    got = workflows.account_features(spark, f"{sf001}/account_lines.parquet", out)
+    assert_same_rows(rows(got), rows(accounts.account_feature_table(spark, sf001)))
+    from pyspark.sql import functions as F
+    files = spark.read.parquet(f"{out}/features").groupBy(F.input_file_name().alias("f")).agg(
+        F.min("account_id").alias("lo"), F.max("account_id").alias("hi"))
+    ranges = sorted((r["lo"], r["hi"]) for r in files.collect())
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
