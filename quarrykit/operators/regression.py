@@ -20,6 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,27 +104,33 @@ def moments_by(df: DataFrame, width: int, group: str) -> tuple[float | None, dic
     """Per value of ``group``: n, sums of y, y^2, x, y x and x x^T, in one pass.
 
     Returns (smallest label, moments per group, rows with a wrong width).
-    Grouping leaves at most a few partial rows per task to shuffle.
+    Each row contributes one vector [1, y, y^2, x, y x, upper triangle of
+    x x^T] and ``Summarizer`` adds these vectors in a dense JVM loop, far
+    cheaper than a hundred separate sum expressions.  Grouping leaves at most
+    a few partial rows per task to shuffle.
     """
     x = F.col("features")
     y = F.col("label")
-    cols = [F.count(F.lit(1)).alias("n"), F.min(y).alias("lo"), F.sum(y).alias("sy"),
-            F.sum(y * y).alias("syy"), F.count_if(F.size(x) != width).alias("bad")]
-    cols += [F.sum(element(x, j)).alias(f"sx{j}") for j in range(width)]
-    cols += [F.sum(y * element(x, j)).alias(f"sxy{j}") for j in range(width)]
-    cols += [F.sum(element(x, i) * element(x, j)).alias(f"a{i}_{j}")
-             for i in range(width) for j in range(i, width)]
-    rows = df.groupBy(group).agg(*cols).collect()
+    xs = [F.coalesce(element(x, j), F.lit(0.0)) for j in range(width)]
+    terms = ([F.lit(1.0), y, y * y] + xs + [y * v for v in xs]
+             + [xs[i] * xs[j] for i in range(width) for j in range(i, width)])
+    rows = (df.select(group, "label", F.size(x).alias("_n"),
+                      array_to_vector(F.array(*terms)).alias("_v"))
+            .groupBy(group).agg(Summarizer.sum(F.col("_v")).alias("s"),
+                                F.min("label").alias("lo"),
+                                F.count_if(F.col("_n") != width).alias("bad"))
+            .collect())
     stats = {}
     for r in rows:
+        v = r["s"].toArray()
         a = np.zeros((width, width))
+        pos = 3 + 2 * width
         for i in range(width):
             for j in range(i, width):
-                a[i, j] = a[j, i] = r[f"a{i}_{j}"] or 0.0
-        stats[r[group]] = Moments(
-            int(r["n"]), float(r["sy"] or 0.0), float(r["syy"] or 0.0),
-            np.array([r[f"sx{j}"] or 0.0 for j in range(width)], dtype=float),
-            np.array([r[f"sxy{j}"] or 0.0 for j in range(width)], dtype=float), a)
+                a[i, j] = a[j, i] = v[pos]
+                pos += 1
+        stats[r[group]] = Moments(int(round(v[0])), float(v[1]), float(v[2]),
+                                  np.array(v[3:3 + width]), np.array(v[3 + width:3 + 2 * width]), a)
     offset = min((r["lo"] for r in rows if r["lo"] is not None), default=None)
     return offset, stats, sum(int(r["bad"]) for r in rows)
 
