@@ -8,6 +8,8 @@ stays one lazy plan and no data passes through the Spark driver.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,10 +70,15 @@ def normalize_rows(points: DataFrame, width: int, key: str = "line_id") -> DataF
 
 
 def feature_ranges(points: DataFrame, width: int) -> DataFrame:
-    """One row with arrays ``lo`` and ``hi``: per-feature minimum and maximum."""
-    return points.agg(
-        F.array(*[F.min(element(F.col("features"), j)) for j in range(width)]).alias("lo"),
-        F.array(*[F.max(element(F.col("features"), j)) for j in range(width)]).alias("hi"))
+    """One row with arrays ``lo`` and ``hi``: per-feature minimum and maximum.
+
+    ``Summarizer`` keeps both in one vector aggregate instead of 2 x width
+    separate ones.
+    """
+    stats = points.select(array_to_vector(F.slice("features", 1, width)).alias("v")).agg(
+        Summarizer.metrics("min", "max").summary(F.col("v")).alias("s"))
+    return stats.select(vector_to_array(F.col("s.min")).alias("lo"),
+                        vector_to_array(F.col("s.max")).alias("hi"))
 
 
 def minmax_value(value: Column, lo: Column, hi: Column) -> Column:

@@ -8,6 +8,8 @@ model is fitted from.
 from __future__ import annotations
 
 import math
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -267,14 +269,20 @@ def year_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, min, max, mean and sample standard deviation of each feature."""
-    x = F.col("features")
-    aggs = []
-    for j in range(N_FEATURES):
-        v = element(x, j)
-        aggs.append(F.struct(F.lit(j + 1).alias("feature"), F.count(v).alias("n"),
-                             F.min(v).alias("min_value"), F.max(v).alias("max_value"),
-                             F.avg(v).alias("mean_value"),
-                             F.stddev_samp(v).alias("stddev")))
-    return points(spark, data_dir).agg(F.array(*aggs).alias("s")).select(F.inline("s"))
+    """Count, min, max, mean and sample standard deviation of each feature.
 
+    One ``Summarizer`` aggregate over the feature vectors gives every metric of
+    every feature; the standard deviation is null below two points.
+    """
+    vec = points(spark, data_dir).select(array_to_vector("features").alias("v"))
+    s = vec.agg(Summarizer.metrics("count", "min", "max", "mean", "variance")
+                .summary(F.col("v")).alias("s")).select(
+        F.col("s.count").alias("n"), vector_to_array(F.col("s.min")).alias("lo"),
+        vector_to_array(F.col("s.max")).alias("hi"), vector_to_array(F.col("s.mean")).alias("mu"),
+        vector_to_array(F.col("s.variance")).alias("var"))
+    rows = F.array(*[F.struct(
+        F.lit(j + 1).alias("feature"), F.col("n").alias("n"), F.get("lo", j).alias("min_value"),
+        F.get("hi", j).alias("max_value"), F.get("mu", j).alias("mean_value"),
+        F.when(F.col("n") >= 2, F.sqrt(F.get("var", j))).alias("stddev"))
+        for j in range(N_FEATURES)])
+    return s.select(F.inline(rows))
