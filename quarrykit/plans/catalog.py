@@ -39,7 +39,7 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product records as the historic quote-stripping parser made them."""
+    """Product records by the greedy parser: quotes stripped, then a greedy five-group pattern."""
     return greedy_records(kept_lines(spark, data_dir))
 
 

@@ -4,9 +4,9 @@ Two parsers are offered:
 
 * the CSV parser (default): quote-aware, one record per line with exactly five
   fields, a non-empty id and title, and an id other than ``id``;
-* the greedy parser, which reproduces the historic job: strip every double
-  quote, then match ``^(.+),(.+),(.*),(.*),(.*)`` greedily, so a quoted comma
-  shifts the fields.
+* the greedy parser: strip every double quote, then match
+  ``^(.+),(.+),(.*),(.*),(.*)`` greedily, so a quoted comma shifts the
+  fields.  It gives the records of catalogs built with that rule.
 
 Both emit ``doc_id`` and ``text`` = title, description and manufacturer joined
 by single spaces; the price is dropped.
@@ -55,7 +55,7 @@ def catalog_quarantine(judged: DataFrame) -> DataFrame:
 
 
 def greedy_records(kept: DataFrame) -> DataFrame:
-    """Records as the historic quote-stripping, greedy-regex parser made them."""
+    """Records by the quote-stripping, greedy-regex parser."""
     stripped = F.replace(F.col("line"), F.lit('"'), F.lit(""))
     group = [F.regexp_extract(F.col("_s"), GREEDY_PATTERN, i) for i in range(1, 5)]
     return (kept.withColumn("_s", stripped)
