@@ -142,9 +142,15 @@ class _Job:
         raise NotImplementedError
 
     def start(self, landing_dir: str, max_files_per_trigger: int | None = None,
-              available_now: bool = True) -> StreamingQuery:
+              available_now: bool = True, processing_time: str | None = None
+              ) -> StreamingQuery:
+        """Start the stream; by default it processes what has landed and stops.
+
+        ``available_now=False`` with ``processing_time`` (e.g. "1 minute")
+        keeps it running, picking up new files at that interval.
+        """
         stream = landing_stream(self.spark, landing_dir, self.catalog, max_files_per_trigger)
-        return run(self, stream, f"{self.root}/_checkpoint", available_now)
+        return run(self, stream, f"{self.root}/_checkpoint", available_now, processing_time)
 
 
 class TrackIngest(_Job):
