@@ -406,6 +406,43 @@ SELECT account_id, label, [attr_1, attr_2, attr_3, attr_4, delay, bill, paid] AS
 FROM account_table"""
 
 
+NB_CTES = f"""{ACCOUNT_CTES},
+nb_rows AS (
+  SELECT account_id, label, [attr_1, attr_2, attr_3, attr_4, delay, bill, paid] AS x,
+         CASE WHEN u < 0.7 THEN 'train' ELSE 'test' END AS split
+  FROM account_split),
+classes AS (
+  SELECT label, row_number() OVER (ORDER BY count(*) DESC, CAST(label AS VARCHAR)) - 1 AS c
+  FROM account_table GROUP BY label),
+train_n AS (SELECT count(*) AS n FROM nb_rows WHERE split = 'train'),
+k AS (SELECT count(*) AS k FROM classes),
+class_sums AS (
+  SELECT cl.label, cl.c, count(r.account_id) AS n_c, j,
+         coalesce(sum(r.x[j]), 0) AS s_cj
+  FROM classes cl CROSS JOIN range(1, 8) t(j)
+  LEFT JOIN nb_rows r ON r.label = cl.label AND r.split = 'train'
+  GROUP BY cl.label, cl.c, j),
+params AS (
+  SELECT label, c, CAST(j AS INTEGER) AS feature,
+         (n_c + 1.0) / ((SELECT n FROM train_n) + (SELECT k FROM k)) AS prior,
+         (s_cj + 1.0) / (sum(s_cj) OVER (PARTITION BY label) + 7) AS theta
+  FROM class_sums)"""
+
+NAIVE_BAYES_PARAMS_SQL = f"""WITH {NB_CTES}
+SELECT label, feature, prior, theta FROM params"""
+
+NAIVE_BAYES_SQL = f"""WITH {NB_CTES},
+scores AS (
+  SELECT r.account_id, r.label, p.c, p.label AS class_label,
+         ln(any_value(p.prior)) + sum(r.x[p.feature] * ln(p.theta)) AS score
+  FROM nb_rows r CROSS JOIN params p
+  WHERE r.split = 'test'
+  GROUP BY r.account_id, r.label, p.c, p.label),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY score DESC, c) AS rk FROM scores)
+SELECT account_id, label, class_label AS prediction FROM ranked WHERE rk = 1"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -459,4 +496,6 @@ def oracle_queries() -> dict[str, str]:
         "account_ingest": ACCOUNT_INGEST_SQL,
         "account_feature_merge": ACCOUNT_FEATURE_TABLE_SQL,
         "feature_assemble": FEATURE_ASSEMBLE_SQL,
+        "naive_bayes_params": NAIVE_BAYES_PARAMS_SQL,
+        "naive_bayes": NAIVE_BAYES_SQL,
     }
