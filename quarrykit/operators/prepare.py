@@ -1,9 +1,12 @@
 """Preparation of labelled points: label offsets, splits, scaling, slicing.
 
 Points are tables with a ``label double`` and a ``features array<double>``
-column next to a key.  Whole-table statistics (a minimum, a per-feature range)
-are taken with one aggregate and applied through a scalar subquery, so a job
-stays one lazy plan and no data passes through the Spark driver.
+column next to a key.  A single whole-table scalar (the smallest label) is
+applied through a scalar subquery, so the job stays one lazy plan.  Several
+statistics at once (per-feature ranges, a pair of bounds) are fitted first
+with one aggregate of a bounded, one-row result and then applied as
+constants, as a fitted scaler does: compiling one projection with many
+subquery references costs far more than the extra small job.
 """
 
 from __future__ import annotations
@@ -86,12 +89,19 @@ def minmax_value(value: Column, lo: Column, hi: Column) -> Column:
     return F.when(hi == lo, F.lit(0.0)).otherwise((value - lo) / (hi - lo))
 
 
+def fitted_bounds(stats: DataFrame) -> dict:
+    """Collect a one-row aggregate (its size is fixed by its columns)."""
+    row = stats.first()
+    return row.asDict() if row is not None else {}
+
+
 def minmax_scale(points: DataFrame, width: int, key: str = "line_id") -> DataFrame:
     """Rescale every feature to [0, 1] over all points."""
-    # one scalar subquery carries both arrays, so the ranges are computed once
-    ranges = feature_ranges(points, width).select(F.struct("lo", "hi")).scalar()
-    lo, hi = ranges["lo"], ranges["hi"]
-    scaled = [minmax_value(element(F.col("features"), j), F.get(lo, j), F.get(hi, j))
+    ranges = fitted_bounds(feature_ranges(points, width))
+    lo, hi = ranges.get("lo"), ranges.get("hi")
+    if lo is None or hi is None:
+        return points.select(key, "label", F.col("features"))
+    scaled = [minmax_value(element(F.col("features"), j), F.lit(lo[j]), F.lit(hi[j]))
               for j in range(width)]
     return points.select(key, "label", F.array(*scaled).alias("features"))
 
@@ -100,8 +110,8 @@ def feature_cells(points: DataFrame, k: int = 2, key: str = "line_id") -> DataFr
     """Features 1..k of every point as cells on one shared min-max scale."""
     cells = points.select(key, F.posexplode(F.slice("features", 1, k)).alias("pos", "value"))
     cells = cells.select(key, (F.col("pos") + 1).cast("int").alias("feature"), "value")
-    bounds = cells.agg(F.struct(F.min("value").alias("lo"), F.max("value").alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
+    bounds = fitted_bounds(cells.agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
+    lo, hi = F.lit(bounds.get("lo")).cast("double"), F.lit(bounds.get("hi")).cast("double")
     return cells.withColumn("intensity", minmax_value(F.col("value"), lo, hi))
 
 

@@ -126,10 +126,11 @@ def residuals_of_baseline(pts: DataFrame) -> DataFrame:
             .select("line_id", F.col("label").alias("actual"), base.alias("predicted"))
             .withColumn("squared_error", prepare.squared_error(F.col("actual"),
                                                                F.col("predicted"))))
-    bounds = test.agg(F.struct(F.min("squared_error").alias("lo"),
-                               F.max("squared_error").alias("hi"))).scalar()
-    return test.withColumn("intensity", prepare.minmax_value(F.col("squared_error"),
-                                                             bounds["lo"], bounds["hi"]))
+    bounds = prepare.fitted_bounds(test.agg(F.min("squared_error").alias("lo"),
+                                            F.max("squared_error").alias("hi")))
+    lo = F.lit(bounds.get("lo")).cast("double")
+    hi = F.lit(bounds.get("hi")).cast("double")
+    return test.withColumn("intensity", prepare.minmax_value(F.col("squared_error"), lo, hi))
 
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
