@@ -151,9 +151,9 @@ def idf_histogram(idf_table: DataFrame, bins: int = 50) -> DataFrame:
     flat = F.col("lo0") == F.col("hi0")
     bounds = bounds.select(F.when(flat, F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
                            F.when(flat, F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
-    both = bounds.first()
-    lo = F.lit(both["lo"] if both else None).cast("double")
-    hi = F.lit(both["hi"] if both else None).cast("double")
+    # one plan: the bounds subquery and the binning share the idf shuffle
+    both = bounds.select(F.struct("lo", "hi")).scalar()
+    lo, hi = both["lo"], both["hi"]
     b = F.least(F.floor((F.col("idf") - lo) / (hi - lo) * F.lit(bins)), F.lit(bins - 1))
     counts = idf_table.groupBy(b.cast("int").alias("bin")).agg(
         F.count(F.lit(1)).alias("n_tokens"))
