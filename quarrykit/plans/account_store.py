@@ -14,6 +14,7 @@ date and a larger line_id.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,25 +43,29 @@ class AccountFeatureStore:
                 .where(F.col("v") < version).select(*LINE_KEY))
 
     def merge(self, lines: DataFrame, version: int) -> None:
-        """Write version ``version`` from version-1 (or nothing) plus ``lines``."""
+        """Write version ``version`` from version-1 (or nothing) plus ``lines``.
+
+        The new lines are judged once and kept (memory, then disk) while the
+        ledger, the quarantine and the merged table are written from them.
+        """
         kept = first_copies(lines)
         if version > 0:
             kept = kept.join(self._ledger_before(version), LINE_KEY, "left_anti")
-        judged = judge_account_lines(kept)
-        judged.select(*LINE_KEY, "line_id", "outcome").write.mode("errorifexists") \
-            .parquet(self.path("ledger", version))
-        ledger = self.spark.read.parquet(self.path("ledger", version))
-        # parse again only the lines recorded as consumed by this merge
-        consumed = judge_account_lines(kept.join(ledger.select(*LINE_KEY), LINE_KEY, "left_semi"))
-        account_quarantine(consumed).write.mode("errorifexists") \
-            .parquet(self.path("quarantine", version))
-        incoming = acc.payment_features(account_rows(consumed))
-        if version > 0:
-            merged = acc.upsert_latest(self.features(version - 1), incoming)
-        else:
-            merged = acc.latest_per_account(incoming)
-        merged.select(*acc.TABLE_COLUMNS).write.mode("errorifexists") \
-            .parquet(self.path("features", version))
+        judged = judge_account_lines(kept).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            judged.select(*LINE_KEY, "line_id", "outcome").write.mode("errorifexists") \
+                .parquet(self.path("ledger", version))
+            account_quarantine(judged).write.mode("errorifexists") \
+                .parquet(self.path("quarantine", version))
+            incoming = acc.payment_features(account_rows(judged))
+            if version > 0:
+                merged = acc.upsert_latest(self.features(version - 1), incoming)
+            else:
+                merged = acc.latest_per_account(incoming)
+            merged.select(*acc.TABLE_COLUMNS).write.mode("errorifexists") \
+                .parquet(self.path("features", version))
+        finally:
+            judged.unpersist()
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/quarantine")
