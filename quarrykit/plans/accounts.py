@@ -113,6 +113,25 @@ class ModelData:
         fitted = clf.fit_naive_bayes(self.train, self.indexers)
         return fitted, clf.score_naive_bayes(fitted, self.test, self.indexers)
 
+    def all_models(self, with_errors: bool = True) -> dict:
+        """Fit the four models as concurrent Spark jobs.
+
+        The fits are independent, so submitting them from separate threads
+        lets the scheduler interleave their stages instead of leaving cores
+        idle between the many small stages of each tree fit.  Returns
+        name -> (fitted model, scored test rows, test error or None).
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        def run(name):
+            fitted, scored = self.naive_bayes() if name == "naive_bayes" else self.tree(name)
+            return name, (fitted, scored, error_of(scored) if with_errors else None)
+
+        names = clf.TREE_MODELS + ["naive_bayes"]
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            done = dict(pool.map(run, names))
+        return {name: done[name] for name in names}
+
 
 def feature_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category codes of the features with at most four distinct values."""
@@ -150,11 +169,12 @@ def error_of(scored: DataFrame) -> float | None:
 def tree_model_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees, depth and nodes of each fitted tree model, with its test error."""
     data = ModelData(spark, data_dir)
+    models = data.all_models()
     rows = []
     for name in clf.TREE_MODELS:
-        fitted, scored = data.tree(name)
+        fitted, _, err = models[name]
         n_trees, depth, nodes = clf.model_size(fitted)
-        rows.append((name, n_trees, depth, nodes, error_of(scored)))
+        rows.append((name, n_trees, depth, nodes, err))
     return spark.createDataFrame(
         rows, "model string, n_trees int, max_depth int, total_nodes bigint, test_error double")
 
@@ -162,8 +182,8 @@ def tree_model_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, test accounts counted by (label, prediction)."""
     data = ModelData(spark, data_dir)
-    scored = [data.tree(name)[1].withColumn("model", F.lit(name)) for name in clf.TREE_MODELS]
-    scored.append(data.naive_bayes()[1].withColumn("model", F.lit("naive_bayes")))
+    scored = [s.withColumn("model", F.lit(name))
+              for name, (_, s, _) in data.all_models(with_errors=False).items()]
     union = scored[0]
     for part in scored[1:]:
         union = union.unionByName(part)
@@ -176,11 +196,8 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ModelData(spark, data_dir)
     counts = data.vectors.agg(F.count_if(F.col("split") == "train").alias("n_train"),
                               F.count_if(F.col("split") == "test").alias("n_test")).first()
-    rows = []
-    for name in clf.TREE_MODELS:
-        rows.append((name, counts["n_train"], counts["n_test"], error_of(data.tree(name)[1])))
-    rows.append(("naive_bayes", counts["n_train"], counts["n_test"],
-                 error_of(data.naive_bayes()[1])))
+    rows = [(name, counts["n_train"], counts["n_test"], err)
+            for name, (_, _, err) in data.all_models().items()]
     return spark.createDataFrame(
         rows, "model string, n_train bigint, n_test bigint, test_error double")
 

@@ -15,7 +15,7 @@ from quarrykit.operators import accounts as acc
 from quarrykit.operators import classify as clf
 from quarrykit.operators import text
 from quarrykit.plans import tracks
-from quarrykit.plans.accounts import ModelData, error_of
+from quarrykit.plans.accounts import ModelData
 from quarrykit.sources.accounts import account_quarantine, account_rows, judge_account_lines
 from quarrykit.sources.catalog import catalog_quarantine, catalog_records, judge_catalog_lines
 from quarrykit.sources.landing import first_copies, read_lines, read_stop_words, read_text_lines
@@ -147,14 +147,10 @@ def classifier_comparison(spark: SparkSession, lines_path: str, out_dir: str,
     data = ModelData.from_table(spark, table)
     counts = data.vectors.agg(F.count_if(F.col("split") == "train").alias("n_train"),
                               F.count_if(F.col("split") == "test").alias("n_test")).first()
-    results, sizes = [], []
-    for name in clf.TREE_MODELS:
-        fitted, scored = data.tree(name)
-        err = error_of(scored)
-        results.append((name, counts["n_train"], counts["n_test"], err))
-        sizes.append((name, *clf.model_size(fitted), err))
-    results.append(("naive_bayes", counts["n_train"], counts["n_test"],
-                    error_of(data.naive_bayes()[1])))
+    models = data.all_models()
+    results = [(name, counts["n_train"], counts["n_test"], err)
+               for name, (_, _, err) in models.items()]
+    sizes = [(name, *clf.model_size(models[name][0]), models[name][2]) for name in clf.TREE_MODELS]
     _write(spark.createDataFrame(sizes, "model string, n_trees int, max_depth int, "
                                         "total_nodes bigint, test_error double"),
            f"{out_dir}/model_sizes")
