@@ -72,7 +72,7 @@ def merge_corpus(records: DataFrame, order: list[str]) -> DataFrame:
         F.flatten(F.transform(parts, lambda s: s["tokens"])).alias("tokens"))
 
 
-def term_counts(tokenized: DataFrame) -> DataFrame:
+def term_counts(tokenized: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
     """(doc_id, token, tf) per document and distinct token.
 
     A document without tokens keeps one row with a null token and tf 0, so the
@@ -80,9 +80,20 @@ def term_counts(tokenized: DataFrame) -> DataFrame:
     all derived from this one table and every consumer reads its ``tf``
     column: their plans then share one shuffle, which Spark reuses instead of
     scanning and tokenizing the corpus once per consumer.
+
+    With ``stop_words`` the tokens are exploded first and each stop word
+    becomes a null token (a hash-set test inside generated code), so a
+    document holding only stop words still counts towards N.
     """
-    return (tokenized.select("doc_id", F.explode_outer("tokens").alias("token"))
-            .groupBy("doc_id", "token").agg(F.count("token").alias("tf")))
+    token = F.col("token")
+    exploded = tokenized.select("doc_id", F.explode_outer("tokens").alias("token"))
+    if stop_words is not None:
+        words = bounded_words(stop_words)
+        if words is None:
+            return term_counts(remove_stop_words(tokenized, stop_words, key="doc_id"))
+        if words:
+            exploded = exploded.select("doc_id", F.when(~token.isin(*words), token).alias("token"))
+    return exploded.groupBy("doc_id", "token").agg(F.count("token").alias("tf"))
 
 
 def term_frequency(tokenized: DataFrame) -> DataFrame:

@@ -80,7 +80,8 @@ def corpus_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.term_frequency(filtered(spark, data_dir))
+    terms = text.term_counts(tokenized(spark, data_dir), stop_words(spark, data_dir))
+    return terms.where(F.col("tf") > 0)
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(tf, idf) tables of the merged catalog corpus, sharing one term count."""
-    terms = text.term_counts(filtered(spark, data_dir))
+    terms = text.term_counts(tokenized(spark, data_dir), stop_words(spark, data_dir))
     tf = terms.where(F.col("tf") > 0)
     return tf, text.idf(text.document_frequency(tf), text.documents_in(terms))
 
@@ -175,8 +176,7 @@ def documents_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     # instead of shuffling the far more numerous exploded tokens.
     docs = docs.repartition("doc_id")
     words = spark.createDataFrame([(w,) for w in DOCUMENT_STOP_WORDS], "word string")
-    corpus = text.remove_stop_words(text.with_tokens(docs), words, key="doc_id")
-    terms = text.term_counts(corpus)
+    terms = text.term_counts(text.with_tokens(docs), words)
     tf = terms.where(F.col("tf") > 0)
     weights = text.idf(text.document_frequency(tf), text.documents_in(terms))
     return text.tfidf(tf, weights)
