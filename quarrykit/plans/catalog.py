@@ -61,6 +61,21 @@ def filtered(spark: SparkSession, data_dir: str, count_removed: bool = False) ->
                                   count_removed=count_removed)
 
 
+def token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per token occurrence after stop words: source, doc_id, token.
+
+    Tokens are exploded first and stop words dropped with a hash-set test in
+    generated code; a stop list too long to ship falls back to the anti join.
+    """
+    words = text.bounded_words(stop_words(spark, data_dir))
+    if words is None:
+        return filtered(spark, data_dir).select("source", "doc_id",
+                                                F.explode("tokens").alias("token"))
+    rows = tokenized(spark, data_dir).select("source", "doc_id",
+                                             F.explode("tokens").alias("token"))
+    return rows.where(~F.col("token").isin(*words)) if words else rows
+
+
 def stopword_remove(spark: SparkSession, data_dir: str) -> DataFrame:
     return filtered(spark, data_dir, count_removed=True).select(
         "line_id", "doc_id", "tokens", "n_removed")
