@@ -443,6 +443,27 @@ ranked AS (
 SELECT account_id, label, class_label AS prediction FROM ranked WHERE rk = 1"""
 
 
+FEATURE_INDEX_SQL = f"""WITH {ACCOUNT_CTES},
+cells AS (SELECT j AS feature, x[j] AS value
+          FROM (SELECT [attr_1, attr_2, attr_3, attr_4, delay, bill, paid] AS x FROM account_table),
+               range(1, 8) t(j)),
+d AS (SELECT DISTINCT feature, value FROM cells),
+cat AS (SELECT feature FROM d GROUP BY feature HAVING count(*) <= 4)
+SELECT CAST(feature AS INTEGER) AS feature, value,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY value <> 0, value) - 1 AS INTEGER)
+         AS category
+FROM d JOIN cat USING (feature)"""
+
+TFIDF_MAP_SQL = f"""WITH {CATALOG_CTES},
+w AS (SELECT doc_id, token, tf * ((SELECT n FROM n_docs) / df) AS tfidf
+      FROM tf JOIN df USING (token)),
+docs AS (SELECT DISTINCT doc_id FROM records)
+SELECT docs.doc_id, CAST(count(w.token) AS INTEGER) AS n_terms,
+       map_from_entries(coalesce(list(struct_pack(k := w.token, v := w.tfidf))
+                                 FILTER (WHERE w.token IS NOT NULL), [])) AS weights
+FROM docs LEFT JOIN w USING (doc_id) GROUP BY docs.doc_id"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -498,4 +519,6 @@ def oracle_queries() -> dict[str, str]:
         "feature_assemble": FEATURE_ASSEMBLE_SQL,
         "naive_bayes_params": NAIVE_BAYES_PARAMS_SQL,
         "naive_bayes": NAIVE_BAYES_SQL,
+        "feature_index": FEATURE_INDEX_SQL,
+        "tfidf_map": TFIDF_MAP_SQL,
     }
