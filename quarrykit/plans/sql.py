@@ -464,6 +464,76 @@ SELECT docs.doc_id, CAST(count(w.token) AS INTEGER) AS n_terms,
 FROM docs LEFT JOIN w USING (doc_id) GROUP BY docs.doc_id"""
 
 
+def _descent_ctes(k: int, name: str) -> str:
+    """CTEs ``{name}_unit`` (shifted label, first k unit-scaled features of every
+    point) and ``{name}`` (weights after each of 50 full-batch steps, with the
+    training RMSE before the step), one weight column per feature."""
+    xs = ", ".join(f"CASE WHEN len > 0 THEN features[{j}] / len ELSE features[{j}] END AS x{j}"
+                   for j in range(1, k + 1))
+    dot_u = " + ".join(f"it.w{j} * u.x{j}" for j in range(1, k + 1))
+    zeros = ", ".join(f"CAST(0 AS DOUBLE) AS w{j}" for j in range(1, k + 1))
+    steps = ", ".join(
+        f"it.w{j} - sum(({dot_u} - u.y) * u.x{j}) / (count(*) * sqrt(it.i + 1)) AS w{j}"
+        for j in range(1, k + 1))
+    keys = ", ".join(f"it.w{j}" for j in range(1, k + 1))
+    return f"""{name}_unit AS (
+  SELECT line_id, split, y, {xs}
+  FROM (SELECT *, sqrt(list_sum(list_transform(features, lambda v: v * v))) AS len FROM labelled)),
+{name}(i, {", ".join(f"w{j}" for j in range(1, k + 1))}, rmse_before) AS (
+  SELECT 0, {zeros}, CAST(NULL AS DOUBLE)
+  UNION ALL
+  SELECT it.i + 1, {steps}, sqrt(avg((u.y - ({dot_u})) * (u.y - ({dot_u}))))
+  FROM {name} it, {name}_unit u
+  WHERE it.i < 50 AND u.split = 'train'
+  GROUP BY it.i, {keys})"""
+
+
+def _final_prediction(k: int, name: str) -> str:
+    return " + ".join(f"f.w{j} * u.x{j}" for j in range(1, k + 1))
+
+
+LINEAR_FIT_SQL = f"""WITH RECURSIVE {TRACK_CTES}, {_descent_ctes(12, "gd")}
+SELECT CAST(j AS INTEGER) AS feature,
+       [{", ".join(f"w{j}" for j in range(1, 13))}][j] AS weight
+FROM gd, range(1, 13) t(j) WHERE gd.i = 50"""
+
+TRAINING_CURVE_SQL = f"""WITH RECURSIVE {TRACK_CTES}, {_descent_ctes(12, "gd")}
+SELECT CAST(i - 1 AS INTEGER) AS iteration, rmse_before AS rmse,
+       CASE WHEN rmse_before > 0 THEN ln(rmse_before) END AS log_rmse
+FROM gd WHERE i >= 1"""
+
+YEAR_REGRESSION_REPORT_SQL = f"""WITH RECURSIVE {TRACK_CTES}, {_descent_ctes(12, "gd")},
+names(split) AS (VALUES ('train'), ('validation'), ('test')),
+scored AS (SELECT u.split, u.y - ({_final_prediction(12, "gd")}) AS r
+           FROM gd_unit u, (SELECT * FROM gd WHERE i = 50) f)
+SELECT names.split, count(scored.r) AS n_rows, sqrt(avg(scored.r * scored.r)) AS rmse
+FROM names LEFT JOIN scored USING (split) GROUP BY names.split"""
+
+REGRESSION_RESIDUALS_SQL = f"""WITH RECURSIVE {TRACK_CTES}, {_descent_ctes(12, "gd")}
+SELECT u.line_id, u.y AS actual, {_final_prediction(12, "gd")} AS predicted,
+       (u.y - ({_final_prediction(12, "gd")})) * (u.y - ({_final_prediction(12, "gd")}))
+         AS squared_error
+FROM gd_unit u, (SELECT * FROM gd WHERE i = 50) f WHERE u.split = 'test'"""
+
+REGRESSION_BY_WIDTH_SQL = f"""WITH RECURSIVE {TRACK_CTES}, {_descent_ctes(2, "gd2")},
+{_descent_ctes(5, "gd5")}, {_descent_ctes(12, "gd12")},
+names(split) AS (VALUES ('train'), ('validation'), ('test')),
+scored AS (
+  SELECT 2 AS width, u.split, u.y - ({_final_prediction(2, "gd2")}) AS r
+  FROM gd2_unit u, (SELECT * FROM gd2 WHERE i = 50) f
+  UNION ALL
+  SELECT 5, u.split, u.y - ({_final_prediction(5, "gd5")})
+  FROM gd5_unit u, (SELECT * FROM gd5 WHERE i = 50) f
+  UNION ALL
+  SELECT 12, u.split, u.y - ({_final_prediction(12, "gd12")})
+  FROM gd12_unit u, (SELECT * FROM gd12 WHERE i = 50) f),
+grid AS (SELECT w.width, names.split FROM (VALUES (2), (5), (12)) w(width), names)
+SELECT CAST(grid.width AS INTEGER) AS width, grid.split, count(scored.r) AS n_rows,
+       sqrt(avg(scored.r * scored.r)) AS rmse
+FROM grid LEFT JOIN scored ON scored.width = grid.width AND scored.split = grid.split
+GROUP BY grid.width, grid.split"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -521,4 +591,9 @@ def oracle_queries() -> dict[str, str]:
         "naive_bayes": NAIVE_BAYES_SQL,
         "feature_index": FEATURE_INDEX_SQL,
         "tfidf_map": TFIDF_MAP_SQL,
+        "linear_fit": LINEAR_FIT_SQL,
+        "training_curve": TRAINING_CURVE_SQL,
+        "year_regression_report": YEAR_REGRESSION_REPORT_SQL,
+        "regression_residuals": REGRESSION_RESIDUALS_SQL,
+        "regression_by_width": REGRESSION_BY_WIDTH_SQL,
     }
