@@ -94,3 +94,23 @@ def test_year_counts_stream(spark):
     job = jobs.YearCounts(spark, os.path.join(root, "out"))
     job.start(landing, max_files_per_trigger=1).awaitTermination()
     assert sorted(tuple(r) for r in job.counts().collect()) == [(1999.0, 1), (2007.0, 2)]
+
+
+def test_running_stream_picks_up_new_files(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    parts = deliveries()
+    for i, rows in enumerate(parts[:2]):
+        land(spark, landing, i, rows)
+    job = jobs.TrackIngest(spark, os.path.join(root, "out"))
+    query = job.start(landing, max_files_per_trigger=1, available_now=False,
+                      processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        for i, rows in enumerate(parts[2:], start=2):
+            land(spark, landing, i, rows)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert points_of(job) == expected(spark)
