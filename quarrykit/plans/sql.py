@@ -8,6 +8,7 @@ Spark code, in plain SQL.
 
 from __future__ import annotations
 
+
 def _kept(table: str) -> str:
     """CTE keeping one copy per landed line: earliest landing, then smallest line_id."""
     return f"""{table}_kept AS (
