@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarrykit.operators import accounts as acc
 from quarrykit.operators import classify as clf
@@ -63,8 +62,7 @@ def account_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     per_label = account_feature_table(spark, data_dir).groupBy("label").agg(
         F.count(F.lit(1)).alias("n_accounts"), F.avg("delay").alias("mean_delay"),
         F.avg("bill").alias("mean_bill"), F.avg("paid").alias("mean_paid"))
-    # one row per distinct label: a small table, so a whole-table window is cheap
-    share = F.col("n_accounts") / F.sum("n_accounts").over(Window.partitionBy())
+    share = F.col("n_accounts") / per_label.agg(F.sum("n_accounts")).scalar()
     return per_label.select("label", "n_accounts", share.alias("share"),
                             "mean_delay", "mean_bill", "mean_paid")
 

@@ -264,8 +264,7 @@ def year_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per year with their share of all points."""
     counts = points(spark, data_dir).groupBy(F.col("label").alias("year")) \
         .agg(F.count(F.lit(1)).alias("n_points"))
-    # one row per distinct year: a small table, so a whole-table window is cheap
-    total = F.sum("n_points").over(Window.partitionBy())
+    total = counts.agg(F.sum("n_points")).scalar()
     return counts.withColumn("share", F.col("n_points") / total)
 
 
