@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
@@ -37,16 +35,13 @@ def build_session(master: str | None = None, app_name: str = "quarrykit",
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and streaming checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when it is set.  Only when it is
-    unset (a local run or a test) a fresh local folder is created and registered.
+    This is the cluster's ``spark.checkpoint.dir``.  Where it is unset, a folder beside the
+    warehouse's tables takes its place, which all executors can reach as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarrykit-"))
+    sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch")
     return sc.getCheckpointDir()
