@@ -5,7 +5,7 @@ fifth of either set is missing in the other, which the index uses.  Shingles are
 ordered by class, the rare ones first:
 
 * A shingle that only one text has cannot match; it just uses up a part of the fifth.
-* Rare shingles are indexed one by one, until more than a fifth of the set is passed.
+* Rare shingles are indexed one by one, those of fewest texts first, until more than a fifth of the set is passed.
 * If the rare ones do not suffice, the prefix extends into the frequent shingles, and
   pairs of them are indexed.  They are dealt to cells by hash and paired within cells;
   the prefix is so long that, whatever fifth is missing, two of one cell are left.
@@ -55,8 +55,9 @@ def _frame(kinds: dict[str, pa.DataType], rows: list[tuple]) -> pa.Table:
 
 _DEALT = {"bucket": pa.int32(), "sheet": pa.int64(), "kind": pa.int8(), "low": pa.binary(), "row": pa.binary()}
 _SHARED = {"sheet": pa.int64(), "bucket": pa.int32(), "kind": pa.int8(), "low": pa.binary(), "row": pa.binary()}
-#: What a row of packed arrays holds: texts, shingles to classify, rare and frequent shingles.
-TEXTS, OPEN, FEW, MANY = 0, 1, 2, 3
+#: What a row of packed arrays holds: texts, shingles to classify, frequent shingles, or from
+#: RAREST on rare ones, whose number of texts is at most 2, 4, 8, ...
+TEXTS, OPEN, MANY, RAREST = 0, 1, 2, 3
 
 
 def _deal(buckets_bits: int):
@@ -137,7 +138,9 @@ def _classify(table: pa.Table) -> pa.Table:
         runs = np.diff(np.append(start, len(low)))
         count = np.repeat(runs, runs)
         low, row, sheet, count = (x[count > 1] for x in (low, row, sheet, count))
-        for kind, of in ((FEW, count <= RARE), (MANY, count > RARE)):
+        kinds = np.where(count > RARE, MANY, RAREST + np.ceil(np.log2(np.maximum(count, 2))).astype(int) - 1)
+        for kind in np.unique(kinds).tolist():
+            of = kinds == kind
             order = np.argsort(sheet[of], kind="stable")
             some, at = np.unique(sheet[of][order], return_index=True)
             for s, part in zip(some.tolist(), np.split(order, at[1:]), strict=False):
@@ -151,11 +154,14 @@ def _cells(size: int) -> set[int]:
 
 
 def signatures(size: int, rare: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index entries of a set of ``size`` shingles, given those that it shares with others, by class."""
+    """Index entries of a set of ``size`` shingles, given those that it shares with others.
+
+    The rare ones come in the common order, those of fewest texts first.
+    """
     spare = size // 5 - (size - len(rare) - len(frequent))
     if spare < 0:
         return np.zeros(0, np.uint64)
-    found = [np.sort(rare)[: spare + 1]]
+    found = [rare[: spare + 1]]
     spare -= len(rare)
     if spare >= 0:
         frequent = np.sort(frequent)
@@ -172,17 +178,17 @@ def signatures(size: int, rare: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def _gather(table: pa.Table) -> pa.Table:
     """Put a sheet's texts together again: their shared shingles and index entries."""
-    texts, hashes, rows, many = None, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+    texts, hashes, rows, kinds = None, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, int)]
     for r in table.to_pylist():
         if r["kind"] == TEXTS:
             texts = np.frombuffer(r["row"], TEXT_ROW)
         else:
             hashes.append(np.frombuffer(r["low"], "u4").astype(np.uint64) | np.uint64(r["bucket"] << 32))
             rows.append(np.frombuffer(r["row"], "u2").astype(np.int64))
-            many.append(np.full(len(rows[-1]), r["kind"] == MANY))
-    hashes, rows, many = map(np.concatenate, (hashes, rows, many))
-    order = np.lexsort((hashes, rows))
-    hashes, rows, many = hashes[order], rows[order], many[order]
+            kinds.append(np.full(len(rows[-1]), r["kind"]))
+    hashes, rows, kinds = map(np.concatenate, (hashes, rows, kinds))
+    order = np.lexsort((hashes, kinds, rows))
+    hashes, rows, kinds = hashes[order], rows[order], kinds[order]
     starts = np.searchsorted(rows, np.arange(len(texts) + 1))
     out = []
     for i, text in enumerate(texts.tolist()):
@@ -190,7 +196,8 @@ def _gather(table: pa.Table) -> pa.Table:
         part = slice(starts[i], starts[i + 1])
         of, entries = hashes[part], None
         if size and not no_id and size - len(of) <= size // 5:
-            entries = signatures(size, of[~many[part]], of[many[part]])
+            many = kinds[part] == MANY
+            entries = signatures(size, of[~many], of[many])
         out.append((None if no_id else doc_id, set_a.to_bytes(8, "little") + set_b.to_bytes(8, "little"), size,
                     None if entries is None else of.tobytes(),
                     None if entries is None else entries.view(np.int64)))
