@@ -33,8 +33,8 @@ def _seed(words: str, at: str, mask: tuple[int, ...]) -> str:
 def _windows(table: DataFrame) -> DataFrame:
     """One row for each window of ``words`` and each mask, with the window's place and seed."""
     kinds = len(MASKS)
-    spread = table.where(F.size("words") >= SPAN).withColumn(
-        "slot", F.explode(F.expr(f"sequence(0, {kinds} * (size(words) - {SPAN} + 1) - 1)")))
+    spread = table.withColumn("slot", F.explode(F.expr(
+        f"if(size(words) >= {SPAN}, sequence(0, {kinds} * (size(words) - {SPAN} + 1) - 1), array())")))
     at = f"(slot div {kinds})"
     picked = " ".join(f"when {k} then {_seed('words', at, m)}" for k, m in enumerate(MASKS))
     return spread.withColumn("at", F.expr(f"cast({at} as int)")).withColumn(
@@ -62,20 +62,17 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     seeds = item_seeds(items)
     passes = -(-seeds.count() // PASS_SEEDS)
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _hashes(F.col("text")).alias("words"))
+    # Plain comparisons keep the join within generated code, which holds one window at a time.
+    same = " + ".join(f"if(get(words, at - inset + {i}) = get(item_words, {i}), 1, 0)" for i in range(WINDOW))
     hits = None
     for k in range(max(passes, 1)):
         # About PASS_SEEDS rows at most: equal shares by hash of a counted list.
-        part = F.broadcast(seeds.where(F.pmod(F.col("seed"), F.lit(max(passes, 1))) == k))
-        found = _windows(words).join(part, "seed").select(
-            "doc_id", "text_hash", "item_id", "item_words",
-            F.expr("slice(words, greatest(at - inset, 0) + 1, size(item_words))").alias("found"),
-            F.expr("greatest(inset - at, 0)").alias("missing"))
+        part = seeds if passes <= 1 else seeds.where(F.pmod(F.col("seed"), F.lit(passes)) == k)
+        found = (_windows(words).join(F.broadcast(part), "seed")
+                 .withColumn("agreement", F.expr(f"({same}) / size(item_words)")).where(F.col("agreement") >= AGREE)
+                 .groupBy("doc_id", "text_hash", "item_id").agg(F.max("agreement").alias("agreement")))
         hits = found if hits is None else hits.unionByName(found)
-    aligned = F.expr("slice(item_words, missing + 1, size(item_words))")
-    same = F.aggregate(F.zip_with("found", aligned, lambda a, b: F.when(a == b, 1).otherwise(0)),
-                       F.lit(0), lambda n, x: n + x)
-    return (hits.withColumn("agreement", same / F.size("item_words")).where(F.col("agreement") >= AGREE)
-            .groupBy("doc_id", "text_hash", "item_id").agg(F.max("agreement").alias("agreement")))
+    return hits.groupBy("doc_id", "text_hash", "item_id").agg(F.max("agreement").alias("agreement"))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
