@@ -27,7 +27,8 @@ def _hashes(text: Column) -> Column:
 
 
 def _seed(words: str, at: str, mask: tuple[int, ...]) -> str:
-    return f"xxhash64({', '.join(f'{words}[{at} + {m}]' for m in mask)})"
+    # The words are hashes already; shifts tell their order.
+    return "coalesce(" + " ^ ".join(f"shiftleft(get({words}, {at} + {m}), {m})" for m in mask) + ", 0)"
 
 
 def _windows(table: DataFrame) -> DataFrame:
@@ -36,9 +37,9 @@ def _windows(table: DataFrame) -> DataFrame:
     spread = table.withColumn("slot", F.explode(F.expr(
         f"if(size(words) >= {SPAN}, sequence(0, {kinds} * (size(words) - {SPAN} + 1) - 1), array())")))
     at = f"(slot div {kinds})"
-    picked = " ".join(f"when {k} then {_seed('words', at, m)}" for k, m in enumerate(MASKS))
+    picked = " ".join(f"when {k} then {_seed('words', at, m)}" for k, m in enumerate(MASKS[1:], 1))
     return spread.withColumn("at", F.expr(f"cast({at} as int)")).withColumn(
-        "seed", F.expr(f"case slot % {kinds} {picked} end + slot % {kinds}")).drop("slot")
+        "seed", F.expr(f"case slot % {kinds} {picked} else {_seed('words', at, MASKS[0])} end")).drop("slot")
 
 
 def item_seeds(items: DataFrame) -> DataFrame:
@@ -62,17 +63,19 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     seeds = item_seeds(items)
     passes = -(-seeds.count() // PASS_SEEDS)
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _hashes(F.col("text")).alias("words"))
-    # Plain comparisons keep the join within generated code, which holds one window at a time.
+    # Plain comparisons keep the join within generated code, which holds one window at a time.  They
+    # are filtered after the aggregate, or they would become part of the join's inner loop.
     same = " + ".join(f"if(get(words, at - inset + {i}) = get(item_words, {i}), 1, 0)" for i in range(WINDOW))
     hits = None
     for k in range(max(passes, 1)):
         # About PASS_SEEDS rows at most: equal shares by hash of a counted list.
         part = seeds if passes <= 1 else seeds.where(F.pmod(F.col("seed"), F.lit(passes)) == k)
         found = (_windows(words).join(F.broadcast(part), "seed")
-                 .withColumn("agreement", F.expr(f"({same}) / size(item_words)")).where(F.col("agreement") >= AGREE)
+                 .withColumn("agreement", F.expr(f"({same}) / size(item_words)"))
                  .groupBy("doc_id", "text_hash", "item_id").agg(F.max("agreement").alias("agreement")))
         hits = found if hits is None else hits.unionByName(found)
-    return hits.groupBy("doc_id", "text_hash", "item_id").agg(F.max("agreement").alias("agreement"))
+    return (hits.groupBy("doc_id", "text_hash", "item_id").agg(F.max("agreement").alias("agreement"))
+            .where(F.col("agreement") >= AGREE))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Choose documents that resemble wanted text, by importance resampling.
 
-Two generative models over hashed n-grams are fitted on labelled rows, one of the
+Two generative models over hashed n-grams (single words and runs of signs) are fitted on labelled rows, one of the
 wanted text and one of the other raw text.  A document's importance weight is the
 ratio of its probabilities under the two.  Adding Gumbel noise to the logarithm and
 keeping the k highest draws k documents without replacement in proportion to their
 weights.
 
-Two rules keep chance and copied texts from deciding.  An n-gram counts only if
+Three rules keep chance and copied texts from deciding.  Near copies count once.  An n-gram counts only if
 its likelihood ratio test is significant even among all n-grams tested at once,
 and ratios above one count as one: good passages do not make up for bad ones.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarrykit.llm.scratch import saved
-from quarrykit.llm.words import Words, mix, words
+from quarrykit.llm.words import shingles, words
 
 #: Labelled rows to fit on, chosen by the hash of their ids.
 FIT_ROWS = 20_000
@@ -33,14 +33,6 @@ SMOOTHING = 0.01
 KEEP_WEIGHT = -1.0
 
 
-def grams(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the single words and pairs of words of a slice, and their rows."""
-    row = found.rows
-    same = row[1:] == row[:-1]
-    pairs = mix(found.hashes[:-1][same] * np.uint64(3) + found.hashes[1:][same])
-    return (np.concatenate([found.hashes, pairs]).view(np.int64), np.concatenate([row, row[1:][same]]))
-
-
 def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.ndarray, np.ndarray]:
     """Fit on at most ``rows`` labelled documents: telling n-grams, sorted, and their log ratios.
 
@@ -56,7 +48,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.nd
         for batch in batches:
             wanted = batch.column(1).to_numpy(zero_copy_only=False)
             for found in words(batch.column(0), part_signs=True):
-                gram, row = grams(found)
+                gram, row = found.hashes.view(np.int64), found.rows
                 order = np.lexsort((row, gram))
                 gram, row = gram[order], row[order]
                 first = np.ones(len(gram), bool)
@@ -68,8 +60,22 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.nd
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(each), pa.array(good), pa.array(total - good)], ["gram", "wanted", "other"])
 
-    # The join's small side has at most ``rows`` rows of two columns.
-    counts = saved(docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "wanted")
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = np.full(batch.num_rows, np.uint64(2**64 - 1))
+            for found in words(batch.column(2)):
+                hashes, row = shingles(found, 5)
+                np.minimum.at(least, found.first + row, hashes)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(least.view(np.int64))],
+                                             ["labelled", "wanted", "sketch"])
+
+    # Near copies mostly share their least shingle; one of them is evidence enough.  The joins'
+    # small sides have at most ``rows`` rows.
+    single = saved(docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+                   .select("labelled", "wanted", "text")
+                   .mapInArrow(sketch, "labelled bigint, wanted boolean, sketch bigint")
+                   .groupBy("sketch", "wanted").agg(F.min("labelled").alias("labelled")).drop("sketch"))
+    counts = saved(docs.join(F.broadcast(single), F.col("doc_id") == F.col("labelled")).select("text", "wanted")
                    .mapInArrow(count, "gram bigint, wanted bigint, other bigint")
                    .groupBy("gram").agg(F.sum("wanted").alias("wanted"), F.sum("other").alias("other")))
     total = counts.agg(F.sum("wanted"), F.sum("other"), F.count("*")).first()
@@ -94,7 +100,7 @@ def log_weight(model: tuple[np.ndarray, np.ndarray]):
     def weigh(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts))
         for found in words(texts, part_signs=True) if len(known) else ():
-            gram, row = grams(found)
+            gram, row = found.hashes.view(np.int64), found.rows
             at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
             hit = known[at] == gram
             # An n-gram counts once in a document.
