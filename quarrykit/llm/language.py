@@ -64,7 +64,8 @@ def gram_counts(texts: pa.Array, group: np.ndarray | None = None) -> Iterator[tu
             before = np.concatenate([np.full(size, 32, np.uint64), chars[: len(chars) - size]])
             same[:size] = False
             same[size:] &= row[size:] == row[: len(row) - size]
-            code = code | np.where(same, before, np.uint64(32)) << np.uint64(21 * size)
+            before = np.where(same, before, np.uint64(32))
+            code = code | before << np.uint64(21 * size)
             # A padded n-gram reaches over one border of a word, not over the space between two.
             whole = chars != 32 if size == 0 else (chars != 32) | (before != 32)
             hashes = (mix(code + np.uint64(size)) >> np.uint64(64 - GRAM_BITS)).astype(np.int64)

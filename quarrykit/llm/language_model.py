@@ -234,10 +234,9 @@ class Lookup:
                 out[part] = n
         return out[back]
 
-    def score(self, found: Words) -> dict[str, np.ndarray]:
-        """Tokens, known tokens, unigram score and model score (log10) of each row of a slice."""
+    def follow(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each word after the one before it, and how often it occurs in training."""
         m = self.model
-        before, after, row = pairs(found)
         unique, back = np.unique(np.concatenate([after, before]), return_inverse=True)
         known = self.words(unique)
         now, last = known[back[: len(after)]], known[back[len(after) :]]
@@ -248,11 +247,17 @@ class Lookup:
         n = self.pair_counts(before, after)
         given = np.maximum(last["after"], 1)
         gamma = np.where(last["after"] > 0, (cut[1] * last["ones"] + cut[2] * last["twos"] + cut[3] * last["more"]) / given, 1)
-        rows = len(found.starts) - 1
+        return (n - cut[np.minimum(n, 3)]) / given + gamma * lower, now["count"]
+
+    def score(self, found: Words) -> dict[str, np.ndarray]:
+        """Tokens, known tokens, unigram score and model score (log10) of each row of a slice."""
+        before, after, row = pairs(found)
+        chance, count = self.follow(before, after)
+        rows, total = len(found.starts) - 1, self.model.tokens + 0.1 * (self.model.distinct + 1)
         return {"n_tokens": np.bincount(row, minlength=rows),
-                "n_known": np.bincount(row, now["count"] > 0, rows).astype(np.int64),
-                "base_score": np.bincount(row, np.log10((now["count"] + 0.1) / (m.tokens + 0.1 * (m.distinct + 1))), rows),
-                "score": np.bincount(row, np.log10((n - cut[np.minimum(n, 3)]) / given + gamma * lower), rows)}
+                "n_known": np.bincount(row, count > 0, rows).astype(np.int64),
+                "base_score": np.bincount(row, np.log10((count + 0.1) / total), rows),
+                "score": np.bincount(row, np.log10(chance), rows)}
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from quarrykit.llm.scratch import saved
 from quarrykit.llm.words import mix, word_counts
@@ -31,7 +32,7 @@ BIN_DOCS = 20_000
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def size_of(texts: pa.Array) -> pa.Array:
     return pa.array(word_counts(texts))
 
