@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 # A finite decimal number: optional sign, digits, optional fraction, optional
 # exponent.  Spark's own string-to-double cast is laxer (it takes "1.5d", hex
 # floats, "Infinity"), so fields are matched against this before casting.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # The same, allowing surrounding spaces, for use inside a whole-line pattern.
 SPACED_DECIMAL = r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *"
 
 # A decimal integer, as used for account ids.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # One CSV field: a quoted field runs to its closing quote (two quotes inside
 # stand for one); any other field is taken as written up to the next comma.
 # Possessive runs keep Java's regex engine from recursing once per character.
 CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)(?=,|$)'
-QUOTED_FIELD_PATTERN = r'^"(?:[^"]++|"")*+"$'
+QUOTED_FIELD_PATTERN = r'^"(?:[^"]++|"")*+"\z'
 
 
 def strip_spaces(col: Column) -> Column:
@@ -55,7 +55,7 @@ def decimal_fields_pattern(n_leading_free: int, n_numbers: int) -> str:
     """
     free = ",".join(["[^,]*"] * n_leading_free)
     numbers = ",".join([f"(?:{SPACED_DECIMAL})"] * n_numbers)
-    return "^" + ",".join(p for p in (free, numbers) if p) + "$"
+    return "^" + ",".join(p for p in (free, numbers) if p) + r"\z"
 
 
 def finite_doubles(fields: Column) -> Column:

@@ -81,18 +81,16 @@ def term_counts(tokenized: DataFrame, stop_words: DataFrame | None = None) -> Da
     column: their plans then share one shuffle, which Spark reuses instead of
     scanning and tokenizing the corpus once per consumer.
 
-    With ``stop_words`` the tokens are exploded first and each stop word
-    becomes a null token (a hash-set test inside generated code), so a
-    document holding only stop words still counts towards N.
+    With ``stop_words`` each stop word becomes a null token after exploding, so
+    a document holding only stop words still counts towards N.  Spark broadcasts
+    the list while it is small; the result is the same for a list of any length.
     """
     token = F.col("token")
     exploded = tokenized.select("doc_id", F.explode_outer("tokens").alias("token"))
     if stop_words is not None:
-        words = bounded_words(stop_words)
-        if words is None:
-            return term_counts(remove_stop_words(tokenized, stop_words, key="doc_id"))
-        if words:
-            exploded = exploded.select("doc_id", F.when(~token.isin(*words), token).alias("token"))
+        listed = stop_words.select(F.col("word").alias("stop")).distinct()
+        exploded = (exploded.join(listed, token == F.col("stop"), "left")
+                    .select("doc_id", F.when(F.col("stop").isNull(), token).alias("token")))
     return exploded.groupBy("doc_id", "token").agg(F.count("token").alias("tf"))
 
 

@@ -202,7 +202,7 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- merges
 
-MERGE_CUTOFF = "2026-04-01 00:00:00"
+MERGE_CUTOFF = "2026-04-01 00:00:00Z"
 
 
 def account_feature_merge(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF

@@ -71,9 +71,12 @@ def export_day(file_name) -> F.Column:
 
 def landing_stream(spark: SparkSession, landing_dir: str, catalog: bool = False,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files of a landing folder in arrival order."""
+    """Stream the parquet files of a landing folder in arrival order.
+
+    Files count however old they are: a late delivery may keep its original time.
+    """
     reader = (spark.readStream.schema(CATALOG_LINE_SCHEMA if catalog else LINE_SCHEMA)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)

@@ -223,17 +223,10 @@ def test_boosted_trees_need_two_classes(spark):
         classify.fit_tree(vec, classify.fit_indexers(vec), "boosted_trees")
 
 
-def test_term_counts_same_with_long_stop_list(spark, monkeypatch):
-    recs = spark.createDataFrame([(1, "a", "the red the pen red"), (2, "b", "the the"), (3, "c", "")],
+def test_term_counts_of_documents_with_several_records(spark):
+    recs = spark.createDataFrame([(1, "a", "the red the pen red"), (2, "a", "red the"), (3, "b", "the the"), (4, "c", "")],
                                  "line_id bigint, doc_id string, text string")
     stop = spark.createDataFrame([("the",), ("pen",)], "word string")
-    tokens = text.with_tokens(recs)
-
-    def summary(terms):
-        rows = [tuple(r) for r in terms.collect()]
-        return sorted(r for r in rows if r[2] > 0), {r[0] for r in rows}
-
-    short = summary(text.term_counts(tokens, stop))
-    monkeypatch.setattr(text, "STOP_LIST_INLINE_LIMIT", 1)
-    long = summary(text.term_counts(tokens, stop))
-    assert short == long == ([("a", "red", 2)], {"a", "b", "c"})
+    rows = [tuple(r) for r in text.term_counts(text.with_tokens(recs), stop).collect()]
+    assert [r for r in rows if r[2] > 0] == [("a", "red", 3)]
+    assert {r[0] for r in rows} == {"a", "b", "c"}

@@ -128,3 +128,9 @@ def test_account_rules(spark):
     assert typed[4]["export_date"] == datetime.date(2026, 3, 5)
     assert typed[8]["account_id"] == 1000000002
     assert typed[4]["label"] == 1.0
+
+
+def test_line_ending_in_a_carriage_return_is_not_numeric(spark):
+    line = "2001,1,2,3,4,5,6,7,8,9,10,11,12"
+    rows = [(1, "f", 1, line + "\r", T0), (2, "f", 2, line, T0)]
+    assert outcomes(judge_track_lines(lines(spark, rows))) == {1: "not_numeric", 2: "accepted"}
