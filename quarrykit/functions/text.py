@@ -21,10 +21,3 @@ def tokenize(text: Column, unicode: bool = False) -> Column:
     """
     pattern = UNICODE_WORD if unicode else ASCII_WORD
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
-
-
-def remove_words(tokens: Column, words: list[str]) -> Column:
-    """Keep the tokens that are not among ``words``, in order, with repeats."""
-    if not words:
-        return tokens
-    return F.filter(tokens, lambda t: ~t.isin(*words))

@@ -13,11 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarrykit.functions.text import remove_words, tokenize
-
-# Largest stop list shipped to tasks as an in-expression array; longer lists
-# are removed with an anti join instead.
-STOP_LIST_INLINE_LIMIT = 100_000
+from quarrykit.functions.text import tokenize
 
 
 def with_tokens(records: DataFrame, unicode: bool = False, text: str = "text") -> DataFrame:
@@ -25,42 +21,32 @@ def with_tokens(records: DataFrame, unicode: bool = False, text: str = "text") -
     return records.withColumn("tokens", tokenize(F.col(text), unicode))
 
 
-def bounded_words(stop_words: DataFrame, limit: int = STOP_LIST_INLINE_LIMIT
-                  ) -> list[str] | None:
-    """The distinct stop words when there are at most ``limit`` of them, else None.
+def without_stop_words(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Drop the rows whose ``token`` is a stop word.
 
-    Only ``limit + 1`` rows are ever fetched, so the size bound is checked
-    before anything is shipped to tasks.
+    One anti join for a list of any length; Spark broadcasts the list where it is small.
     """
-    rows = stop_words.select("word").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r["word"] for r in rows)
+    listed = stop_words.select(F.col("word").alias("stop"))
+    return tokens.join(listed, F.col("token") == F.col("stop"), "left_anti")
 
 
-def remove_stop_words(tokenized: DataFrame, stop_words: DataFrame, key: str = "line_id",
+def remove_stop_words(tokenized: DataFrame, stop_words: DataFrame, key: list[str],
                       count_removed: bool = False) -> DataFrame:
     """Drop tokens equal to a stop word, keeping the others in order with repeats.
 
-    A stop list of checked, bounded size is applied inside the projection as a
-    hash-set membership test (no shuffle).  A longer list is applied with an
-    anti join on exploded tokens and the surviving tokens are regrouped in
-    their original order.
+    ``key`` names the columns that tell the rows apart.  Tokens are looked up one by one and
+    gathered again per row, so a table that is already partitioned by the key is not shuffled.
     """
-    words = bounded_words(stop_words)
-    if words is not None:
-        out = tokenized.withColumn("_kept", remove_words(F.col("tokens"), words))
-    else:
-        exploded = tokenized.select(key, F.posexplode("tokens").alias("pos", "token"))
-        kept = exploded.join(stop_words.withColumnRenamed("word", "token"), "token", "left_anti")
-        regrouped = kept.groupBy(key).agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "token"))),
-                        lambda s: s["token"]).alias("_kept"))
-        out = (tokenized.join(regrouped, key, "left")
-               .withColumn("_kept", F.coalesce("_kept", F.array().cast("array<string>"))))
+    listed = stop_words.select(F.col("word").alias("stop")).distinct()
+    others = [c for c in tokenized.columns if c not in [*key, "tokens"]]
+    each = (tokenized.select(*key, *others, F.posexplode_outer("tokens").alias("pos", "token"))
+            .join(listed, F.col("token") == F.col("stop"), "left"))
+    kept = F.when(F.col("stop").isNull() & F.col("token").isNotNull(), F.struct("pos", "token"))
+    gathered = F.transform(F.array_sort(F.collect_list(kept)), lambda s: s["token"])
+    aggs = [*[F.first(c).alias(c) for c in others], gathered.alias("tokens")]
     if count_removed:
-        out = out.withColumn("n_removed", (F.size("tokens") - F.size("_kept")).cast("int"))
-    return out.drop("tokens").withColumnRenamed("_kept", "tokens")
+        aggs.append(F.count("stop").cast("int").alias("n_removed"))
+    return each.groupBy(*key).agg(*aggs)
 
 
 def merge_corpus(records: DataFrame, order: list[str]) -> DataFrame:
@@ -72,45 +58,25 @@ def merge_corpus(records: DataFrame, order: list[str]) -> DataFrame:
         F.flatten(F.transform(parts, lambda s: s["tokens"])).alias("tokens"))
 
 
-def term_counts(tokenized: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
-    """(doc_id, token, tf) per document and distinct token.
-
-    A document without tokens keeps one row with a null token and tf 0, so the
-    same aggregate also yields N, the number of documents.  TF, DF and N are
-    all derived from this one table and every consumer reads its ``tf``
-    column: their plans then share one shuffle, which Spark reuses instead of
-    scanning and tokenizing the corpus once per consumer.
+def term_frequency(tokenized: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
+    """One row per document and distinct token: raw occurrence count ``tf``, stop words left out.
 
-    With ``stop_words`` each stop word becomes a null token after exploding, so
-    a document holding only stop words still counts towards N.  Spark broadcasts
-    the list while it is small; the result is the same for a list of any length.
+    TF and DF of a plan derive from this table and read the same columns, so that Spark
+    tokenizes and shuffles the corpus once for both.
     """
-    token = F.col("token")
-    exploded = tokenized.select("doc_id", F.explode_outer("tokens").alias("token"))
+    tokens = tokenized.select("doc_id", F.explode("tokens").alias("token"))
     if stop_words is not None:
-        listed = stop_words.select(F.col("word").alias("stop")).distinct()
-        exploded = (exploded.join(listed, token == F.col("stop"), "left")
-                    .select("doc_id", F.when(F.col("stop").isNull(), token).alias("token")))
-    return exploded.groupBy("doc_id", "token").agg(F.count("token").alias("tf"))
-
-
-def term_frequency(tokenized: DataFrame) -> DataFrame:
-    """One row per document and distinct token: raw occurrence count ``tf``."""
-    return term_counts(tokenized).where(F.col("tf") > 0)
+        tokens = without_stop_words(tokens, stop_words)
+    return tokens.groupBy("doc_id", "token").agg(F.count("token").alias("tf"))
 
 
 def document_frequency(tf: DataFrame) -> DataFrame:
     """One row per token: number of documents holding it."""
-    return tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-
-
-def documents_in(terms: DataFrame) -> Column:
-    """Scalar-subquery column: N, the distinct documents of ``term_counts``."""
-    return terms.select(F.count_distinct(F.when(F.col("tf") >= 0, F.col("doc_id")))).scalar()
+    return tf.groupBy("token").agg(F.count("tf").alias("df"))
 
 
 def document_count(records: DataFrame) -> Column:
-    """Scalar-subquery column: N, the number of distinct documents."""
+    """Scalar-subquery column: N, the number of distinct documents, with or without tokens."""
     return records.select(F.count_distinct("doc_id")).scalar()
 
 
@@ -149,6 +115,29 @@ def top_terms(weights: DataFrame, k: int = 5) -> DataFrame:
             .where(F.col("rank") <= k).select("doc_id", "rank", "token", "tfidf"))
 
 
+def feed_likeness(records: DataFrame, stop_words: DataFrame, first: str, second: str) -> DataFrame:
+    """Documents that both feeds carry, with the cosine of their two TF-IDF vectors.
+
+    Expects records with source, doc_id and tokens.  A document's vector in a feed holds the tokens
+    of its records there, weighted by the idf of all records.  N is a factor of every weight
+    and cancels, so 1 / df stands for the idf.  The similarity is 0 without a shared token and null
+    where a feed has no tokens of the document.  Feeds meet on equal ids only, never pair by pair.
+    """
+    source = F.col("source")
+    both = (records.groupBy("doc_id").agg(F.bool_or(source == first).alias("a"), F.bool_or(source == second).alias("b"))
+            .where("a and b").select("doc_id"))
+    tokens = without_stop_words(records.select("source", "doc_id", F.explode("tokens").alias("token")), stop_words)
+    terms = tokens.groupBy("doc_id", "token").agg(F.count_if(source == first).alias("in_first"),
+                                                  F.count_if(source == second).alias("in_second"))
+    df = terms.groupBy("token").agg(F.count("in_first").alias("df"))
+    a, b = F.col("in_first") / F.col("df"), F.col("in_second") / F.col("df")
+    sums = (terms.join(both, "doc_id", "left_semi").join(df, "token").groupBy("doc_id")
+            .agg(F.sum(a * b).alias("ab"), F.sum(a * a).alias("aa"), F.sum(b * b).alias("bb")))
+    cosine = F.least(F.col("ab") / (F.sqrt("aa") * F.sqrt("bb")), F.lit(1.0))
+    return both.join(sums, "doc_id", "left").select(
+        "doc_id", F.when((F.col("aa") > 0) & (F.col("bb") > 0), cosine).alias("similarity"))
+
+
 def idf_histogram(idf_table: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width histogram of idf values, one observation per token.
 
@@ -179,21 +168,16 @@ def idf_histogram(idf_table: DataFrame, bins: int = 50) -> DataFrame:
 def corpus_sizes_by_stage(tokenized: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Rows 'raw' and 'filtered': documents, tokens, distinct tokens and
     document-token pairs, before and after stop-word removal, in one pass."""
-    words = bounded_words(stop_words)
-    terms = term_counts(tokenized)
-    if words is None:
-        stop = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("stop"))
-        marked = terms.join(stop.distinct(), "token", "left").fillna(False, ["stop"])
-    else:
-        marked = terms.withColumn("stop", F.col("token").isin(*words) if words else F.lit(False))
-    per_token = (marked.where(F.col("tf") > 0).groupBy("token", "stop")
+    stop = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("stop")).distinct()
+    marked = term_frequency(tokenized).join(stop, "token", "left").fillna(False, ["stop"])
+    per_token = (marked.groupBy("token", "stop")
                  .agg(F.sum("tf").alias("n_tokens"), F.count(F.lit(1)).alias("n_pairs")))
     keep = ~F.col("stop")
     sizes = per_token.agg(
         F.count(F.lit(1)).alias("d_raw"), F.count_if(keep).alias("d_filtered"),
         F.sum("n_tokens").alias("t_raw"), F.sum(F.when(keep, F.col("n_tokens"))).alias("t_filtered"),
         F.sum("n_pairs").alias("p_raw"), F.sum(F.when(keep, F.col("n_pairs"))).alias("p_filtered"))
-    n_docs = documents_in(terms)
+    n_docs = document_count(tokenized)
     zero = F.lit(0).cast("bigint")
     rows = [F.struct(F.lit(stage).alias("stage"), n_docs.alias("n_docs"),
                      F.coalesce(F.col(f"t_{stage}"), zero).cast("bigint").alias("n_tokens"),

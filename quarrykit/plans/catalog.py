@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from quarrykit.operators import text
 from quarrykit.sources.catalog import (GREEDY_PATTERN, catalog_quarantine, catalog_records,
                                        greedy_records, judge_catalog_lines)
-from quarrykit.sources.landing import first_copies, read_lines, read_stop_words
+from quarrykit.sources.landing import LINE_KEY, first_copies, read_lines, read_stop_words
 
 SOURCES = ["shop", "market"]
 RECORD_ORDER = ["source", "file_name", "line_no"]
@@ -58,22 +58,13 @@ def tokenize_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered(spark: SparkSession, data_dir: str, count_removed: bool = False) -> DataFrame:
     """Records with tokens after stop-word removal."""
     return text.remove_stop_words(tokenized(spark, data_dir), stop_words(spark, data_dir),
-                                  count_removed=count_removed)
+                                  LINE_KEY, count_removed=count_removed)
 
 
 def token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per token occurrence after stop words: source, doc_id, token.
-
-    Tokens are exploded first and stop words dropped with a hash-set test in
-    generated code; a stop list too long to ship falls back to the anti join.
-    """
-    words = text.bounded_words(stop_words(spark, data_dir))
-    if words is None:
-        return filtered(spark, data_dir).select("source", "doc_id",
-                                                F.explode("tokens").alias("token"))
-    rows = tokenized(spark, data_dir).select("source", "doc_id",
-                                             F.explode("tokens").alias("token"))
-    return rows.where(~F.col("token").isin(*words)) if words else rows
+    """One row per token occurrence after stop words: source, doc_id, token."""
+    tokens = tokenized(spark, data_dir).select("source", "doc_id", F.explode("tokens").alias("token"))
+    return text.without_stop_words(tokens, stop_words(spark, data_dir))
 
 
 def stopword_remove(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,17 +85,12 @@ def corpus_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.merge_corpus(filtered(spark, data_dir), RECORD_ORDER)
 
 
-def _tf(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = text.term_counts(tokenized(spark, data_dir), stop_words(spark, data_dir))
-    return terms.where(F.col("tf") > 0)
-
-
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tf(spark, data_dir)
+    return text.term_frequency(tokenized(spark, data_dir), stop_words(spark, data_dir))
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.document_frequency(_tf(spark, data_dir))
+    return text.document_frequency(term_frequency(spark, data_dir))
 
 
 def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +104,8 @@ def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(tf, idf) tables of the merged catalog corpus, sharing one term count."""
-    terms = text.term_counts(tokenized(spark, data_dir), stop_words(spark, data_dir))
-    tf = terms.where(F.col("tf") > 0)
-    return tf, text.idf(text.document_frequency(tf), text.documents_in(terms))
+    tf = term_frequency(spark, data_dir)
+    return tf, text.idf(text.document_frequency(tf), text.document_count(records(spark, data_dir)))
 
 
 def idf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +131,14 @@ def tfidf_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.top_terms(catalog_tfidf(spark, data_dir), 5)
 
 
+def catalog_id_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that both feeds list under one id, with the likeness of their two texts."""
+    return text.feed_likeness(tokenized(spark, data_dir), stop_words(spark, data_dir), *SOURCES)
+
+
 def top_tokens(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The k most frequent tokens after stop words, with document frequency."""
-    per_token = _tf(spark, data_dir).groupBy("token").agg(
+    per_token = term_frequency(spark, data_dir).groupBy("token").agg(
         F.sum("tf").alias("n_occurrences"), F.count(F.lit(1)).alias("df"))
     top = per_token.orderBy(F.col("n_occurrences").desc(), F.col("token").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("n_occurrences").desc(), F.col("token").asc()))
@@ -189,9 +179,8 @@ def documents_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     # doc_id is a key of this table, so hashing the texts by it spreads them
     # evenly, and the (doc_id, token) count below reuses that partitioning
     # instead of shuffling the far more numerous exploded tokens.
-    docs = docs.repartition("doc_id")
+    spread = docs.repartition("doc_id")
     words = spark.createDataFrame([(w,) for w in DOCUMENT_STOP_WORDS], "word string")
-    terms = text.term_counts(text.with_tokens(docs), words)
-    tf = terms.where(F.col("tf") > 0)
-    weights = text.idf(text.document_frequency(tf), text.documents_in(terms))
+    tf = text.term_frequency(text.with_tokens(spread), words)
+    weights = text.idf(text.document_frequency(tf), text.document_count(docs))
     return text.tfidf(tf, weights)

@@ -185,6 +185,26 @@ SELECT doc_id, token, tf, df, (SELECT n FROM n_docs) / df AS idf,
        tf * ((SELECT n FROM n_docs) / df) AS tfidf
 FROM tf JOIN df USING (token)"""
 
+CATALOG_ID_OVERLAP_SQL = f"""WITH {CATALOG_CTES},
+both_feeds AS (SELECT doc_id FROM records WHERE source = 'shop'
+               INTERSECT SELECT doc_id FROM records WHERE source = 'market'),
+feed_tf AS (
+  SELECT r.source, k.doc_id, k.token, count(*) AS tf
+  FROM kept_tokens k JOIN records r USING (line_id, doc_id) GROUP BY ALL),
+weights AS (
+  SELECT source, doc_id, token, tf * ((SELECT n FROM n_docs) / df) AS w
+  FROM feed_tf JOIN df USING (token) JOIN both_feeds USING (doc_id)),
+norms AS (SELECT source, doc_id, sqrt(sum(w * w)) AS norm FROM weights GROUP BY ALL),
+dots AS (
+  SELECT a.doc_id, sum(a.w * b.w) AS dot
+  FROM weights a JOIN weights b ON a.doc_id = b.doc_id AND a.token = b.token
+   AND a.source = 'shop' AND b.source = 'market' GROUP BY a.doc_id)
+SELECT p.doc_id, CASE WHEN s.norm > 0 AND m.norm > 0 THEN coalesce(dot, 0) / (s.norm * m.norm) END AS similarity
+FROM both_feeds p
+LEFT JOIN norms s ON s.doc_id = p.doc_id AND s.source = 'shop'
+LEFT JOIN norms m ON m.doc_id = p.doc_id AND m.source = 'market'
+LEFT JOIN dots d ON d.doc_id = p.doc_id"""
+
 DOCUMENT_COUNT_SQL = f"""WITH {CATALOG_CTES}
 SELECT (SELECT n FROM n_docs) AS n_docs,
        (SELECT count(DISTINCT doc_id) FROM kept_tokens) AS n_with_tokens,
@@ -561,6 +581,7 @@ def oracle_queries() -> dict[str, str]:
         "document_frequency": DOCUMENT_FREQUENCY_SQL,
         "idf": IDF_SQL,
         "catalog_tfidf": CATALOG_TFIDF_SQL,
+        "catalog_id_overlap": CATALOG_ID_OVERLAP_SQL,
         "document_count": DOCUMENT_COUNT_SQL,
         "top_tokens": TOP_TOKENS_SQL,
         "tfidf_top_terms": TFIDF_TOP_TERMS_SQL,

@@ -7,6 +7,8 @@ the parse is never repeated and later stages read a short lineage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +24,12 @@ from quarrykit.sources.landing import first_copies, read_lines, read_stop_words,
 from quarrykit.sources.tracks import judge_track_lines, track_points, track_quarantine
 
 
-def lines_of(spark: SparkSession, path: str, text: bool = False, catalog: bool = False,
-             source: str | None = None) -> DataFrame:
+def lines_of(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
     """Landing rows from a landing log (one copy kept per landed line) or,
     with ``text=True``, from plain text files (every line as it is)."""
     if text:
-        return read_text_lines(spark, path, source if catalog else None)
-    return first_copies(read_lines(spark, path, catalog=catalog))
+        return read_text_lines(spark, path).drop("source")
+    return first_copies(read_lines(spark, path))
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -61,13 +62,11 @@ def ingest_catalog(spark: SparkSession, feed_paths: list[str], out_dir: str, tex
     Landing logs carry their feed name; plain files are named feed_1, feed_2...
     """
     if text:
-        parts = [read_text_lines(spark, p, f"feed_{i}") for i, p in enumerate(feed_paths, 1)]
+        lines = read_text_lines(spark, *feed_paths)
     else:
         parts = [read_lines(spark, p, catalog=True) for p in feed_paths]
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
-    judged = judge_catalog_lines(lines if text else first_copies(lines))
+        lines = first_copies(reduce(DataFrame.unionByName, parts))
+    judged = judge_catalog_lines(lines)
     _split_outputs(judged, {f"{out_dir}/records": catalog_records(judged),
                             f"{out_dir}/quarantine": catalog_quarantine(judged)})
     return spark.read.parquet(f"{out_dir}/records")
@@ -128,11 +127,8 @@ def catalog_tfidf(spark: SparkSession, feed_paths: list[str], stop_words_path: s
                   out_dir: str, plain: bool = False) -> DataFrame:
     """TF-IDF over the merged feeds; side output: the IDF histogram."""
     records = ingest_catalog(spark, feed_paths, out_dir, plain)
-    corpus = text.remove_stop_words(text.with_tokens(records),
-                                    read_stop_words(spark, stop_words_path, text=plain))
-    terms = text.term_counts(corpus)
-    tf = terms.where(F.col("tf") > 0)
-    idf = text.idf(text.document_frequency(tf), text.documents_in(terms))
+    tf = text.term_frequency(text.with_tokens(records), read_stop_words(spark, stop_words_path, text=plain))
+    idf = text.idf(text.document_frequency(tf), text.document_count(records))
     _write(idf, f"{out_dir}/idf")
     idf = spark.read.parquet(f"{out_dir}/idf")
     _write(text.idf_histogram(idf), f"{out_dir}/idf_histogram")

@@ -8,9 +8,15 @@ smallest ``line_id``.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from quarrykit.session import scratch_root
 
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -57,24 +63,35 @@ def first_copies(lines: DataFrame, with_copies: bool = False) -> DataFrame:
         *out, *(["n_copies"] if with_copies else []))
 
 
-def read_text_lines(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
-    """Plain text files as landing rows: one row per line, nothing parsed.
+def read_text_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Plain text files of one or more feeds as landing rows: one row per line, nothing parsed.
+
+    ``source`` is feed_1, feed_2... in the order of ``paths``, ``file_name`` the path of the file,
+    ``line_no`` the line's place in it from 1 and ``line_id`` its place among the lines of all
+    files.  All are the same in every run over the same files, however these are split for reading.
+    ``landed_at`` is null: plain files are not delivered again.
 
-    ``file_name`` is the file a line came from and ``line_id`` a unique id
-    (stable for the same files and split size); plain files are not
-    redelivered, so ``line_no`` and ``landed_at`` stay null and the rows need
-    no one-copy-per-line step.  ``source`` adds a feed name for catalog files.
+    A split does not know how many lines come before it.  So the lines are written once to the shared
+    scratch folder, numbered within their split, and each split's lines are counted from there.  Only
+    one row per split is then put in order in a single task.
     """
-    lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.input_file_name().alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("value").alias("line"),
+    parts = [spark.read.text(path).select(
+        F.lit(i).alias("feed"), F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line")) for i, path in enumerate(paths, 1)]
+    staged = f"{scratch_root(spark).rstrip('/')}/lines-{uuid.uuid4().hex}"
+    reduce(DataFrame.unionAll, parts).write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    key = ["feed", "file_name", "split"]
+    splits = lines.groupBy(*key).agg(F.min("row").alias("first_row"), F.count("row").alias("n"))
+    earlier = F.coalesce(F.sum("n").over(Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    splits = splits.withColumn("before", earlier).withColumn(
+        "before_file", F.min("before").over(Window.partitionBy("feed", "file_name")))
+    line_id = F.col("before") + F.col("row") - F.col("first_row") + 1
+    return lines.join(splits, key).select(
+        line_id.alias("line_id"), F.concat(F.lit("feed_"), "feed").alias("source"), "file_name",
+        (line_id - F.col("before_file")).cast("int").alias("line_no"), "line",
         F.lit(None).cast("timestamp").alias("landed_at"))
-    if source is not None:
-        lines = lines.select("line_id", F.lit(source).alias("source"), "file_name", "line_no",
-                             "line", "landed_at")
-    return lines
 
 
 def read_stop_words(spark: SparkSession, path: str, text: bool = False) -> DataFrame:

@@ -66,13 +66,17 @@ class BatchStore:
         return rows.join(commits, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
     def latest(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """Rows of the newest committed batch of a snapshot table."""
-        full = T.StructType(list(schema.fields) + list(COMMIT_SCHEMA.fields))
-        rows = self._read(f"{self.root}/{name}", full)
+        """Rows of the newest committed batch of a snapshot table, which every batch writes anew.
+
+        The batch is looked up first, so that only its own folder is read.
+        """
         commits = self.commits()
         if before is not None:
             commits = commits.where(F.col("batch") < before)
-        present = rows.select("batch", "attempt").distinct().join(commits, ["batch", "attempt"])
-        newest = present.agg(F.max("batch").alias("batch"))
-        return (rows.join(commits, ["batch", "attempt"], "left_semi")
-                .join(newest, "batch", "left_semi").drop("batch", "attempt"))
+        newest = commits.orderBy(F.desc("batch")).first()
+        if newest is None:
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType(list(schema.fields) + list(COMMIT_SCHEMA.fields))
+        rows = self._read(f"{self.root}/{name}", full)
+        return rows.where((F.col("batch") == newest["batch"]) & (F.col("attempt") == newest["attempt"])
+                          ).drop("batch", "attempt")

@@ -254,10 +254,10 @@ class CatalogWeights(_Job):
     def process(self, batch, batch_id, attempt):
         fresh = new_lines(self.store, batch, batch_id).persist()
         records = catalog_records(judge_catalog_lines(fresh.drop("export_day")))
-        tokens = text.remove_stop_words(text.with_tokens(records), self.stop_words)
-        delta = text.term_frequency(tokens)
-        old_pairs = self.store.read("terms", PAIR_SCHEMA, before=batch_id).select(
-            "doc_id", "token").distinct()
+        delta = text.term_frequency(text.with_tokens(records), self.stop_words)
+        # Only documents of this batch can have pairs to compare, which leaves little to shuffle.
+        old_pairs = self.store.read("terms", PAIR_SCHEMA, before=batch_id).join(
+            records.select("doc_id").distinct(), "doc_id", "left_semi")
         new_pairs = delta.select("doc_id", "token").join(old_pairs, ["doc_id", "token"],
                                                          "left_anti")
         old_docs = self.store.read("documents", DOC_SCHEMA, before=batch_id)

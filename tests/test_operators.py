@@ -132,21 +132,31 @@ def test_tfidf_small_corpus(spark):
     recs = spark.createDataFrame([(1, "a", "The red pen, red!"), (2, "b", "blue pen"), (3, "c", "the"), (4, "a", "ink")],
                                  "line_id bigint, doc_id string, text string")
     stop = spark.createDataFrame([("the",), ("The",), ("and ",), ("",)], "word string")
-    corpus = text.remove_stop_words(text.with_tokens(recs), stop)
-    terms = text.term_counts(corpus)
-    tf = terms.where(F.col("tf") > 0)
-    weights = text.idf(text.document_frequency(tf), text.documents_in(terms))
+    tf = text.term_frequency(text.with_tokens(recs), stop)
+    weights = text.idf(text.document_frequency(tf), text.document_count(recs))
     got = {(r["doc_id"], r["token"]): (r["tf"], r["idf"], r["tfidf"]) for r in text.tfidf(tf, weights).collect()}
     assert got == {("a", "ink"): (1, 3.0, 3.0), ("a", "pen"): (1, 1.5, 1.5), ("a", "red"): (2, 3.0, 6.0),
                    ("b", "blue"): (1, 3.0, 3.0), ("b", "pen"): (1, 1.5, 1.5)}
 
 
-def test_stop_words_removed_by_join_when_list_is_long(spark, monkeypatch):
-    recs = spark.createDataFrame([(1, "a", "the red the pen red")], "line_id bigint, doc_id string, text string")
-    stop = spark.createDataFrame([("the",), ("pen",)], "word string")
-    monkeypatch.setattr(text, "STOP_LIST_INLINE_LIMIT", 1)
-    out = text.remove_stop_words(text.with_tokens(recs), stop, count_removed=True).first()
-    assert out["tokens"] == ["red", "red"] and out["n_removed"] == 3
+def test_stop_words_are_removed_in_place(spark):
+    recs = spark.createDataFrame([(1, "a", "the red the pen red"), (2, "a", "the"), (3, "b", None), (4, "b", "ink")],
+                                 "line_id bigint, doc_id string, text string")
+    stop = spark.createDataFrame([("the",), ("pen",), ("the",), (None,)], "word string")
+    out = text.remove_stop_words(text.with_tokens(recs), stop, ["line_id"], count_removed=True)
+    assert {r["line_id"]: (r["doc_id"], r["tokens"], r["n_removed"]) for r in out.collect()} == {
+        1: ("a", ["red", "red"], 3), 2: ("a", [], 1), 3: ("b", [], 0), 4: ("b", ["ink"], 0)}
+
+
+def test_likeness_of_products_in_two_feeds(spark):
+    recs = spark.createDataFrame(
+        [("shop", "x", "A a b"), ("market", "x", "b"), ("shop", "y", "a"), ("market", "z", "c"), ("market", "z", "c"),
+         ("shop", "v", "c"), ("market", "v", "d the"), ("shop", "w", "the"), ("market", "w", "d"), ("shop", "u", "e"),
+         ("market", "X", "b")], "source string, doc_id string, text string")
+    stop = spark.createDataFrame([("the",)], "word string")
+    got = dict(tuple(r) for r in text.feed_likeness(text.with_tokens(recs), stop, "shop", "market").collect())
+    # a and b are each in two products, so they weigh the same: (2, 1) against (0, 1).
+    assert got == {"x": pytest.approx(1 / 5 ** 0.5), "v": 0.0, "w": None}
 
 
 def test_histogram_bins(spark):
@@ -227,6 +237,4 @@ def test_term_counts_of_documents_with_several_records(spark):
     recs = spark.createDataFrame([(1, "a", "the red the pen red"), (2, "a", "red the"), (3, "b", "the the"), (4, "c", "")],
                                  "line_id bigint, doc_id string, text string")
     stop = spark.createDataFrame([("the",), ("pen",)], "word string")
-    rows = [tuple(r) for r in text.term_counts(text.with_tokens(recs), stop).collect()]
-    assert [r for r in rows if r[2] > 0] == [("a", "red", 3)]
-    assert {r[0] for r in rows} == {"a", "b", "c"}
+    assert [tuple(r) for r in text.term_frequency(text.with_tokens(recs), stop).collect()] == [("a", "red", 3)]

@@ -29,6 +29,7 @@ JOBS = {
     "document_frequency": catalog.document_frequency,
     "idf": catalog.idf,
     "catalog_tfidf": catalog.catalog_tfidf,
+    "catalog_id_overlap": catalog.catalog_id_overlap,
     "document_count": catalog.document_count,
     "top_tokens": catalog.top_tokens,
     "tfidf_top_terms": catalog.tfidf_top_terms,

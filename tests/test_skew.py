@@ -4,7 +4,6 @@ import collections
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarrykit.operators import text
 from quarrykit.sources.landing import LINE_SCHEMA, first_copies
@@ -19,10 +18,8 @@ def test_hot_product_tfidf_matches_brute_force(spark):
         records.append((i, doc, body))
     df = spark.createDataFrame(records, "line_id bigint, doc_id string, text string")
     stop = spark.createDataFrame([("delta",)], "word string")
-    corpus = text.remove_stop_words(text.with_tokens(df), stop)
-    terms = text.term_counts(corpus)
-    tf = terms.where(F.col("tf") > 0)
-    weights = text.idf(text.document_frequency(tf), text.documents_in(terms))
+    tf = text.term_frequency(text.with_tokens(df), stop)
+    weights = text.idf(text.document_frequency(tf), text.document_count(df))
     got = {(r["doc_id"], r["token"]): (r["tf"], r["tfidf"]) for r in text.tfidf(tf, weights).collect()}
 
     docs = collections.defaultdict(collections.Counter)

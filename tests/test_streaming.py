@@ -114,3 +114,27 @@ def test_running_stream_picks_up_new_files(spark):
     finally:
         query.stop()
     assert points_of(job) == expected(spark)
+
+
+def test_late_file_is_read_on_the_next_run(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(root, "landing")
+    parts = deliveries()
+    land(spark, landing, 2000, parts[0])
+    job = jobs.YearCounts(spark, os.path.join(root, "out"))
+    job.start(landing).awaitTermination()
+    # Dated 1000 s times 1400, or 16 days, before the file already read.
+    land(spark, landing, 600, parts[1])
+    job.start(landing).awaitTermination()
+    assert sorted(tuple(r) for r in job.counts().collect()) == [(1999.0, 1), (2007.0, 1)]
+
+
+def test_snapshot_reads_only_the_newest_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(root, "landing")
+    for i, rows in enumerate(deliveries()):
+        land(spark, landing, i, rows)
+    job = jobs.YearCounts(spark, os.path.join(root, "out"))
+    job.start(landing, max_files_per_trigger=1).awaitTermination()
+    plan = job.counts()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan and "Join" not in plan
