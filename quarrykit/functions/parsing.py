@@ -9,12 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A finite decimal number: optional sign, digits, optional fraction, optional
-# exponent.  Spark's own string-to-double cast is laxer (it takes "1.5d", hex
-# floats, "Infinity"), so fields are matched against this before casting.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-
-# The same, allowing surrounding spaces, for use inside a whole-line pattern.
+# A finite decimal number with spaces around it: optional sign, digits, optional
+# fraction, optional exponent.  Spark's own string-to-double cast is laxer (it takes
+# "1.5d", hex floats, "Infinity"), so fields are matched against this before casting.
 SPACED_DECIMAL = r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *"
 
 # A decimal integer, as used for account ids.
@@ -37,15 +34,6 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | (strip_spaces(line) == F.lit(""))
 
 
-def finite_double(field: Column) -> Column:
-    """The field as a double when it is a finite decimal number, else null."""
-    text = strip_spaces(field)
-    value = text.try_cast("double")
-    ok = (text.rlike(DECIMAL_PATTERN) & value.isNotNull() & ~F.isnan(value)
-          & (F.abs(value) < F.lit(float("inf"))))
-    return F.when(ok, value)
-
-
 def decimal_fields_pattern(n_leading_free: int, n_numbers: int) -> str:
     """Whole-line pattern: ``n_leading_free`` arbitrary fields, then
     ``n_numbers`` comma-separated decimal fields (spaces allowed around them).

@@ -38,8 +38,3 @@ def l2_normalize(features: Column, width: int) -> Column:
         F.when(length > 0, element(features, j) / length).otherwise(element(features, j))
         for j in range(width)
     ])
-
-
-def unpack(features: Column, width: int, prefix: str = "x") -> list[Column]:
-    """The first ``width`` elements as separate named columns."""
-    return [element(features, j).alias(f"{prefix}{j + 1}") for j in range(width)]

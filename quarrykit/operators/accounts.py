@@ -33,15 +33,15 @@ def payment_features(rows: DataFrame) -> DataFrame:
                        delay.alias("delay"), bill.alias("bill"), paid.alias("paid"), "label")
 
 
-def latest_per_account(features: DataFrame) -> DataFrame:
-    """One row per account: the latest export wins, ties to the larger line_id.
+def latest_per_account(features: DataFrame, *per: str) -> DataFrame:
+    """One row per account (and ``per``): the latest export wins, ties to the larger line_id.
 
     A grouped ``max`` over a struct that leads with the ordering fields picks
     the winner in one aggregate, combined map-side before the shuffle.
     """
     payload = FEATURE_COLUMNS + ["label"]
     best = F.max(F.struct("export_date", "line_id", *payload)).alias("w")
-    return (features.groupBy("account_id").agg(best)
+    return (features.groupBy("account_id", *per).agg(best)
             .select("account_id", *[F.col(f"w.{c}").alias(c)
                                     for c in ["export_date", "line_id"] + payload]))
 

@@ -8,17 +8,19 @@ Because ``g = A w - b`` with ``A = sum x x^T`` and ``b = sum y x``, and the
 training error is ``sum (y - w.x)^2 = yy - 2 w.b + w^T A w``, one distributed
 aggregate over the training rows yields everything every iteration needs.
 ``fit_linear`` therefore scans the data once and runs the iterations on a
-``d x d`` matrix (``method='gram'``); ``method='passes'`` instead aggregates
-the gradient over the table at every iteration, which is the choice for very
-wide vectors where ``d x d`` sums would be too many.
+``d x d`` matrix (``method='gram'``, the default); ``method='passes'`` instead
+aggregates the gradient over the table at every iteration, which is the choice
+for very wide vectors where ``d x d`` sums would be too many.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -28,8 +30,6 @@ from pyspark.sql import types as T
 
 from quarrykit.functions.vectors import dot, element
 
-GRAM_MAX_WIDTH = 256
-
 
 @dataclass
 class LinearFit:
@@ -135,6 +135,49 @@ def moments_by(df: DataFrame, width: int, group: str) -> tuple[float | None, dic
     return offset, stats, sum(int(r["bad"]) for r in rows)
 
 
+def with_products(x: np.ndarray) -> np.ndarray:
+    """Append the products of every two columns, a column with itself included."""
+    i, j = np.triu_indices(x.shape[1])
+    return np.hstack([x, x[:, i] * x[:, j]])
+
+
+def product_moments(points: DataFrame, group: str) -> dict[str, Moments]:
+    """Moments per value of ``group`` (a string) of the features and all their products.
+
+    With 12 features that makes 90 inputs and thousands of sums.  Tasks add them up as matrix
+    products, batch by batch, and hand on one matrix per group.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            groups = batch.column(0).to_numpy(zero_copy_only=False)
+            y = batch.column(1).to_numpy(zero_copy_only=False)
+            x = with_products(batch.column(2).flatten().to_numpy(zero_copy_only=False).reshape(len(y), -1))
+            rows = np.hstack([np.ones((len(y), 1)), y[:, None], x])
+            for name in set(groups):
+                part = rows[groups == name]
+                sums[name] = sums.get(name, 0.0) + part.T @ part
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.string()), pa.array([m.ravel() for m in sums.values()], pa.list_(pa.float64()))],
+            ["name", "sums"])
+
+    found = (points.select(group, "label", "features").mapInArrow(add_up, "name string, sums array<double>")
+             .groupBy("name").agg(Summarizer.sum(array_to_vector("sums")).alias("sums")).collect())
+    moments = {}
+    for name, sums in found:
+        m = sums.toArray()
+        m = m.reshape(math.isqrt(len(m)), -1)
+        moments[name] = Moments(round(m[0, 0]), m[0, 1], m[1, 1], m[0, 2:], m[1, 2:], m[2:, 2:])
+    return moments
+
+
+def ridge(moments: Moments, penalty: float) -> np.ndarray:
+    """Weights that minimize the mean squared error plus ``penalty`` times their sum of squares."""
+    return np.linalg.solve(moments.gram / moments.n + penalty * np.eye(len(moments.gram)),
+                           moments.sum_label_x / moments.n)
+
+
 def descend(moments: Moments, offset: float = 0.0, iterations: int = 50
             ) -> tuple[np.ndarray, list[float]]:
     """Full-batch gradient descent from zero weights, on y = label - offset.
@@ -153,10 +196,11 @@ def descend(moments: Moments, offset: float = 0.0, iterations: int = 50
 
 
 def fit_linear(train: DataFrame, width: int, iterations: int = 50,
-               method: str = "auto") -> LinearFit:
-    """Run ``iterations`` full-batch gradient steps from zero weights."""
-    if method == "auto":
-        method = "gram" if width <= GRAM_MAX_WIDTH else "passes"
+               method: str = "gram") -> LinearFit:
+    """Run ``iterations`` full-batch gradient steps from zero weights.
+
+    Both methods give the same weights; ``passes`` suits thousands of features.
+    """
     if method == "gram":
         _, stats, bad = moments_by(train.withColumn("_all", F.lit(0)), width, "_all")
         _check_ragged(bad, width)

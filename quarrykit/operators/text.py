@@ -138,6 +138,46 @@ def feed_likeness(records: DataFrame, stop_words: DataFrame, first: str, second:
         "doc_id", F.when((F.col("aa") > 0) & (F.col("bb") > 0), cosine).alias("similarity"))
 
 
+def closest_documents(records: DataFrame, stop_words: DataFrame, of: str, among: str,
+                      least: float = 0.1) -> DataFrame:
+    """For every document of feed ``of`` the most alike one of feed ``among``: one, other, similarity.
+
+    Vectors are those of ``feed_likeness`` and similarity is their cosine; below ``least`` there is no
+    row.  Similarities that agree in 9 decimals tie, and the first id wins.
+
+    Each vector is cut where its most frequent tokens, taken together, are shorter than ``least``: they
+    cannot make up a match alone, so two documents that match share a token of what is left of both.
+    Only these pairs are compared, on all their tokens.  Documents with equal vectors count as one.
+    """
+    tokens = without_stop_words(records.where(F.col("source").isin(of, among)).select(
+        "source", "doc_id", F.explode("tokens").alias("token")), stop_words)
+    terms = tokens.groupBy("source", "doc_id", "token").agg(F.count("token").alias("tf"))
+    df = terms.groupBy("token").agg(F.count_distinct("doc_id").alias("df"))
+    weighted = terms.join(df, "token").withColumn("w", F.col("tf") / F.col("df"))
+    vectors = weighted.groupBy("source", "doc_id").agg(
+        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"),
+        F.struct(F.bit_xor(F.xxhash64("token", "tf")), F.bit_xor(F.xxhash64("tf", "token"))).alias("same"))
+    single = vectors.groupBy("source", "same").agg(F.min("doc_id").alias("doc_id"), F.first("length").alias("length"))
+    # The most frequent tokens first: how long is the vector up to and with this one?
+    so_far = Window.partitionBy("source", "doc_id").orderBy(F.desc("df"), F.desc("token")).rowsBetween(
+        Window.unboundedPreceding, 0)
+    unit = (weighted.join(single, ["source", "doc_id"]).withColumn("w", F.col("w") / F.col("length"))
+            .withColumn("reach", F.sum(F.col("w") * F.col("w")).over(so_far)))
+    one = unit.where(F.col("source") == of).select(F.col("doc_id").alias("one"), "token", F.col("w").alias("a"), "reach")
+    other = unit.where(F.col("source") == among).select(F.col("doc_id").alias("other"), "token", F.col("w").alias("b"), "reach")
+    telling = F.col("reach") >= least * least * (1 - 1e-6)
+    pairs = one.where(telling).select("one", "token").join(
+        other.where(telling).select("other", "token"), "token").select("one", "other").distinct()
+    likeness = (pairs.join(one.drop("reach"), "one").join(other.drop("reach"), ["other", "token"])
+                .groupBy("one", "other").agg(F.least(F.sum(F.col("a") * F.col("b")), F.lit(1.0)).alias("similarity"))
+                .where(F.col("similarity") >= least))
+    best = likeness.groupBy("one").agg(F.min(F.struct(
+        (-F.round("similarity", 9)).alias("order"), "other", "similarity")).alias("best"))
+    found = single.where(F.col("source") == of).join(best, F.col("doc_id") == F.col("one")).select("same", "best")
+    return vectors.where(F.col("source") == of).join(found, "same").select(
+        F.col("doc_id").alias("one"), F.col("best.other").alias("other"), F.col("best.similarity").alias("similarity"))
+
+
 def idf_histogram(idf_table: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width histogram of idf values, one observation per token.
 

@@ -48,10 +48,10 @@ class AccountFeatureStore:
         The new lines are judged once and kept (memory, then disk) while the
         ledger, the quarantine and the merged table are written from them.
         """
-        kept = first_copies(lines)
+        judged = first_copies(judge_account_lines(lines))
         if version > 0:
-            kept = kept.join(self._ledger_before(version), LINE_KEY, "left_anti")
-        judged = judge_account_lines(kept).persist(StorageLevel.MEMORY_AND_DISK)
+            judged = judged.join(self._ledger_before(version), LINE_KEY, "left_anti")
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             judged.select(*LINE_KEY, "line_id", "outcome").write.mode("errorifexists") \
                 .parquet(self.path("ledger", version))

@@ -7,6 +7,9 @@ folder, so every estimator pass reads a short, reliable lineage.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ def account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge_account_lines(first_copies(account_lines(spark, data_dir)))
+    return first_copies(judge_account_lines(account_lines(spark, data_dir)))
 
 
 def account_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +114,9 @@ class ModelData:
         fitted = clf.fit_naive_bayes(self.train, self.indexers)
         return fitted, clf.score_naive_bayes(fitted, self.test, self.indexers)
 
-    def all_models(self, with_errors: bool = True) -> dict:
-        """Fit the four models as concurrent Spark jobs.
+    def all_models(self, names: tuple[str, ...] = (*clf.TREE_MODELS, "naive_bayes"),
+                   with_errors: bool = True) -> dict:
+        """Fit the named models as concurrent Spark jobs.
 
         The fits are independent, so submitting them from separate threads
         lets the scheduler interleave their stages instead of leaving cores
@@ -125,7 +129,6 @@ class ModelData:
             fitted, scored = self.naive_bayes() if name == "naive_bayes" else self.tree(name)
             return name, (fitted, scored, error_of(scored) if with_errors else None)
 
-        names = clf.TREE_MODELS + ["naive_bayes"]
         with ThreadPoolExecutor(max_workers=len(names)) as pool:
             done = dict(pool.map(run, names))
         return {name: done[name] for name in names}
@@ -134,7 +137,7 @@ class ModelData:
 def feature_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category codes of the features with at most four distinct values."""
     vectors = clf.with_vectors(clf.assemble(account_feature_table(spark, data_dir)))
-    return clf.feature_categories(spark, clf.fit_indexers(vectors))
+    return clf.feature_categories(spark, clf.fit_feature_indexer(vectors))
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +170,7 @@ def error_of(scored: DataFrame) -> float | None:
 def tree_model_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees, depth and nodes of each fitted tree model, with its test error."""
     data = ModelData(spark, data_dir)
-    models = data.all_models()
+    models = data.all_models(tuple(clf.TREE_MODELS))
     rows = []
     for name in clf.TREE_MODELS:
         fitted, _, err = models[name]
@@ -189,6 +192,24 @@ def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_accounts"))
 
 
+def account_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default risk of every account in the newest export, learned from the earlier exports.
+
+    The fitted model is written to the shared scratch folder, and the accounts are scored with it
+    as read back.  Of several rows for one account and export the largest line_id counts.
+    """
+    root = scratch_root(spark)
+    rows = acc.latest_per_account(acc.payment_features(account_ingest(spark, data_dir)), "export_date")
+    vectors = clf.with_vectors(clf.assemble(rows, "export_date")).checkpoint()
+    newest = vectors.agg(F.max("export_date")).first()[0]
+    past = vectors.where(F.col("export_date") < F.lit(newest))
+    if past.isEmpty():
+        return spark.createDataFrame([], "account_id bigint, label double, prediction double, risk double")
+    path = f"{root}/risk-model-{uuid.uuid4().hex}"
+    clf.fit_risk_model(past).write().save(path)
+    return clf.risk_scores(PipelineModel.load(path), vectors.where(F.col("export_date") == F.lit(newest)))
+
+
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of the four classifiers on one shared split."""
     data = ModelData(spark, data_dir)
@@ -211,8 +232,6 @@ def account_feature_merge(spark: SparkSession, data_dir: str, cutoff: str = MERG
 
     The merged table equals the one built from the whole log at once.
     """
-    import uuid
-
     from quarrykit.plans.account_store import AccountFeatureStore
 
     store = AccountFeatureStore(spark, f"{scratch_root(spark)}/account-merge-{uuid.uuid4().hex}")

@@ -20,8 +20,12 @@ SOURCES = ["shop", "market"]
 RECORD_ORDER = ["source", "file_name", "line_no"]
 
 
-def kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_copies(read_lines(spark, f"{data_dir}/catalog_lines.parquet", catalog=True))
+def catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_lines(spark, f"{data_dir}/catalog_lines.parquet", catalog=True)
+
+
+def judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_copies(judge_catalog_lines(catalog_lines(spark, data_dir)))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,16 +35,16 @@ def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product records of both feeds, parsed as CSV."""
-    return catalog_records(judge_catalog_lines(kept_lines(spark, data_dir)))
+    return catalog_records(judged_lines(spark, data_dir))
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog_quarantine(judge_catalog_lines(kept_lines(spark, data_dir)))
+    return catalog_quarantine(judged_lines(spark, data_dir))
 
 
 def records_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product records by the greedy parser: quotes stripped, then a greedy five-group pattern."""
-    return greedy_records(kept_lines(spark, data_dir))
+    return greedy_records(first_copies(catalog_lines(spark, data_dir)))
 
 
 def tokenized(spark: SparkSession, data_dir: str, unicode: bool = False) -> DataFrame:
@@ -136,6 +140,12 @@ def catalog_id_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.feed_likeness(tokenized(spark, data_dir), stop_words(spark, data_dir), *SOURCES)
 
 
+def catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop product whose text is most like that of each market product, where one is alike at all."""
+    found = text.closest_documents(tokenized(spark, data_dir), stop_words(spark, data_dir), "market", "shop")
+    return found.select(F.col("one").alias("market_id"), F.col("other").alias("shop_id"), "similarity")
+
+
 def top_tokens(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The k most frequent tokens after stop words, with document frequency."""
     per_token = term_frequency(spark, data_dir).groupBy("token").agg(
@@ -156,7 +166,7 @@ def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: landed lines, CSV records, greedy records and distinct ids."""
-    judged = judge_catalog_lines(kept_lines(spark, data_dir))
+    judged = judged_lines(spark, data_dir)
     stripped = F.replace(F.col("line"), F.lit('"'), F.lit(""))
     greedy_ok = (stripped.isNotNull() & stripped.rlike(GREEDY_PATTERN)
                  & (F.regexp_extract(stripped, GREEDY_PATTERN, 1) != F.lit("id")))

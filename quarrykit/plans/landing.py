@@ -41,7 +41,7 @@ def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for table, (judge, catalog) in JUDGES.items():
         lines = read_lines(spark, f"{data_dir}/{table}.parquet", catalog=catalog)
-        parts.append(outcome_counts(judge(first_copies(lines, with_copies=True)), table))
+        parts.append(outcome_counts(first_copies(judge(lines), with_copies=True), table))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

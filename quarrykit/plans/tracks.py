@@ -28,7 +28,7 @@ def track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge_track_lines(first_copies(track_lines(spark, data_dir)))
+    return first_copies(judge_track_lines(track_lines(spark, data_dir)))
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +215,31 @@ def regression_by_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "width int, split string, n_rows bigint, rmse double")
 
 
+PENALTIES = [0.00001, 0.001, 0.1]
+
+
+def year_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six linear year models, with and without products of features, and the one that validates best.
+
+    Each is fitted on the training split alone.  One pass over the points gives the sums from
+    which all are fitted and judged.  The lowest validation error wins, then the lower degree, then
+    the larger penalty.
+    """
+    shifted = _shifted_split(spark, data_dir).select(
+        "split", "label", l2_normalize(F.col("features"), N_FEATURES).alias("features"))
+    stats = regression.product_moments(shifted, "split")
+    rows = []
+    for degree, width in ((1, N_FEATURES), (2, None)) if "train" in stats else ():
+        part = {name: m.leading(width) for name, m in stats.items()}
+        for penalty in PENALTIES:
+            w = regression.ridge(part["train"], penalty)
+            rows.append((degree, penalty, *[math.sqrt(part[name].sse(0.0, w) / part[name].n) if name in part else None
+                                            for name in SPLIT_NAMES]))
+    best = min((r for r in rows if r[3] is not None), key=lambda r: (r[3], r[0], -r[1]), default=None)
+    return spark.createDataFrame([(*r, r is best) for r in rows], "degree int, penalty double, train_rmse double, "
+                                 "validation_rmse double, test_rmse double, chosen boolean")
+
+
 def regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test point with its shifted label, prediction and squared error."""
     offset, _, w, _ = fitted_regression(spark, data_dir)

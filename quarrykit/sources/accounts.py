@@ -25,9 +25,12 @@ SKIPPED_FIRST_FIELDS = ["", "ID", "X1"]
 
 
 def judge_account_lines(kept: DataFrame) -> DataFrame:
-    """Add ``outcome`` ('accepted', 'skipped' or a reason) and typed columns."""
+    """Add ``outcome`` ('accepted', 'skipped' or a reason), ``account_id`` and ``values``.
+
+    ``values`` holds the numbers of ``VALUE_COLUMNS`` in one array.
+    """
     fields = comma_fields(F.col("line"))
-    values = F.slice(F.col("_v"), 3, N_FIELDS - 2)
+    values = F.col("_v")
     numeric = (F.col("line").rlike(decimal_fields_pattern(2, N_FIELDS - 2))
                & all_finite(values))
     account_id = integer_bigint(F.get(fields, 0))
@@ -38,18 +41,18 @@ def judge_account_lines(kept: DataFrame) -> DataFrame:
                .when(~numeric, F.lit("not_numeric"))
                .otherwise(F.lit("accepted")))
     accepted = F.col("outcome") == F.lit("accepted")
-    typed = [F.when(accepted, F.get(F.col("_v"), i + 2)).alias(name)
-             for i, name in enumerate(VALUE_COLUMNS)]
-    return (kept.withColumn("_v", finite_doubles(fields))
+    return (kept.withColumn("_v", finite_doubles(F.slice(fields, 3, N_FIELDS - 2)))
             .withColumn("outcome", outcome)
-            .select(*kept.columns, "outcome",
-                    path_date(F.col("file_name")).alias("export_date"),
-                    F.when(accepted, account_id).alias("account_id"), *typed))
+            .select(*kept.columns, "outcome", F.when(accepted, account_id).alias("account_id"),
+                    F.when(accepted, values).alias("values")))
 
 
 def account_rows(judged: DataFrame) -> DataFrame:
     """Typed account rows, one per accepted line."""
-    return judged.where(F.col("outcome") == "accepted").select(*ACCOUNT_COLUMNS)
+    typed = [F.get("values", F.lit(i)).alias(name) for i, name in enumerate(VALUE_COLUMNS)]
+    return judged.where(F.col("outcome") == "accepted").withColumn(
+        "export_date", path_date(F.col("file_name"))).select(
+        *[c for c in ACCOUNT_COLUMNS if c not in VALUE_COLUMNS], *typed)
 
 
 def account_quarantine(judged: DataFrame) -> DataFrame:

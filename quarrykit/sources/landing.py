@@ -49,18 +49,20 @@ def read_lines(spark: SparkSession, path: str, catalog: bool = False) -> DataFra
 def first_copies(lines: DataFrame, with_copies: bool = False) -> DataFrame:
     """Keep one copy of every landed line (earliest landing, then smallest id).
 
-    Written as a grouped ``min`` of a struct so the choice is made by one
-    aggregate with map-side combining: a line copied many times collapses
-    before the shuffle.  ``with_copies`` adds ``n_copies``, the number of rows
-    the landed line had, so duplicates can be counted in the same pass.
+    One aggregate with map-side combining makes the choice: a line copied many
+    times collapses before the shuffle.  Each column is an aggregate of its
+    own, so that those a query does not use never reach the shuffle.  Parse
+    the lines first, then: the raw text stays behind.  ``with_copies`` adds
+    ``n_copies``, the number of rows the landed line had, so duplicates can be
+    counted in the same pass.
     """
-    payload = [c for c in lines.columns if c not in LINE_KEY + ["landed_at", "line_id"]]
-    aggs = [F.min(F.struct("landed_at", "line_id", *payload)).alias("best")]
+    order = F.struct("landed_at", "line_id")
+    place = {"landed_at": F.min(order)["landed_at"], "line_id": F.min(order)["line_id"]}
+    aggs = [place.get(c, F.min_by(c, order)).alias(c) for c in lines.columns if c not in LINE_KEY]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("n_copies"))
-    out = [F.col(c) if c in LINE_KEY else F.col(f"best.{c}").alias(c) for c in lines.columns]
     return lines.groupBy(*LINE_KEY).agg(*aggs).select(
-        *out, *(["n_copies"] if with_copies else []))
+        *lines.columns, *(["n_copies"] if with_copies else []))
 
 
 def read_text_lines(spark: SparkSession, *paths: str) -> DataFrame:

@@ -82,20 +82,13 @@ def landing_stream(spark: SparkSession, landing_dir: str, catalog: bool = False,
     return reader.parquet(landing_dir)
 
 
-# Most distinct export days one micro-batch may touch for the ledger look-up to
-# be pruned to those day partitions (the day domain is the export calendar).
-MAX_PRUNED_DAYS = 10_000
+def same_days(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The part of a day-partitioned history from the first to the last export day of a batch.
 
-
-def batch_days(kept: DataFrame) -> list[str] | None:
-    """Distinct export days of a batch, fetched only when provably few."""
-    rows = kept.select("export_day").distinct().limit(MAX_PRUNED_DAYS + 1).collect()
-    return None if len(rows) > MAX_PRUNED_DAYS else [r[0] for r in rows]
-
-
-def prune_days(history: DataFrame, days: list[str] | None) -> DataFrame:
-    """Restrict a day-partitioned history to the given days (partition pruning)."""
-    return history if days is None else history.where(F.col("export_day").isin(days))
+    Copies of a line share their export day, so other partitions need not be read.
+    """
+    first, last = batch.agg(F.min("export_day"), F.max("export_day")).first()
+    return history.where(F.col("export_day").between(first, last))
 
 
 def new_lines(store: BatchStore, batch: DataFrame, batch_id: int, ledger: str = "ledger"
@@ -106,7 +99,7 @@ def new_lines(store: BatchStore, batch: DataFrame, batch_id: int, ledger: str =
     partitioned by that day, and only the days present in the batch are read.
     """
     kept = first_copies(batch).withColumn("export_day", export_day(F.col("file_name")))
-    seen = prune_days(store.read(ledger, LEDGER_SCHEMA, before=batch_id), batch_days(kept))
+    seen = same_days(store.read(ledger, LEDGER_SCHEMA, before=batch_id), kept)
     return kept.join(seen, LINE_KEY + ["export_day"], "left_anti")
 
 
@@ -326,8 +319,7 @@ class LineCounts(_Job):
             ledgers.append((table, _ledger_rows(fresh)))
         arrivals = (batch.select("table_name", "file_name", "landed_at").distinct()
                     .withColumn("export_day", export_day(F.col("file_name"))))
-        seen = prune_days(self.store.read("deliveries", DELIVERY_SCHEMA, before=batch_id),
-                          batch_days(arrivals))
+        seen = same_days(self.store.read("deliveries", DELIVERY_SCHEMA, before=batch_id), arrivals)
         new_deliveries = arrivals.join(seen, ["table_name", "file_name", "landed_at",
                                               "export_day"], "left_anti")
         per_file = new_deliveries.groupBy("table_name", "file_name").agg(

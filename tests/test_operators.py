@@ -207,7 +207,7 @@ def test_label_index_ties_by_text(spark):
 def test_feature_index_zero_first(spark):
     rows = [(i, 0.0, [v, 1.0 + (i % 2), float(i)]) for i, v in enumerate([-1.0, 0.0, 2.0, 5.0, 5.0, 0.0])]
     df = spark.createDataFrame(rows, "account_id bigint, label double, features array<double>")
-    idx = classify.fit_indexers(classify.with_vectors(df))
+    idx = classify.fit_feature_indexer(classify.with_vectors(df))
     got = {(r["feature"], r["value"]): r["category"] for r in classify.feature_categories(spark, idx).collect()}
     assert got == {(1, 0.0): 0, (1, -1.0): 1, (1, 2.0): 2, (1, 5.0): 3, (2, 1.0): 0, (2, 2.0): 1}
 

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import pytest
-from quarrykit.sources.landing import LINE_SCHEMA, first_copies
+from quarrykit.sources.landing import CATALOG_LINE_SCHEMA, LINE_SCHEMA, first_copies
 from quarrykit.sources.tracks import judge_track_lines, track_points
 from quarrykit.streaming import jobs
 
@@ -26,9 +26,9 @@ def deliveries():
     return [first, second, again, fourth]
 
 
-def land(spark, folder, index, rows):
+def land(spark, folder, index, rows, schema=LINE_SCHEMA):
     path = os.path.join(folder, f"part-{index:03d}")
-    spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(path)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
     stamp = 1_700_000_000 + index * 1000
     for name in os.listdir(path):
         os.utime(os.path.join(path, name), (stamp, stamp))
@@ -138,3 +138,85 @@ def test_snapshot_reads_only_the_newest_batch(spark):
     job.start(landing, max_files_per_trigger=1).awaitTermination()
     plan = job.counts()._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch" in plan and "Join" not in plan
+
+
+def account(account_id, label):
+    return ",".join([str(account_id), "5", "1", "1", "1", "30", *["-1"] * 6, *["-10"] * 6, *["20"] * 6, str(label)])
+
+
+def account_deliveries():
+    """Made-up exports of two months; the older file of the first account lands last."""
+    t = [datetime.datetime(2026, 3, d) for d in (1, 2, 3)]
+    new, old = (f"exports/accounts/2026-0{m}-01/a.csv" for m in (3, 2))
+    return [[(1, new, 1, account(7, 1), t[0]), (2, new, 2, "ID,X", t[0])],
+            [(3, new, 1, account(7, 1), t[1]), (4, new, 3, account(8, 0), t[1])],
+            [(5, old, 1, account(7, 0), t[2]), (6, old, 2, account(9, 0), t[2])]]
+
+
+def catalog_deliveries():
+    """Made-up products; the second delivery repeats a line and adds to a product."""
+    t = [datetime.datetime(2026, 3, d) for d in (1, 2, 3)]
+    f = "exports/shop/2026-03-01/s.csv"
+    return [[(1, "shop", f, 1, "a,red the pot,,,1", t[0]), (2, "shop", f, 2, "b,pot,,,1", t[0])],
+            [(3, "shop", f, 2, "b,pot,,,1", t[1]), (4, "shop", f, 3, "a,red,,,1", t[1])],
+            [(5, "shop", f, 4, "c,lid,,,1", t[2]), (6, "shop", f, 5, "bad", t[2])]]
+
+
+def stop_list(spark):
+    return spark.createDataFrame([("the",)], "word string")
+
+
+RESTARTS = {
+    "year counts": (
+        jobs.YearCounts, deliveries, LINE_SCHEMA, lambda spark: (),
+        lambda job: job.counts(), {(1999.0, 1), (2007.0, 2)}),
+    "accounts": (
+        jobs.AccountUpsert, account_deliveries, LINE_SCHEMA, lambda spark: (),
+        lambda job: job.table().select("account_id", "line_id", "delay", "bill", "paid", "label"),
+        {(7, 1, 1.0, 10.0, 20.0, 1.0), (8, 4, 1.0, 10.0, 20.0, 0.0), (9, 6, 1.0, 10.0, 20.0, 0.0)}),
+    "catalog records": (
+        jobs.CatalogIngest, catalog_deliveries, CATALOG_LINE_SCHEMA, lambda spark: (),
+        lambda job: job.records().select("line_id", "doc_id"), {(1, "a"), (2, "b"), (4, "a"), (5, "c")}),
+    "catalog weights": (
+        jobs.CatalogWeights, catalog_deliveries, CATALOG_LINE_SCHEMA, lambda spark: (stop_list(spark),),
+        lambda job: job.tfidf().select("doc_id", "token", "tf", "df", "tfidf"),
+        {("a", "red", 2, 1, 6.0), ("a", "pot", 1, 2, 1.5), ("b", "pot", 1, 2, 1.5), ("c", "lid", 1, 1, 3.0)}),
+}
+
+
+@pytest.mark.parametrize("name", RESTARTS)
+def test_restart_after_a_crash_counts_every_line_once(spark, name):
+    kind, parts, schema, options, result, want = RESTARTS[name]
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+
+    class Crashing(kind):
+        def process(self, batch, batch_id, attempt):
+            super().process(batch, batch_id, attempt)
+            if batch_id == 1:
+                raise RuntimeError("stop before commit")
+
+    for i, rows in enumerate(parts()):
+        land(spark, landing, i, rows, schema)
+    with pytest.raises(Exception, match="stop before commit"):
+        Crashing(spark, out, *options(spark)).start(landing, max_files_per_trigger=1).awaitTermination()
+    job = kind(spark, out, *options(spark))
+    job.start(landing, max_files_per_trigger=1).awaitTermination()
+    assert {tuple(r) for r in result(job).collect()} == want
+
+
+def test_line_counts_survive_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    folders = {t: os.path.join(root, t) for t in jobs.LineCounts.TABLES}
+    parts = dict(zip(folders, (deliveries(), catalog_deliveries(), account_deliveries()), strict=True))
+    for half in (slice(0, 1), slice(1, None)):
+        for table, folder in folders.items():
+            schema = CATALOG_LINE_SCHEMA if table == "catalog_lines" else LINE_SCHEMA
+            for i, rows in list(enumerate(parts[table]))[half]:
+                land(spark, folder, i, rows, schema)
+        job = jobs.LineCounts(spark, os.path.join(root, "out"))
+        job.start_all(folders, max_files_per_trigger=1).awaitTermination()
+    got = {(r["file_name"].split("/")[1], r["n_lines"], r["n_accepted"], r["n_rejected"], r["deliveries"])
+           for r in job.counts().collect()}
+    assert got == {("tracks", 3, 1, 2, 2), ("tracks", 3, 2, 1, 2), ("shop", 5, 4, 1, 3),
+                   ("accounts", 3, 2, 0, 2), ("accounts", 2, 2, 0, 1)}
