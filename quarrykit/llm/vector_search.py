@@ -35,16 +35,20 @@ def statistics(x: np.ndarray, segments: int) -> np.ndarray:
 
 
 class BestSoFar:
-    """The k highest scores of each query, ties to the smaller id."""
+    """The k highest scores of each query, ties to the smaller id; a repeated row counts once.
+
+    Rows are told apart by their id, score and ``prints``, a hash of the vector.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         self.ids, self.vectors, self.k = ids, vectors, k
         self.levels = [statistics(vectors, n) for n in LEVELS]
         self.score = np.full((len(ids), k), np.iinfo(np.int64).min)
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
+        self.prints = np.zeros((len(ids), k), np.int64)
         self.compared = 0
 
-    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+    def add(self, ids: np.ndarray, vectors: np.ndarray, prints: np.ndarray) -> None:
         """Look for better matches among these candidates; a query never matches its own id."""
         enough = self.score[:, -1]
         query, row = None, None
@@ -74,12 +78,19 @@ class BestSoFar:
         query = np.concatenate([query, np.repeat(some, self.k)])
         score = np.concatenate([score, self.score[some].ravel()])
         found = np.concatenate([ids[row], self.found[some].ravel()])
-        order = np.lexsort((found, -np.maximum(score, -np.iinfo(np.int64).max), query))
-        query, score, found = query[order], score[order], found[order]
+        prints = np.concatenate([prints[row], self.prints[some].ravel()])
+        order = np.lexsort((prints, found, -np.maximum(score, -np.iinfo(np.int64).max), query))
+        # Free places look alike too, but each of them stays.
+        new = found[order] == np.iinfo(np.int64).max
+        new[:1] = True
+        for x in (query, score, found, prints):
+            new[1:] |= np.diff(x[order]) != 0
+        query, score, found, prints = (x[order][new] for x in (query, score, found, prints))
         place = np.arange(len(query)) - np.searchsorted(query, query)
         top = place < self.k
         self.score[query[top], place[top]] = score[top]
         self.found[query[top], place[top]] = found[top]
+        self.prints[query[top], place[top]] = prints[top]
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -118,14 +129,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             for batch in batches:
                 for at in range(0, batch.num_rows, CHUNK):
                     part = batch.slice(at, CHUNK)
-                    best.add(part.column(0).to_numpy(), _matrix(part.column(1), width))
+                    best.add(part.column(0).to_numpy(), _matrix(part.column(1), width), part.column(2).to_numpy())
             some = best.found != np.iinfo(np.int64).max
             query, place = np.nonzero(some)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(best.ids[query]), pa.array(best.found[query, place]), pa.array(best.score[query, place])],
-                ["query_id", "vec_id", "score"])
+                [pa.array(best.ids[query]), pa.array(best.found[query, place]), pa.array(best.score[query, place]),
+                 pa.array(best.prints[query, place])], ["query_id", "vec_id", "score", "print"])
 
-        part = vectors.mapInArrow(compare, "query_id bigint, vec_id bigint, score bigint")
+        part = (vectors.withColumn("print", F.xxhash64("embedding"))
+                .mapInArrow(compare, "query_id bigint, vec_id bigint, score bigint, print bigint"))
         found = part if found is None else found.unionByName(part)
     if found is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")

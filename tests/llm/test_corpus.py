@@ -119,6 +119,16 @@ def test_vector_search_matches_all_products(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_vector_search_counts_repeated_rows_once(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.integers(-50, 50, 6).tolist()) for i in range(100)]
+    once = spark.createDataFrame(rows, "vec_id bigint, embedding array<bigint>")
+    twice = spark.createDataFrame([r for r in rows for _ in range(2)], once.schema).coalesce(1)
+    want = sorted(map(tuple, vector_search.search(once, once.where("vec_id < 5"), 10).collect()))
+    assert len(want) == 50
+    assert sorted(map(tuple, vector_search.search(twice, once.where("vec_id < 5"), 10).collect())) == want
+
+
 def test_language_model_sums_to_one_and_scores_pairs(spark):
     docs = spark.createDataFrame([(1, "a b a b c"), (2, "a b"), (3, "b c c"), (4, None)], "doc_id bigint, text string")
     model = language_model.train(docs)
