@@ -6,7 +6,7 @@ characters and keeps, for every character it writes, the source characters it
 came from:
 
 1. look-alike letters and digits of other scripts become ASCII;
-2. spelled digits ("four two ...") in runs of seven or more become digits;
+2. spelled digits ("four two ...") become digits in runs of seven or more digits, spelled or not;
 3. "name [at] host [dot] org" becomes "name@host.org".
 
 The same patterns run over the rewritten text, and what they find is mapped
@@ -31,6 +31,7 @@ _HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_DIGIT = re.compile(r"[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 
 #: Letters of the Cyrillic and Greek scripts that look like the ASCII letter below them.
@@ -44,8 +45,11 @@ _FOREIGN = re.compile("[" + "".join(map(re.escape, map(chr, _PLAIN))) + "]")
 
 _DIGITS = {w: str(i) for i, w in enumerate(
     "zero one two three four five six seven eight nine".split())} | {"oh": "0"}
-_SPELLED = re.compile(r"\b(?:{0})(?:[\x20,.-]{{1,2}}(?:{0})){{6,}}\b".format("|".join(_DIGITS)), re.ASCII | re.IGNORECASE)
+#: Digit words and plain digits in a row.
+_MIXED = re.compile(r"\b(?:(?:{0})\b|[0-9]++\b)(?:[\x20,.()-]{{1,3}}(?:(?:{0})\b|[0-9]++\b))++".format("|".join(_DIGITS)),
+                    re.ASCII | re.IGNORECASE)
 _DIGIT_WORD = re.compile("|".join(_DIGITS), re.IGNORECASE)
+_LEAST_DIGITS = 7
 
 _AT = r"(?:\x20*[\[({<]\x20*(?:at|@)\x20*[\])}>]\x20*|\x20(?:at|AT)\x20)"
 _DOT = r"(?:\x20*[\[({<]\x20*(?:dot|\.)\x20*[\])}>]\x20*|\x20(?:dot|DOT)\x20|\.)"
@@ -124,11 +128,15 @@ def plain_text(text: str) -> Rewritten:
     # Every look-alike is one character for one, so that positions stay.
     out = Rewritten(text.translate(_PLAIN) if not text.isascii() and _FOREIGN.search(text) else text)
     spelled = []
-    for m in _SPELLED.finditer(out.text):
+    for m in _MIXED.finditer(out.text):
         digits = [(m.start() + w.start(), m.start() + w.end(), _DIGITS[w[0].lower()])
                   for w in _DIGIT_WORD.finditer(m[0])]
+        if not digits or len(digits) + len(_NO_DIGIT.sub("", m[0])) < _LEAST_DIGITS:
+            continue
         for i, (start, end, digit) in enumerate(digits):
-            spelled.append((start, digits[i + 1][0] if i + 1 < len(digits) else end, digit))
+            # Between two words the separator goes; next to plain digits it stays as it is.
+            after = digits[i + 1][0] if i + 1 < len(digits) else end
+            spelled.append((start, end if _DIGIT.search(out.text, end, after) else after, digit))
     out.replace(spelled)
     if _MARK.search(out.text):
         disguised = []

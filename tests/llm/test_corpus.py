@@ -62,8 +62,19 @@ def test_private_data_is_found_and_hidden():
         assert hidden not in private_data.redacted(f"see {hidden} now")
 
 
+def test_numbers_of_digits_and_words_are_found():
+    # Made-up numbers.
+    for kind, hidden in (("phone", "+1 555 zero one zero 9999"), ("phone", "+1 (five five five) 010-9999"),
+                         ("card", "4111 one one one one 1111 1111"), ("card", "four one one one 1111 1111 1111")):
+        _, added = private_data.find_private(f"see {hidden} now")
+        assert [(k, f"see {hidden} now"[a:b]) for k, a, b in added] == [(kind, hidden)]
+        assert private_data.redacted(f"see {hidden} now") == f"see <{kind}> now"
+    assert private_data.find_private("one of 12 or two, 3 four") == ([], [])
+
+
 def test_long_runs_are_scanned_in_linear_time():
-    for text in ("a" * 200_000, "1" * 200_000, "1." * 100_000, "@" * 100_000, "+" * 100_000, "token" * 40_000):
+    for text in ("a" * 200_000, "1" * 200_000, "1." * 100_000, "@" * 100_000, "+" * 100_000, "token" * 40_000,
+                 "1 " * 100_000, "one " * 50_000):
         private_data.find_private(text)
         secret_scan.SecretFinder()(text)
 
