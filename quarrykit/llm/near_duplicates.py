@@ -87,7 +87,7 @@ def _deal(buckets_bits: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sheet = TaskContext.get().partitionId() << 24
         texts, held, rows, size, count = [], [], [], 0, 0
-        for batch in batches:
+        for batch in (b.slice(at, SHEET_ROWS) for b in batches for at in range(0, b.num_rows, SHEET_ROWS)):
             ids = batch.column(0)
             for found in words(batch.column(1)):
                 hashes, row = shingles(found, SHINGLE)
@@ -104,7 +104,7 @@ def _deal(buckets_bits: int):
                 part["size"] = np.bincount(row, minlength=n)
                 np.add.at(part["set_a"], row, mix(hashes))
                 np.add.at(part["set_b"], row, mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))
-                if size and (size + len(hashes) > SHEET_SHINGLES or count + n > SHEET_ROWS):
+                if count and (size + len(hashes) > SHEET_SHINGLES or count + n > SHEET_ROWS):
                     yield sheet_rows(sheet, *map(np.concatenate, (texts, held, rows)))
                     sheet, texts, held, rows, size, count = sheet + 1, [], [], [], 0, 0
                 texts.append(part)

@@ -112,6 +112,14 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, rare, group):
     assert {r[0]: (r[1], r[2]) for r in got} == link_rule(docs)
 
 
+def test_near_copies_after_many_empty_texts(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    empty = spark.range(70_000).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    copies = spark.createDataFrame([(70_000 + i, f"{text} end{i}") for i in range(3)], "doc_id bigint, text string")
+    got = near_duplicates.near_duplicates(empty.union(copies).coalesce(1)).where("n_shingles > 0").collect()
+    assert {(r[0], r[2]) for r in got} == {(70_000 + i, 70_000) for i in range(3)}
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30), (50, 50), (None, 1)], "a bigint, b bigint")
     got = {r[0]: r[1] for r in components.components(links).collect()}
