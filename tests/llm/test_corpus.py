@@ -181,6 +181,17 @@ def test_leaks_tolerate_replaced_words(spark):
     assert {r[0] for r in contamination.without_leaks(docs, items).collect()} == {2, 3}
 
 
+def test_leaks_of_short_items_and_shared_passages(spark):
+    shared = " ".join(f"w{k}" for k in range(20))
+    items = spark.createDataFrame([(1, f"{shared} a"), (2, f"{shared} b"), (None, shared), (3, "Who wrote Hamlet?"), (4, "yes"), (5, "?")],
+                                  "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, f"start {shared} end"), (2, "they asked who wrote hamlet, then left"), (3, "who wrote"),
+                                  (4, "who wrote a hamlet"), (5, "Yes"), (6, None)], "doc_id bigint, text string")
+    got = contamination.find_leaks(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 1), (1, 2), (1, None), (2, 3), (5, 4)} and len(got) == 5
+    assert {r[0] for r in contamination.without_leaks(docs, items).collect()} == {3, 4, 6}
+
+
 def test_resampling_drops_marked_texts(spark):
     rows = [(i, f"word{i % 7} text{i % 11} number {i}" + (" vile" if i % 4 == 0 else "")) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
