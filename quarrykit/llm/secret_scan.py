@@ -92,6 +92,14 @@ class SecretFinder:
         size = [len(self._compressor.compress(x.encode("utf-8", "replace"))) for x in (known, known + candidate)]
         return size[1] - size[0]
 
+    def is_new(self, text: str, start: int, end: int) -> bool:
+        """Whether a span adds enough bytes to the text around it, copies of itself left out."""
+        own = text[start:end].rstrip("=")
+        # A copy that is cut by the border of the known text must go as well.
+        far = self.around + len(own)
+        before, after = (part.replace(own, " " * len(own)) for part in (text[max(0, start - far) : start], text[end : end + far]))
+        return self.added_bytes(before[-self.around :], text[start:end], after[: self.around]) >= self.novelty * (end - start)
+
     def __call__(self, text: str) -> tuple[list[Span], list[Span]]:
         base = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
         base += [("access", *m.span()) for m in _ACCESS.finditer(text)]
@@ -105,9 +113,7 @@ class SecretFinder:
                 if (end - start < self.min_length or span in added
                         or any(s < end and start < e for _, s, e in base)):
                     continue
-                new = self.added_bytes(text[max(0, start - self.around) : start], text[start:end],
-                                       text[end : end + self.around])
-                if new >= self.novelty * (end - start):
+                if self.is_new(text, start, end):
                     added[span] = None
         return in_order(base, KINDS), in_order(added, KINDS)
 

@@ -45,8 +45,10 @@ def test_secret_spans():
     base, added = secret_scan.SecretFinder()(f'é token = "abc" PASSWORD:hunter22 private key {key} AKIA{"B2" * 8}')
     assert base == [("assign", 16, 33), ("access", 71, 91)]
     assert added == [("novel", 46, 46 + len(key))]
-    known = secret_scan.SecretFinder()(f"{key} is public. The private key {key}")[1]
-    assert known == []
+    twice = f"The private key {key}, auth token {key}"
+    assert [twice[a:b] for _, a, b in secret_scan.SecretFinder()(twice)[1]] == [key, key]
+    named = "The private account settings of the customer: customer_account_settings"
+    assert secret_scan.SecretFinder()(named)[1] == []
 
 
 def test_private_data_is_found_and_hidden():
