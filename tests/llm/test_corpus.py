@@ -1,6 +1,8 @@
 """Corpus operators against plain restatements of their rules, on small rows made up for the tests."""
 
 import math
+import random
+import string
 import zlib
 
 import numpy as np
@@ -45,12 +47,26 @@ def test_secret_spans():
     base, added = secret_scan.SecretFinder()(f'é token = "abc" PASSWORD:hunter22 private key {key} AKIA{"B2" * 8}')
     assert base == [("assign", 16, 33), ("access", 71, 91)]
     assert added == [("novel", 46, 46 + len(key))]
-    twice = f"The private key {key}, auth token {key}"
-    assert [twice[a:b] for _, a, b in secret_scan.SecretFinder()(twice)[1]] == [key, key]
+    twice = f"{key} comes first. The private key {key}, path v1/{key}"
+    assert [twice[a:b] for _, a, b in secret_scan.SecretFinder()(twice)[1]] == [key, key, key]
     named = "The private account settings of the customer: customer_account_settings"
     assert secret_scan.SecretFinder()(named)[1] == []
 
 
+def test_secrets_before_their_word_and_over_many_lines():
+    # Made-up keys.
+    draw = random.Random(6)
+    signs = string.ascii_letters + string.digits + "+/"
+    lines = ["".join(draw.choices(signs, k=64)) for _ in range(25)] + ["Qz7/k3A="]
+    far = "the quick brown fox jumps over it " * 10
+    for text, want in ((f"{lines[0][:40]} {far} is the auth token", [lines[0][:40]]),
+                       ("-----BEGIN PRIVATE KEY-----\n" + "\n".join(lines) + "\n-----END PRIVATE KEY-----\n", lines),
+                       ('"private_key": "' + "".join(f"{x}\\n" for x in lines) + '"', [lines[0], *["n" + x for x in lines[1:-1]], lines[-1]]),
+                       ("\n".join(lines[:-1]) + "\nis the passphrase", lines[:-1]),
+                       (f"{lines[0][:40]} {far * 3} is the auth token", [])):
+        assert [text[a:b] for _, a, b in secret_scan.SecretFinder()(text)[1]] == want
+
+
 def test_private_data_is_found_and_hidden():
     # Made-up addresses and numbers.
     text = "é a.b@c.org 10.0.0.300 10.0.0.3 and 4111 1111 1111 1111 +1 (555) 010-9999 x@y"
