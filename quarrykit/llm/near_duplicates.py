@@ -45,7 +45,7 @@ BUCKET_DOCS = 1000
 GROUP = 512
 PIVOTS = 64
 
-TEXT_ROW = np.dtype([("doc_id", "i8"), ("set_a", "u8"), ("set_b", "u8"), ("size", "i8"), ("no_id", "i8")])
+TEXT_ROW = np.dtype([("doc_id", "i8"), ("text_hash", "i8"), ("set_a", "u8"), ("set_b", "u8"), ("size", "i8"), ("no_id", "i8")])
 
 
 def _frame(kinds: dict[str, pa.DataType], rows: list[tuple]) -> pa.Table:
@@ -89,7 +89,7 @@ def _deal(buckets_bits: int):
         texts, held, rows, size, count = [], [], [], 0, 0
         for batch in (b.slice(at, SHEET_ROWS) for b in batches for at in range(0, b.num_rows, SHEET_ROWS)):
             ids = batch.column(0)
-            for found in words(batch.column(1)):
+            for found in words(batch.column(2)):
                 hashes, row = shingles(found, SHINGLE)
                 order = np.lexsort((hashes, row))
                 hashes, row = hashes[order], row[order]
@@ -100,6 +100,7 @@ def _deal(buckets_bits: int):
                 part = np.zeros(n, TEXT_ROW)
                 own = ids.slice(found.first, n)
                 part["doc_id"] = own.fill_null(0).to_numpy()
+                part["text_hash"] = batch.column(1).slice(found.first, n).to_numpy()
                 part["no_id"] = own.is_null().to_numpy(zero_copy_only=False)
                 part["size"] = np.bincount(row, minlength=n)
                 np.add.at(part["set_a"], row, mix(hashes))
@@ -192,16 +193,16 @@ def _gather(table: pa.Table) -> pa.Table:
     starts = np.searchsorted(rows, np.arange(len(texts) + 1))
     out = []
     for i, text in enumerate(texts.tolist()):
-        doc_id, set_a, set_b, size, no_id = text
+        doc_id, text_hash, set_a, set_b, size, no_id = text
         part = slice(starts[i], starts[i + 1])
         of, entries = hashes[part], None
-        if size and not no_id and size - len(of) <= size // 5:
+        if size and size - len(of) <= size // 5:
             many = kinds[part] == MANY
             entries = signatures(size, of[~many], of[many])
-        out.append((None if no_id else doc_id, set_a.to_bytes(8, "little") + set_b.to_bytes(8, "little"), size,
+        out.append((None if no_id else doc_id, text_hash, set_a.to_bytes(8, "little") + set_b.to_bytes(8, "little"), size,
                     None if entries is None else of.tobytes(),
                     None if entries is None else entries.view(np.int64)))
-    return _frame({"doc_id": pa.int64(), "same": pa.binary(), "size": pa.int64(), "shared": pa.binary(),
+    return _frame({"doc_id": pa.int64(), "text_hash": pa.int64(), "same": pa.binary(), "size": pa.int64(), "shared": pa.binary(),
                    "entries": pa.list_(pa.int64())}, out)
 
 
@@ -291,31 +292,60 @@ def _links(texts: DataFrame) -> DataFrame:
     return links.union(first).union(second)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Columns doc_id, n_shingles and component_id, the smallest id that links lead to.
+def _placed(docs: DataFrame) -> DataFrame:
+    """Every row's doc_id, text_hash (xxhash64 of the text), size, component and the component's smallest id.
 
-    Words are compared without regard to the case of A-Z.  A text of fewer than five words is one
-    shingle; null and blank texts have none and link with nothing.  Rows that repeat an id count as
-    one text for the links of that id; rows without an id have no component.
+    Sets of shingles link, whatever the ids of their rows; a component goes by a hash of one of its
+    sets.  Rows without words have none.
     """
     bits = max(4, int(docs.count() / BUCKET_DOCS).bit_length())
     kinds = "bucket int, sheet bigint, kind int, low binary, row binary"
-    found = saved(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_deal(bits), kinds)
+    found = saved(docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), "text").mapInArrow(_deal(bits), kinds)
                   .groupBy("bucket").applyInArrow(_classify, "sheet bigint, bucket int, kind tinyint, low binary, row binary")
-                  .groupBy("sheet").applyInArrow(_gather, "doc_id bigint, same binary, size bigint, shared binary, entries array<bigint>"))
-    same = found.where("size > 0 and doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("text"))
-    texts = (found.where("entries is not null").join(same.withColumnRenamed("same", "set"), F.expr("same = set and doc_id = text"))
-             .select("text", "size", "shared", "entries").dropDuplicates(["text"]))
-    copies = found.where("size > 0").join(same, "same").where("doc_id != text").select(F.col("doc_id").alias("a"), F.col("text").alias("b"))
-    whole = components(_links(saved(texts)).where("a != b").union(copies))
-    return found.join(whole, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+                  .groupBy("sheet").applyInArrow(_gather, "doc_id bigint, text_hash bigint, same binary, size bigint, "
+                                                          "shared binary, entries array<bigint>")
+                  .withColumn("text", F.xxhash64("same")).drop("same"))
+    texts = found.where("entries is not null").select("text", "size", "shared", "entries").dropDuplicates(["text"])
+    whole = components(_links(saved(texts)).where("a != b"))
+    parts = (found.where("size > 0").groupBy("text").agg(F.min("doc_id").alias("least"))
+             .join(whole, F.col("text") == F.col("node"), "left")
+             .select(F.col("text").alias("set"), F.coalesce("component", "text").alias("component"), "least"))
+    names = parts.groupBy("component").agg(F.min("least").alias("least_id"))
+    return found.select("doc_id", "text_hash", "size", F.when(F.col("size") > 0, F.col("text")).alias("text")).join(
+        parts.drop("least").join(names, "component"), F.col("text") == F.col("set"), "left").drop("text", "set")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Columns doc_id, n_shingles and component_id, the smallest id that links lead to.
+
+    Words are compared without regard to the case of A-Z.  A text of fewer than five words is one
+    shingle; null and blank texts have none and link with nothing.  Rows that repeat an id link by
+    their own texts each; rows without an id link too, and have no component_id if no linked row has an id.
+    """
+    return _placed(docs).select("doc_id", F.col("size").alias("n_shingles"),
+                                F.coalesce("least_id", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that link, directly or not, to a smaller id; columns as they are."""
-    extra = near_duplicates(docs).where("component_id != doc_id").select(F.col("doc_id").alias("extra")).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col("extra"), "left_anti")
+    """One row of each component, that of the smallest id, and all rows without words; columns as they are.
+
+    Of rows that repeat both id and text, any one stays.  Rows without an id come last.
+    """
+    rows = (_placed(docs).where("component is not null").groupBy("component", "doc_id", "text_hash")
+            .agg(F.count("*").alias("n")))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    rows = saved(rows.select("component", "n", order.alias("place")))
+    first = rows.groupBy("component").agg(F.min("place").alias("first"))
+    # Rows that go, and among them those of which one returns.
+    extra = saved(rows.join(first, "component").select(
+        F.col("place.doc_id").alias("extra"), F.col("place.text_hash").alias("extra_hash"),
+        (F.col("place") == F.col("first")).alias("returns"), "n").where("n > 1 or not returns").drop("n"))
+    same = docs["doc_id"].cast("bigint").eqNullSafe(extra["extra"]) & (F.xxhash64(docs["text"]) == extra["extra_hash"])
+    kept = docs.join(extra, same, "left_anti")
+    again = extra.where("returns")
+    if again.isEmpty():
+        return kept
+    return kept.union(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_report(spark, folder: str) -> DataFrame:

@@ -138,6 +138,19 @@ def test_near_copies_after_many_empty_texts(spark):
     assert {(r[0], r[2]) for r in got} == {(70_000 + i, 70_000) for i in range(3)}
 
 
+def test_near_copies_of_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    rows = [(1, one, "x"), (1, two, "x"), (2, f"{one} end", "x"), (3, f"{two} end", "x"), (4, three, "x"), (4, three, "y"),
+            (None, f"{three} end", "x"), (None, "no id", "x"), (None, "no id", "x"), (5, "", "x"), (5, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, extra string")
+    found = near_duplicates.near_duplicates(docs).where("n_shingles > 0").collect()
+    assert sorted((r[0] or 0, r[2] or 0) for r in found) == [(0, 0), (0, 0), (0, 4), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (4, 4)]
+    kept = near_duplicates.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r[0] or 0, r[1] or "") for r in kept.collect()) == sorted(
+        [(1, one), (1, two), (4, three), (0, "no id"), (5, ""), (5, "")])
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30), (50, 50), (None, 1)], "a bigint, b bigint")
     got = {r[0]: r[1] for r in components.components(links).collect()}
