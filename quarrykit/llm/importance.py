@@ -6,9 +6,12 @@ ratio of its probabilities under the two.  Adding Gumbel noise to the logarithm
 keeping the k highest draws k documents without replacement in proportion to their
 weights.
 
-Three rules keep chance and copied texts from deciding.  Near copies count once.  An n-gram counts only if
-its likelihood ratio test is significant even among all n-grams tested at once,
-and ratios above one count as one: good passages do not make up for bad ones.
+The models differ only where the labels prove it: an n-gram whose likelihood ratio
+test is not significant among all n-grams tested at once is equally likely in both.
+All other n-grams count, for or against a text.  What a text holds at all and how
+often it holds it are tested apart.  The words of one text depend on each other, so
+that each occurrence counts for a tenth.  The sum is taken relative to the text's
+length, or long texts would collect chance hits.  Near copies count once in fitting.
 """
 
 from __future__ import annotations
@@ -25,16 +28,34 @@ from quarrykit.llm.words import shingles, words
 
 #: Labelled rows to fit on, chosen by the hash of their ids.
 FIT_ROWS = 20_000
-#: Least number of times that an n-gram is rarer in wanted text, to count.
-LEAST_RATIO = 4.0
+#: What one occurrence of an n-gram counts, as against its presence in a text.
+OCCURRENCE = 0.1
+#: Number of n-grams at which a text's length halves its sum; much shorter texts keep theirs.
+LENGTH = 1000
 #: Pseudo-count of an n-gram that a model has not seen.
 SMOOTHING = 0.01
 #: Log weight from which a document is one to keep; sets how many are drawn.
 KEEP_WEIGHT = -1.0
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Fit on at most ``rows`` labelled documents: telling n-grams, sorted, and their log ratios.
+def _log_ratio(wanted: str, other: str, share: float, tests: int) -> Column:
+    """Log ratio of an n-gram's probabilities in wanted and other text; 0 if they may be equal.
+
+    ``share`` is the other text's part of all counts.
+    """
+    good, bad = F.col(wanted), F.col(other)
+    both = good + bad
+    evidence = (bad * F.ln(F.greatest(bad, F.lit(1)) / (both * share))
+                + good * F.ln(F.greatest(good, F.lit(1)) / (both * (1 - share))))
+    ratio = F.ln((good / (1 - share) + SMOOTHING) / (bad / share + SMOOTHING))
+    return F.when(evidence >= float(np.log(tests / 0.05)), ratio).otherwise(0.0)
+
+
+def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit on at most ``rows`` labelled documents.
+
+    Returns the telling n-grams, sorted, the log ratios of their presence in a text and those of
+    each occurrence.
 
     Expects labels with doc_id, quality and toxic; text of quality 1 that is not toxic is wanted.
     Labels with nulls are left out.  Without rows of both kinds nothing tells, and every
@@ -44,6 +65,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.nd
               .select(F.col("doc_id").alias("labelled"), F.expr("quality = 1 and toxic = 0").alias("wanted"))
               .orderBy(F.xxhash64("labelled"), "labelled", "wanted").limit(rows))
 
+    columns = ["wanted", "other", "wanted_times", "other_times"]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.column(1).to_numpy(zero_copy_only=False)
@@ -53,12 +76,12 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.nd
                 gram, row = gram[order], row[order]
                 first = np.ones(len(gram), bool)
                 first[1:] = (gram[1:] != gram[:-1]) | (row[1:] != row[:-1])
-                gram, good = gram[first], wanted[found.first + row[first]]
+                times = np.diff(np.append(np.flatnonzero(first), len(gram)))
+                gram, good = gram[first], wanted[found.first + row[first]].astype(np.int64)
                 each, at = np.unique(gram, return_index=True)
-                total = np.diff(np.append(at, len(gram)))
-                good = np.add.reduceat(good.astype(np.int64), at) if len(at) else total
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(each), pa.array(good), pa.array(total - good)], ["gram", "wanted", "other"])
+                sums = [np.add.reduceat(x, at) if len(at) else np.zeros(0, np.int64)
+                        for x in (good, 1 - good, good * times, (1 - good) * times)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (each, *sums)], ["gram", *columns])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,25 +99,21 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.nd
                    .mapInArrow(sketch, "labelled bigint, wanted boolean, sketch bigint")
                    .groupBy("sketch", "wanted").agg(F.min("labelled").alias("labelled")).drop("sketch"))
     counts = saved(docs.join(F.broadcast(single), F.col("doc_id") == F.col("labelled")).select("text", "wanted")
-                   .mapInArrow(count, "gram bigint, wanted bigint, other bigint")
-                   .groupBy("gram").agg(F.sum("wanted").alias("wanted"), F.sum("other").alias("other")))
-    total = counts.agg(F.sum("wanted"), F.sum("other"), F.count("*")).first()
+                   .mapInArrow(count, ", ".join(f"{c} bigint" for c in ["gram", *columns]))
+                   .groupBy("gram").agg(*[F.sum(c).alias(c) for c in columns]))
+    *total, tests = counts.agg(*[F.sum(c) for c in columns], F.count("*")).first()
     if not total[0] or not total[1]:
-        return np.zeros(0, np.int64), np.zeros(0)
-    share = total[1] / (total[0] + total[1])
-    both = F.col("wanted") + F.col("other")
-    evidence = (F.col("other") * F.ln(F.greatest(F.col("other"), F.lit(1)) / (both * share))
-                + F.col("wanted") * F.ln(F.greatest(F.col("wanted"), F.lit(1)) / (both * (1 - share))))
-    ratio = F.ln((F.col("wanted") / (1 - share) + SMOOTHING) / (F.col("other") / share + SMOOTHING))
-    telling = (counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
-               .where((F.col("evidence") >= float(np.log(total[2] / 0.05))) & (F.col("ratio") <= -float(np.log(LEAST_RATIO))))
-               .orderBy("gram").collect())
-    return np.array([r["gram"] for r in telling], np.int64), np.array([r["ratio"] for r in telling])
-
-
-def log_weight(model: tuple[np.ndarray, np.ndarray]):
-    """Column function: log importance weight of a text, at most 0; null and empty texts have 0."""
-    known, ratios = model
+        return np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
+    telling = (counts.select("gram", _log_ratio("wanted", "other", total[1] / (total[0] + total[1]), tests).alias("presence"),
+                             _log_ratio("wanted_times", "other_times", total[3] / (total[2] + total[3]), tests).alias("times"))
+               .where("presence != 0 or times != 0").orderBy("gram").collect())
+    return (np.array([r["gram"] for r in telling], np.int64), np.array([r["presence"] for r in telling]),
+            np.array([r["times"] for r in telling]))
+
+
+def log_weight(model: tuple[np.ndarray, np.ndarray, np.ndarray]):
+    """Column function: log importance weight of a text relative to its length; null and empty texts have 0."""
+    known, presence, times = model
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
@@ -103,9 +122,11 @@ def log_weight(model: tuple[np.ndarray, np.ndarray]):
             gram, row = found.hashes.view(np.int64), found.rows
             at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
             hit = known[at] == gram
-            # An n-gram counts once in a document.
             once = np.unique(row[hit] * len(known) + at[hit])
-            np.add.at(out, found.first + once // len(known), ratios[once % len(known)])
+            n = len(found.starts) - 1
+            total = (np.bincount(once // len(known), presence[once % len(known)], n)
+                     + OCCURRENCE * np.bincount(row[hit], times[at[hit]], n))
+            out[found.first : found.first + n] = total * LENGTH / (np.diff(found.starts) + LENGTH)
         return pa.array(out)
 
     return weigh

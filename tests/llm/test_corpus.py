@@ -233,6 +233,22 @@ def test_resampling_drops_marked_texts(spark):
     assert [importance.kth_highest(values, "v", k, 2) for k in (1, 2, 3, 4, 7)] == [9, 5, 5, 3, 1]
 
 
+def test_resampling_keeps_long_clean_texts(spark):
+    """A word that mostly marks unwanted text does not outweigh a long text of wanted words."""
+    draw = random.Random(7)
+
+    def text(i):
+        if i % 4 == 0:
+            return "vile doubtful " + " ".join(f"junk{draw.randrange(50)}" for _ in range(20))
+        long = i % 40 == 1
+        return " ".join(f"good{draw.randrange(50)}" for _ in range(400 if long else 20)) + " doubtful" * long
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 != 0), 0) for i in range(400)], "doc_id bigint, quality int, toxic int")
+    kept = {r[0] for r in importance.resample(docs, labels).collect()}
+    assert set(range(1, 400, 40)) <= kept and sum(i % 4 == 0 for i in kept) <= 4
+
+
 def test_mixture_meets_targets(spark):
     docs = spark.createDataFrame([(i, "w " * (i % 90), "abc"[i % 3]) for i in range(900)] + [(None, None, None)], "doc_id bigint, text string, source string")
     plan = mixing.Mixture(docs, block_words=16, shard_blocks=100)
