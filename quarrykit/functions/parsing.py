@@ -46,15 +46,18 @@ def decimal_fields_pattern(n_leading_free: int, n_numbers: int) -> str:
     return "^" + ",".join(p for p in (free, numbers) if p) + r"\z"
 
 
-def finite_doubles(fields: Column) -> Column:
-    """Cast every (space-trimmed) field of an array to double; null if not a number."""
-    return F.transform(fields, lambda s: strip_spaces(s).try_cast("double"))
+def doubles(fields: Column) -> Column:
+    """An array of decimal fields as numbers; null if one is none."""
+    return fields.try_cast("array<double>")
 
 
-def all_finite(values: Column) -> Column:
-    """True when no element is null, NaN or infinite."""
-    inf = F.lit(float("inf"))
-    return F.forall(values, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < inf))
+def finite_line(line: Column, fields: Column) -> Column:
+    """True when no field of a line of decimal numbers overflows to infinity.
+
+    Only an exponent or hundreds of digits can do that, so few lines are looked at number by number.
+    """
+    short = ~F.contains(line, F.lit("e")) & ~F.contains(line, F.lit("E")) & (F.length(line) < 300)
+    return short | F.forall(doubles(fields), lambda v: F.abs(v) < F.lit(float("inf")))
 
 
 def integer_bigint(field: Column) -> Column:

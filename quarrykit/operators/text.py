@@ -75,6 +75,15 @@ def document_frequency(tf: DataFrame) -> DataFrame:
     return tf.groupBy("token").agg(F.count("tf").alias("df"))
 
 
+def document_sizes(tokenized: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """One row per document: ``n_records``, and ``has_tokens`` if any token is no stop word."""
+    stops = stop_words.select(F.col("word").alias("stop"))
+    tokens = tokenized.select("doc_id", F.posexplode_outer("tokens").alias("pos", "token"))
+    return tokens.join(stops, F.col("token") == F.col("stop"), "left").groupBy("doc_id").agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_records"),
+        F.bool_or(F.col("token").isNotNull() & F.col("stop").isNull()).alias("has_tokens"))
+
+
 def document_count(records: DataFrame) -> Column:
     """Scalar-subquery column: N, the number of distinct documents, with or without tokens."""
     return records.select(F.count_distinct("doc_id")).scalar()

@@ -18,7 +18,7 @@ from quarrykit.operators import classify as clf
 from quarrykit.operators.metrics import error_rate
 from quarrykit.session import scratch_root
 from quarrykit.sources.accounts import account_quarantine, account_rows, judge_account_lines
-from quarrykit.sources.landing import first_copies, read_lines
+from quarrykit.sources.landing import landed_once, read_lines
 
 
 def account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_copies(judge_account_lines(account_lines(spark, data_dir)))
+    return judge_account_lines(landed_once(account_lines(spark, data_dir)))
 
 
 def account_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

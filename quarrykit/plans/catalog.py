@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from quarrykit.operators import text
 from quarrykit.sources.catalog import (GREEDY_PATTERN, catalog_quarantine, catalog_records,
                                        greedy_records, judge_catalog_lines)
-from quarrykit.sources.landing import LINE_KEY, first_copies, read_lines, read_stop_words
+from quarrykit.sources.landing import LINE_KEY, landed_once, read_lines, read_stop_words
 
 SOURCES = ["shop", "market"]
 RECORD_ORDER = ["source", "file_name", "line_no"]
@@ -25,7 +25,7 @@ def catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_copies(judge_catalog_lines(catalog_lines(spark, data_dir)))
+    return judge_catalog_lines(landed_once(catalog_lines(spark, data_dir)))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product records by the greedy parser: quotes stripped, then a greedy five-group pattern."""
-    return greedy_records(first_copies(catalog_lines(spark, data_dir)))
+    return greedy_records(landed_once(catalog_lines(spark, data_dir)))
 
 
 def tokenized(spark: SparkSession, data_dir: str, unicode: bool = False) -> DataFrame:
@@ -77,11 +77,11 @@ def stopword_remove(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shop and market records stacked into one corpus, nothing removed."""
-    corpus = filtered(spark, data_dir)
-    shop = corpus.where(F.col("source") == "shop")
-    market = corpus.where(F.col("source") == "market")
-    return shop.unionByName(market).select("source", "line_id", "doc_id", "tokens")
+    """Shop and market records in one corpus, every record kept.
+
+    Both feeds land in one log, so they are parsed and freed of stop words together.
+    """
+    return filtered(spark, data_dir).where(F.col("source").isin(SOURCES)).select("source", "line_id", "doc_id", "tokens")
 
 
 def corpus_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +99,9 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """N (all documents), documents with tokens, and the records behind them."""
-    docs = filtered(spark, data_dir).groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.size("tokens")).alias("longest"))
-    return docs.agg(F.count(F.lit(1)).alias("n_docs"),
-                    F.count_if(F.col("longest") > 0).alias("n_with_tokens"),
-                    F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_records"))
+    return text.document_sizes(tokenized(spark, data_dir), stop_words(spark, data_dir)).agg(
+        F.count(F.lit(1)).alias("n_docs"), F.count_if("has_tokens").alias("n_with_tokens"),
+        F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("n_records"))
 
 
 def _weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

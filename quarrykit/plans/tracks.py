@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from quarrykit.functions.vectors import dot, element, l2_normalize
 from quarrykit.operators import prepare, regression
-from quarrykit.sources.landing import first_copies, read_lines
+from quarrykit.sources.landing import landed_once, read_lines
 from quarrykit.sources.tracks import N_FEATURES, judge_track_lines, track_points, track_quarantine
 
 SPLIT_NAMES = list(prepare.YEAR_SPLITS)
@@ -28,7 +28,7 @@ def track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_copies(judge_track_lines(track_lines(spark, data_dir)))
+    return judge_track_lines(landed_once(track_lines(spark, data_dir)))
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +272,7 @@ def linear_predict(spark: SparkSession, data_dir: str, weights: list[float] | No
 
 def top_lines(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """The k greatest raw lines in code-point order, headers and bad lines included."""
-    kept = first_copies(track_lines(spark, data_dir)).where(F.col("line").isNotNull())
+    kept = landed_once(track_lines(spark, data_dir)).where(F.col("line").isNotNull())
     top = kept.select("line").orderBy(F.col("line").desc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("line").desc()))
     return top.select(rank.cast("int").alias("rank"), "line")

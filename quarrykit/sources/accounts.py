@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarrykit.functions.parsing import (all_finite, comma_fields, decimal_fields_pattern,
-                                         finite_doubles, integer_bigint, is_blank, path_date)
+from quarrykit.functions.parsing import (comma_fields, decimal_fields_pattern, doubles, finite_line,
+                                         integer_bigint, is_blank, path_date)
 
 N_FIELDS = 25
 VALUE_COLUMNS = ([f"attr_{i}" for i in range(1, 5)] + [f"delay_{i}" for i in range(1, 7)]
@@ -25,34 +25,32 @@ SKIPPED_FIRST_FIELDS = ["", "ID", "X1"]
 
 
 def judge_account_lines(kept: DataFrame) -> DataFrame:
-    """Add ``outcome`` ('accepted', 'skipped' or a reason), ``account_id`` and ``values``.
+    """Add ``outcome``: 'accepted', 'skipped' or a reason.
 
-    ``values`` holds the numbers of ``VALUE_COLUMNS`` in one array.
+    One pattern settles for a whole line whether its numbers are right; the reasons are looked into
+    only where it fails.
     """
-    fields = comma_fields(F.col("line"))
-    values = F.col("_v")
-    numeric = (F.col("line").rlike(decimal_fields_pattern(2, N_FIELDS - 2))
-               & all_finite(values))
-    account_id = integer_bigint(F.get(fields, 0))
-    outcome = (F.when(is_blank(F.col("line")) | F.get(fields, 0).isin(SKIPPED_FIRST_FIELDS),
-                      F.lit("skipped"))
+    line = F.col("line")
+    fields = comma_fields(line)
+    has_id = integer_bigint(F.get(fields, 0)).isNotNull()
+    numbers = F.slice(fields, 3, N_FIELDS - 2)
+    numeric = line.rlike(decimal_fields_pattern(2, N_FIELDS - 2)) & finite_line(line, numbers)
+    outcome = (F.when(numeric & has_id, F.lit("accepted"))
+               .when(is_blank(line) | F.get(fields, 0).isin(SKIPPED_FIRST_FIELDS), F.lit("skipped"))
                .when(F.size(fields) != N_FIELDS, F.lit("field_count"))
-               .when(account_id.isNull(), F.lit("bad_id"))
-               .when(~numeric, F.lit("not_numeric"))
-               .otherwise(F.lit("accepted")))
-    accepted = F.col("outcome") == F.lit("accepted")
-    return (kept.withColumn("_v", finite_doubles(F.slice(fields, 3, N_FIELDS - 2)))
-            .withColumn("outcome", outcome)
-            .select(*kept.columns, "outcome", F.when(accepted, account_id).alias("account_id"),
-                    F.when(accepted, values).alias("values")))
+               .when(~has_id, F.lit("bad_id"))
+               .otherwise(F.lit("not_numeric")))
+    return kept.withColumn("outcome", outcome)
 
 
 def account_rows(judged: DataFrame) -> DataFrame:
     """Typed account rows, one per accepted line."""
-    typed = [F.get("values", F.lit(i)).alias(name) for i, name in enumerate(VALUE_COLUMNS)]
-    return judged.where(F.col("outcome") == "accepted").withColumn(
-        "export_date", path_date(F.col("file_name"))).select(
-        *[c for c in ACCOUNT_COLUMNS if c not in VALUE_COLUMNS], *typed)
+    fields = comma_fields(F.col("line"))
+    values = judged.where(F.col("outcome") == "accepted").select(
+        "line_id", "file_name", "line_no", path_date(F.col("file_name")).alias("export_date"),
+        integer_bigint(F.get(fields, 0)).alias("account_id"), doubles(F.slice(fields, 3, N_FIELDS - 2)).alias("values"))
+    return values.select(*[c for c in ACCOUNT_COLUMNS if c not in VALUE_COLUMNS],
+                         *[F.get("values", F.lit(i)).alias(name) for i, name in enumerate(VALUE_COLUMNS)])
 
 
 def account_quarantine(judged: DataFrame) -> DataFrame:

@@ -25,7 +25,10 @@ GREEDY_PATTERN = r"(?s)^(.+),(.+),(.*),(.*),(.*)"
 
 
 def judge_catalog_lines(kept: DataFrame) -> DataFrame:
-    """Add ``outcome`` ('accepted' or a reason), ``doc_id`` and ``text``."""
+    """Add ``outcome`` ('accepted' or a reason), ``doc_id`` and ``text``.
+
+    The fields are exploded as one row of one, which keeps Spark from cutting the line anew for each use.
+    """
     f = F.col("_f")
     doc_id = csv_unquote(F.get(f, 0))
     title = csv_unquote(F.get(f, 1))
@@ -36,7 +39,7 @@ def judge_catalog_lines(kept: DataFrame) -> DataFrame:
                .when(title == F.lit(""), F.lit("no_title"))
                .otherwise(F.lit("accepted")))
     text = F.concat_ws(" ", title, csv_unquote(F.get(f, 2)), csv_unquote(F.get(f, 3)))
-    return (kept.withColumn("_f", csv_fields(F.col("line")))
+    return (kept.withColumn("_f", F.explode(F.array(csv_fields(F.col("line")))))
             .withColumn("outcome", outcome)
             .withColumn("doc_id", doc_id)
             .withColumn("text", text)

@@ -65,6 +65,22 @@ def first_copies(lines: DataFrame, with_copies: bool = False) -> DataFrame:
         *lines.columns, *(["n_copies"] if with_copies else []))
 
 
+def landed_once(lines: DataFrame) -> DataFrame:
+    """The same choice as ``first_copies`` for a whole landing log, where most lines have one copy.
+
+    A first look at the keys alone, as hashes of fixed width, tells which lines have more.  Only
+    these are shuffled and put in order; all others pass straight through.  Lines that share a hash by
+    chance take the longer way and stay as well.
+    """
+    key = F.xxhash64(*LINE_KEY)
+    repeated = (lines.groupBy(key.alias("repeated")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                .select("repeated"))
+    place = F.row_number().over(Window.partitionBy(*LINE_KEY).orderBy("landed_at", "line_id"))
+    chosen = (lines.join(repeated, key == F.col("repeated"), "left_semi").withColumn("place", place)
+              .where("place = 1").drop("place"))
+    return lines.join(repeated, key == F.col("repeated"), "left_anti").unionByName(chosen)
+
+
 def read_text_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Plain text files of one or more feeds as landing rows: one row per line, nothing parsed.
 

@@ -11,40 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarrykit.functions.parsing import (all_finite, comma_fields, decimal_fields_pattern,
-                                         finite_doubles, is_blank, strip_spaces)
+from quarrykit.functions.parsing import (comma_fields, decimal_fields_pattern, doubles, finite_line,
+                                         is_blank, strip_spaces)
 
 N_FEATURES = 12
-POINT_COLUMNS = ["line_id", "file_name", "line_no", "label", "features"]
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason"]
 
 
 def judge_track_lines(kept: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    """Add ``outcome`` ('accepted' or a reason), ``label`` and ``features``.
+    """Add ``outcome``: 'accepted' or a reason.
 
-    A point is a label followed by exactly ``n_features`` numbers.
+    A point is a label followed by exactly ``n_features`` numbers.  One pattern settles that for a
+    whole line, so the reasons are looked into only where it fails.
     """
-    width = n_features + 1
-    fields = comma_fields(F.col("line"))
-    values = finite_doubles(fields)
-    numeric = F.col("line").rlike(decimal_fields_pattern(0, width)) & all_finite(F.col("_v"))
-    first = F.lower(strip_spaces(F.get(fields, 0)))
-    outcome = (F.when(is_blank(F.col("line")), F.lit("empty"))
-               .when(first == F.lit("year"), F.lit("header"))
+    width, line = n_features + 1, F.col("line")
+    fields = comma_fields(line)
+    outcome = (F.when(line.rlike(decimal_fields_pattern(0, width)) & finite_line(line, fields), F.lit("accepted"))
+               .when(is_blank(line), F.lit("empty"))
+               .when(F.lower(strip_spaces(F.get(fields, 0))) == F.lit("year"), F.lit("header"))
                .when(F.size(fields) != width, F.lit("field_count"))
-               .when(~numeric, F.lit("not_numeric"))
-               .otherwise(F.lit("accepted")))
-    accepted = F.col("outcome") == F.lit("accepted")
-    return (kept.withColumn("_v", values)
-            .withColumn("outcome", outcome)
-            .withColumn("label", F.when(accepted, F.get(F.col("_v"), 0)))
-            .withColumn("features", F.when(accepted, F.slice(F.col("_v"), 2, n_features)))
-            .drop("_v"))
+               .otherwise(F.lit("not_numeric")))
+    return kept.withColumn("outcome", outcome)
 
 
 def track_points(judged: DataFrame) -> DataFrame:
     """Typed points: line_id, file_name, line_no, label, features."""
-    return judged.where(F.col("outcome") == "accepted").select(*POINT_COLUMNS)
+    values = judged.where(F.col("outcome") == "accepted").select(
+        "line_id", "file_name", "line_no", doubles(comma_fields(F.col("line"))).alias("values"))
+    return values.select("line_id", "file_name", "line_no", F.get("values", F.lit(0)).alias("label"),
+                         F.slice("values", 2, F.size("values") - 1).alias("features"))
 
 
 def track_quarantine(judged: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import datetime
 
 from quarrykit.sources.accounts import account_rows, judge_account_lines
 from quarrykit.sources.catalog import catalog_records, greedy_records, judge_catalog_lines
-from quarrykit.sources.landing import first_copies
+from quarrykit.plans import tracks
+from quarrykit.sources.landing import first_copies, landed_once
 from quarrykit.sources.tracks import judge_track_lines, track_points
 
 T0 = datetime.datetime(2026, 1, 2, 3, 4, 5)
@@ -30,8 +31,15 @@ def outcomes(judged):
 def test_first_copy_is_earliest_then_smallest_id(spark):
     df = lines(spark, [(5, "f", 1, "a", T1), (9, "f", 1, "a", T0), (3, "f", 1, "a", T0),
                        (3, "f", 1, "a", T0), (7, "g", 1, "b", T1)])
-    kept = {(r["file_name"], r["line_no"]): r["line_id"] for r in first_copies(df).collect()}
-    assert kept == {("f", 1): 3, ("g", 1): 7}
+    for choose in (first_copies, landed_once):
+        rows = choose(df).collect()
+        assert len(rows) == 2 and choose(df).columns == df.columns
+        assert {(r["file_name"], r["line_no"]): r["line_id"] for r in rows} == {("f", 1): 3, ("g", 1): 7}
+
+
+def test_a_log_of_single_lines_is_not_sorted(spark, sf0001):
+    plan = tracks.points(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "LeftAnti" in plan
 
 
 def test_first_copies_counts_copies(spark):

@@ -6,7 +6,7 @@ import datetime
 import pytest
 
 from quarrykit.operators import text
-from quarrykit.sources.landing import LINE_SCHEMA, first_copies
+from quarrykit.sources.landing import LINE_SCHEMA, first_copies, landed_once
 
 
 def test_hot_product_tfidf_matches_brute_force(spark):
@@ -37,10 +37,11 @@ def test_hot_copied_line_keeps_one_copy(spark):
     t0 = datetime.datetime(2026, 1, 1)
     rows = [(1000 + i, "f", 1, "same", t0 + datetime.timedelta(days=i % 7)) for i in range(300)]
     rows += [(i, "f", i + 2, f"line {i}", t0) for i in range(600)]
-    kept = first_copies(spark.createDataFrame(rows, LINE_SCHEMA).repartition(8))
-    got = {r["line_no"]: r["line_id"] for r in kept.collect()}
-    assert len(got) == 601
-    assert got[1] == 1000  # earliest landing day 0, then the smallest id among them
+    table = spark.createDataFrame(rows, LINE_SCHEMA).repartition(8)
+    for choose in (first_copies, landed_once):
+        got = {r["line_no"]: r["line_id"] for r in choose(table).collect()}
+        assert len(got) == 601
+        assert got[1] == 1000  # earliest landing day 0, then the smallest id among them
 
 
 def test_dedup_and_term_counts_combine_before_the_shuffle(spark):
