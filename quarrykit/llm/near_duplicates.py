@@ -38,7 +38,7 @@ SHINGLE = 5
 #: A shingle in more texts than this is frequent.
 RARE = 32
 #: Shingles that a task gathers before it deals them out, and texts (numbered in 16 bits).
-SHEET_SHINGLES, SHEET_ROWS = 2_000_000, 60_000
+SHEET_SHINGLES, SHEET_ROWS = 500_000, 60_000
 #: Documents for each bucket of shingles.
 BUCKET_DOCS = 1000
 #: Texts compared by one task at once.
@@ -66,7 +66,7 @@ def _deal(buckets_bits: int):
 
     def sheet_rows(sheet: int, texts: np.ndarray, hashes: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(hashes)
-        hashes, rows = hashes[order], rows[order].astype("u2")
+        hashes, rows = hashes[order], rows[order]
         low = (hashes >> np.uint64(32 - buckets_bits)).astype("u4")
         cuts = np.searchsorted(hashes >> shift, np.arange((1 << buckets_bits) + 1))
         # A shingle in many of these texts is frequent for sure: the bucket only needs to learn that.
@@ -110,7 +110,7 @@ def _deal(buckets_bits: int):
                     sheet, texts, held, rows, size, count = sheet + 1, [], [], [], 0, 0
                 texts.append(part)
                 held.append(hashes)
-                rows.append(row + count)
+                rows.append((row + count).astype("u2"))
                 size, count = size + len(hashes), count + n
         if count:
             yield sheet_rows(sheet, *map(np.concatenate, (texts, held, rows)))
