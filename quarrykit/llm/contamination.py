@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from quarrykit.llm.scratch import saved
 
 #: Positions that each seed looks at; the others may hold any word.
-MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 6, 7))
+#: Wherever a fifth of an item's words are replaced, one of them fits in nearly all cases.
+MASKS = ((0, 1, 4, 6, 7), (0, 2, 3, 4, 7), (1, 2, 3, 5, 6))
 SPAN = 8
 #: Words compared around a hit, and the share of them that must agree.
 WINDOW = 15
@@ -103,8 +104,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no passage of a test item, with their columns as they are."""
     leaks = find_leaks(docs, items).select(F.col("doc_id").alias("leaked"), F.col("text_hash").alias("leak")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked"))
-                     & (F.xxhash64(docs["text"]) == F.col("leak")), "left_anti")
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leaked"])
+                     & (F.xxhash64(docs["text"]) == leaks["leak"]), "left_anti")
 
 
 def leak_report(spark, folder: str) -> DataFrame:

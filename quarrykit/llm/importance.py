@@ -94,11 +94,12 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.nd
 
     # Near copies mostly share their least shingle; one of them is evidence enough.  The joins'
     # small sides have at most ``rows`` rows.
-    single = saved(docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+    texts = docs.select("doc_id", "text")
+    single = saved(texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
                    .select("labelled", "wanted", "text")
                    .mapInArrow(sketch, "labelled bigint, wanted boolean, sketch bigint")
                    .groupBy("sketch", "wanted").agg(F.min("labelled").alias("labelled")).drop("sketch"))
-    counts = saved(docs.join(F.broadcast(single), F.col("doc_id") == F.col("labelled")).select("text", "wanted")
+    counts = saved(texts.join(F.broadcast(single), F.col("doc_id") == F.col("labelled")).select("text", "wanted")
                    .mapInArrow(count, ", ".join(f"{c} bigint" for c in ["gram", *columns]))
                    .groupBy("gram").agg(*[F.sum(c).alias(c) for c in columns]))
     *total, tests = counts.agg(*[F.sum(c) for c in columns], F.count("*")).first()
@@ -173,7 +174,7 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0, keep_weight: flo
 
 
 def resampled_documents(spark, folder: str) -> DataFrame:
-    """Ids, sources and log weights of the documents drawn from the whole table."""
+    """Ids, sources, languages and lengths of the documents drawn from the whole table."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return resample(docs, labels).select("doc_id", "source", "lang", "n_chars")

@@ -1,5 +1,6 @@
 """Corpus operators against plain restatements of their rules, on small rows made up for the tests."""
 
+import itertools
 import math
 import random
 import string
@@ -223,6 +224,25 @@ def test_leaks_of_short_items_and_shared_passages(spark):
     assert {r[0] for r in contamination.without_leaks(docs, items).collect()} == {3, 4, 6}
 
 
+@pytest.mark.parametrize("length", [8, 10, 12, 15])
+def test_leaks_are_found_wherever_words_are_replaced(spark, length):
+    item = [f"w{k}" for k in range(length)]
+    every = [" ".join("new" if k in at else w for k, w in enumerate(item))
+             for at in itertools.combinations(range(length), length // 5)]
+    docs = spark.createDataFrame(list(enumerate(every)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    assert contamination.find_leaks(docs, items).count() >= 0.97 * len(every)
+
+
+def test_columns_may_be_named_like_those_used_inside(spark):
+    rows = [(i, f"word{i} text" + " vile" * (i % 2), 1, 2, 3, 4) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, leaked int, leak int, labelled int, wanted int")
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(20)], "doc_id bigint, quality int, toxic int")
+    items = spark.createDataFrame([(1, "word3 text vile")], "item_id bigint, text string")
+    assert contamination.without_leaks(docs, items).count() == 19
+    assert importance.resample(docs, labels).columns == docs.columns
+
+
 def test_resampling_drops_marked_texts(spark):
     rows = [(i, f"word{i % 7} text{i % 11} number {i}" + (" vile" if i % 4 == 0 else "")) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
