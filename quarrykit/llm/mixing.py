@@ -36,6 +36,9 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def size_of(texts: pa.Array) -> pa.Array:
     return pa.array(word_counts(texts))
 
+#: Pieces of texts that a task hands on at once.
+PIECES = 2000
+
 
 def source_targets(sizes: list[int], weights: list[float], share: float, most: float) -> list[float]:
     """Share ``share`` times all words by weight; no source gives over ``most`` times its size.
@@ -183,20 +186,28 @@ class Mixture:
         """
         length = self.block_words
 
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            kinds = {"number": pa.int32(), "block": pa.int64(), "at": pa.int64(), "doc_id": pa.int64(), "text": pa.string()}
+            columns = zip(*rows, strict=True) if rows else [[] for _ in kinds]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=True)],
+                                              list(kinds))
+
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = []
-                for number, start, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                # One text at a time: a batch of them and all their pieces would take up much memory.
+                for row in zip(*batch.columns, strict=True):
+                    number, start, doc_id, text = (value.as_py() for value in row)
                     found, at = _WORD.findall(text), 0
                     while at < len(found):
                         block = (start + at) // length
                         end = min(len(found), (block + 1) * length - start)
                         rows.append((number, block, start + at, doc_id, " ".join(found[at:end])))
                         at = end
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, (
-                        pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)],
-                    ["number", "block", "at", "doc_id", "text"])
+                    if len(rows) >= PIECES:
+                        yield batch_of(rows)
+                        rows = []
+                yield batch_of(rows)
 
         sized = self.docs.withColumn("size", size_of("text"))
         pieces = self.laid_out(sized).select("number", "start", F.col("doc_id").cast("bigint"), "text").mapInArrow(
