@@ -28,6 +28,8 @@ from quarrykit.llm.words import mix, word_counts
 WEIGHTS = (5, 2, 1)
 #: Documents whose words are laid out by one task.
 BIN_DOCS = 20_000
+#: Pieces of texts that a task hands on at once.
+PIECES = 2000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -36,9 +38,6 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def size_of(texts: pa.Array) -> pa.Array:
     return pa.array(word_counts(texts))
 
-#: Pieces of texts that a task hands on at once.
-PIECES = 2000
-
 
 def source_targets(sizes: list[int], weights: list[float], share: float, most: float) -> list[float]:
     """Share ``share`` times all words by weight; no source gives over ``most`` times its size.
