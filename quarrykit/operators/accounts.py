@@ -24,13 +24,13 @@ def _mean6(cols):
     return reduce(add, cols) / F.lit(6.0)
 
 
-def payment_features(rows: DataFrame) -> DataFrame:
-    """Per account line: attributes, derived delay, bill and paid, and the label."""
+def payment_features(rows: DataFrame, *also: str) -> DataFrame:
+    """Per account line: attributes, derived delay, bill and paid, the label, and the columns ``also``."""
     delay = _mean6([F.abs(F.col(f"delay_{i}")) for i in range(1, 7)])
     bill = F.abs(_mean6([F.col(f"bill_{i}") for i in range(1, 7)]))
     paid = _mean6([F.col(f"paid_{i}") for i in range(1, 7)])
     return rows.select("line_id", "account_id", "export_date", *ATTRS,
-                       delay.alias("delay"), bill.alias("bill"), paid.alias("paid"), "label")
+                       delay.alias("delay"), bill.alias("bill"), paid.alias("paid"), "label", *also)
 
 
 def latest_per_account(features: DataFrame, *per: str) -> DataFrame:

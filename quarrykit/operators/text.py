@@ -187,6 +187,33 @@ def closest_documents(records: DataFrame, stop_words: DataFrame, of: str, among:
         F.col("doc_id").alias("one"), F.col("best.other").alias("other"), F.col("best.similarity").alias("similarity"))
 
 
+def phrases(tokenized: DataFrame, stop_words: DataFrame, least: int = 5, score: float = 10.83) -> DataFrame:
+    """Pairs of neighbouring tokens that are no chance meeting: first, second, n and score.
+
+    ``score`` is the log-likelihood ratio of the pair's two-by-two table: first token or not, second token
+    or not, over all pairs.  10.83 is the chi-square value that chance exceeds once in a thousand.  Pairs
+    with a stop word are left out, and do not make their neighbours adjacent.
+    """
+    size = F.size("tokens")
+    follower = F.slice("tokens", F.lit(2), F.greatest(size - 1, F.lit(0)))
+    pairs = tokenized.select(F.inline(F.arrays_zip(F.col("tokens").alias("first"), follower.alias("second")))).where(
+        F.col("second").isNotNull())
+    for side in ("first", "second"):
+        listed = stop_words.select(F.col("word").alias("stop"))
+        pairs = pairs.join(listed, F.col(side) == F.col("stop"), "left_anti")
+    counts = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    firsts = counts.groupBy("first").agg(F.sum("n").alias("row"))
+    seconds = counts.groupBy("second").agg(F.sum("n").alias("column"))
+    total = counts.agg(F.sum("n")).scalar().cast("double")
+    table = counts.where(F.col("n") >= least).join(firsts, "first").join(seconds, "second").withColumn("total", total)
+    n, row, column, every = (F.col(c).cast("double") for c in ("n", "row", "column", "total"))
+    cells = [(n, row, column), (row - n, row, every - column), (column - n, every - row, column),
+             (every - row - column + n, every - row, every - column)]
+    ratio = 2 * sum((F.when(k > 0, k * F.ln(k * every / (r * c))).otherwise(0.0) for k, r, c in cells), F.lit(0.0))
+    return (table.withColumn("score", ratio).where((n > row * column / every) & (F.col("score") >= score))
+            .select("first", "second", "n", "score"))
+
+
 def idf_histogram(idf_table: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width histogram of idf values, one observation per token.
 

@@ -7,6 +7,7 @@ folder, so every estimator pass reads a short, reliable lineage.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quarrykit.operators import accounts as acc
 from quarrykit.operators import classify as clf
-from quarrykit.operators.metrics import error_rate
+from quarrykit.operators import history
+from quarrykit.operators.metrics import error_rate, ranking_quality
 from quarrykit.session import scratch_root
 from quarrykit.sources.accounts import account_quarantine, account_rows, judge_account_lines
 from quarrykit.sources.landing import landed_once, read_lines
@@ -47,6 +49,21 @@ def account_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.latest_per_account(acc.payment_features(account_ingest(spark, data_dir)))
 
 
+#: Starts of the months for which feature tables are rebuilt.
+AS_OF_DATES = [datetime.date(2026, month, 1) for month in range(2, 10)]
+
+
+def account_as_of(spark: SparkSession, data_dir: str, dates: list[datetime.date] = AS_OF_DATES) -> DataFrame:
+    """The feature table as it was known at the start of each date, for training without hindsight."""
+    rows = account_rows(judged_accounts(spark, data_dir), "landed_at")
+    return history.as_of(acc.payment_features(rows, "landed_at"), dates)
+
+
+def delay_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between payment-delay states from one month to the next, the basis for forecasting arrears."""
+    return history.delay_moves(account_ingest(spark, data_dir))
+
+
 def feature_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.assemble(account_feature_table(spark, data_dir))
 
@@ -210,6 +227,11 @@ def account_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.risk_scores(PipelineModel.load(path), vectors.where(F.col("export_date") == F.lit(newest)))
 
 
+def risk_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored accounts of the newest export by risk, and how many defaulters each depth catches."""
+    return ranking_quality(account_risk_scoring(spark, data_dir).select("account_id", "label", "risk"))
+
+
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of the four classifiers on one shared split."""
     data = ModelData(spark, data_dir)

@@ -7,16 +7,20 @@ holding ``catalog_lines.parquet`` and ``stop_words.parquet``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarrykit.operators import text
+from quarrykit.functions.parsing import path_date
+from quarrykit.operators import history, linkage, text
 from quarrykit.sources.catalog import (GREEDY_PATTERN, catalog_quarantine, catalog_records,
-                                       greedy_records, judge_catalog_lines)
+                                       greedy_records, judge_catalog_lines, product_fields)
 from quarrykit.sources.landing import LINE_KEY, landed_once, read_lines, read_stop_words
 
 SOURCES = ["shop", "market"]
+LINK_FIELDS = ["code", "manufacturer", "price"]
 RECORD_ORDER = ["source", "file_name", "line_no"]
 
 
@@ -144,6 +148,31 @@ def catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("one").alias("market_id"), F.col("other").alias("shop_id"), "similarity")
 
 
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's successive texts, by the export dates of its records."""
+    return history.text_versions(records(spark, data_dir).withColumn("export_date", path_date(F.col("file_name"))))
+
+
+def catalog_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly agreement in code, manufacturer or price suggests that two listings are one product."""
+    products = product_fields(judged_lines(spark, data_dir)).persist()
+    try:
+        counts = linkage.agreement_counts(products, LINK_FIELDS, *SOURCES)
+        shops = products.where(F.col("source") == SOURCES[0]).count()
+    finally:
+        products.unpersist()
+    rows = []
+    if sum(counts.values()):
+        rows = [(field, m, u, math.log2(m / u) if m and u else None)
+                for field, (m, u) in zip(LINK_FIELDS, linkage.match_weights(counts, 1 / shops), strict=True)]
+    return spark.createDataFrame(rows, "field string, m double, u double, weight double")
+
+
+def catalog_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words of the catalog that occur together far more often than chance."""
+    return text.phrases(tokenized(spark, data_dir, unicode=True), stop_words(spark, data_dir))
+
+
 def top_tokens(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The k most frequent tokens after stop words, with document frequency."""
     per_token = term_frequency(spark, data_dir).groupBy("token").agg(

@@ -555,9 +555,67 @@ FROM grid LEFT JOIN scored ON scored.width = grid.width AND scored.split = grid.
 GROUP BY grid.width, grid.split"""
 
 
+# ------------------------------------------------------------------ history
+
+ACCOUNT_AS_OF_SQL = f"""WITH {ACCOUNT_CTES},
+dates AS (SELECT make_date(2026, CAST(m AS INTEGER), 1) AS as_of FROM range(2, 10) t(m)),
+known AS (
+  SELECT as_of, f.*, row_number() OVER (PARTITION BY as_of, account_id
+                                        ORDER BY export_date DESC, f.line_id DESC) AS rn
+  FROM features f JOIN account_lines_kept k USING (line_id)
+  JOIN dates ON k.landed_at < CAST(as_of AS TIMESTAMP))
+SELECT as_of, account_id, export_date, line_id, attr_1, attr_2, attr_3, attr_4, delay, bill, paid, label
+FROM known WHERE rn = 1"""
+
+DELAY_TRANSITIONS_SQL = f"""WITH {ACCOUNT_CTES},
+stated AS (
+  SELECT account_id, year(export_date) * 12 + month(export_date) - k AS month, v[4 + k] AS delay,
+         row_number() OVER (PARTITION BY account_id, year(export_date) * 12 + month(export_date) - k
+                            ORDER BY export_date DESC, line_id DESC) AS rn
+  FROM account_values, range(1, 7) t(k) WHERE export_date IS NOT NULL),
+states AS (SELECT account_id, month, delay FROM stated WHERE rn = 1),
+moves AS (SELECT a.delay AS from_delay, b.delay AS to_delay, count(*) AS n_moves
+          FROM states a JOIN states b ON a.account_id = b.account_id AND b.month = a.month + 1
+          GROUP BY a.delay, b.delay)
+SELECT from_delay, to_delay, n_moves, n_moves / sum(n_moves) OVER (PARTITION BY from_delay) AS share FROM moves"""
+
+CATALOG_HISTORY_SQL = f"""WITH {CATALOG_CTES},
+dated AS (SELECT *, TRY_CAST(regexp_extract(file_name, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS day
+          FROM records),
+daily AS (
+  SELECT source, doc_id, day, arg_max(text, line_id) AS text FROM dated WHERE day IS NOT NULL
+  GROUP BY source, doc_id, day),
+compared AS (SELECT *, lag(text) OVER (PARTITION BY source, doc_id ORDER BY day) AS before FROM daily),
+versions AS (SELECT * FROM compared WHERE before IS NULL OR before <> text)
+SELECT source, doc_id, CAST(row_number() OVER w AS INTEGER) AS version, text, day AS valid_from,
+       lead(day) OVER w AS valid_to
+FROM versions WINDOW w AS (PARTITION BY source, doc_id ORDER BY day)"""
+
+CATALOG_PHRASES_SQL = f"""WITH {CATALOG_CTES},
+words AS ({TOKENIZE_UNICODE_SQL.split(CATALOG_CTES)[1]}),
+pairs AS (
+  SELECT tokens[i] AS first, tokens[i + 1] AS second FROM words, range(1, 100000) t(i)
+  WHERE i < len(tokens) AND tokens[i] NOT IN (SELECT word FROM stop) AND tokens[i + 1] NOT IN (SELECT word FROM stop)),
+counts AS (SELECT first, second, count(*) AS n FROM pairs GROUP BY first, second),
+margins AS (
+  SELECT *, CAST(sum(n) OVER (PARTITION BY first) AS DOUBLE) AS r, CAST(sum(n) OVER (PARTITION BY second) AS DOUBLE) AS c,
+         CAST(sum(n) OVER () AS DOUBLE) AS t
+  FROM counts),
+scored AS (
+  SELECT first, second, n, r * c / t AS expected, 2 * list_sum(list_transform(
+    [[n, r * c / t], [r - n, r * (t - c) / t], [c - n, (t - r) * c / t], [t - r - c + n, (t - r) * (t - c) / t]],
+    lambda x: CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] / x[2]) ELSE 0 END)) AS score
+  FROM margins)
+SELECT first, second, n, score FROM scored WHERE n >= 5 AND n > expected AND score >= 10.83"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
+        "account_as_of": ACCOUNT_AS_OF_SQL,
+        "delay_transitions": DELAY_TRANSITIONS_SQL,
+        "catalog_history": CATALOG_HISTORY_SQL,
+        "catalog_phrases": CATALOG_PHRASES_SQL,
         "track_ingest": TRACK_POINTS_SQL,
         "label_min": LABEL_MIN_SQL,
         "label_shift": LABEL_SHIFT_SQL,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarrykit.functions.vectors import dot, element, l2_normalize
-from quarrykit.operators import prepare, regression
+from quarrykit.operators import eras, prepare, regression
 from quarrykit.sources.landing import landed_once, read_lines
 from quarrykit.sources.tracks import N_FEATURES, judge_track_lines, track_points, track_quarantine
 
@@ -311,3 +311,11 @@ def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("n") >= 2, F.sqrt(F.get("var", j))).alias("stddev"))
         for j in range(N_FEATURES)])
     return s.select(F.inline(rows))
+
+
+def year_change_points(spark: SparkSession, data_dir: str, n_eras: int = 5) -> DataFrame:
+    """The division of the release years into eras whose tracks sound most alike."""
+    unit = prepare.normalize_rows(points(spark, data_dir), N_FEATURES)
+    return spark.createDataFrame(
+        eras.best_division(eras.year_sums(unit, N_FEATURES), n_eras),
+        "era int, first_year double, last_year double, n_points bigint, mean_features array<double>")

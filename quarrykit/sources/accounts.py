@@ -43,13 +43,13 @@ def judge_account_lines(kept: DataFrame) -> DataFrame:
     return kept.withColumn("outcome", outcome)
 
 
-def account_rows(judged: DataFrame) -> DataFrame:
-    """Typed account rows, one per accepted line."""
+def account_rows(judged: DataFrame, *also: str) -> DataFrame:
+    """Typed account rows, one per accepted line, with the columns of ``judged`` named in ``also``."""
     fields = comma_fields(F.col("line"))
     values = judged.where(F.col("outcome") == "accepted").select(
-        "line_id", "file_name", "line_no", path_date(F.col("file_name")).alias("export_date"),
+        "line_id", "file_name", "line_no", *also, path_date(F.col("file_name")).alias("export_date"),
         integer_bigint(F.get(fields, 0)).alias("account_id"), doubles(F.slice(fields, 3, N_FIELDS - 2)).alias("values"))
-    return values.select(*[c for c in ACCOUNT_COLUMNS if c not in VALUE_COLUMNS],
+    return values.select(*[c for c in ACCOUNT_COLUMNS if c not in VALUE_COLUMNS], *also,
                          *[F.get("values", F.lit(i)).alias(name) for i, name in enumerate(VALUE_COLUMNS)])
 
 

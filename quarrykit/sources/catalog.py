@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarrykit.functions.parsing import csv_fields, csv_unquote, is_blank
+from quarrykit.functions.parsing import csv_fields, csv_unquote, is_blank, strip_spaces
 
 RECORD_COLUMNS = ["line_id", "source", "file_name", "line_no", "doc_id", "text"]
 QUARANTINE_COLUMNS = ["line_id", "source", "file_name", "line_no", "line", "reason"]
@@ -51,6 +51,18 @@ def catalog_records(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == "accepted").select(*RECORD_COLUMNS)
 
 
+def product_fields(judged: DataFrame) -> DataFrame:
+    """Source, code, manufacturer and price of each record, lower-cased and without outer spaces.
+
+    The code is the last word of the title.
+    """
+    fields = judged.where(F.col("outcome") == "accepted").select(
+        "line_id", "source", F.explode(F.array(csv_fields(F.col("line")))).alias("f"))
+    title, maker, price = (F.lower(strip_spaces(csv_unquote(F.get("f", F.lit(i))))) for i in (1, 3, 4))
+    return fields.select("line_id", "source", F.substring_index(title, " ", -1).alias("code"),
+                         maker.alias("manufacturer"), price.alias("price"))
+
+
 def catalog_quarantine(judged: DataFrame) -> DataFrame:
     """Rejected lines with their reason."""
     return (judged.where(F.col("outcome") != "accepted")

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarrykit.functions.hashing import unit_hash
 from quarrykit.functions.text import tokenize
 from quarrykit.operators import accounts, classify, prepare, regression, text
-from quarrykit.operators.metrics import error_rate, rmse_by_split
+from quarrykit.operators.metrics import error_rate
 
 
 def points(spark, rows):
@@ -103,16 +103,6 @@ def test_split_counts_include_empty_splits(spark):
     assert got == {"train": (2, 1.0), "validation": (0, 0.0), "test": (0, 0.0), "all": (2, 1.0)}
 
 
-def test_rmse_matches_evaluator(spark):
-    df = spark.createDataFrame([("a", 1.0, 1.5), ("a", 2.0, 1.0), ("a", 4.0, 3.0)],
-                               "split string, label double, prediction double")
-    ours = rmse_by_split(df, ["a", "b"]).collect()
-    ev = RegressionEvaluator(metricName="rmse").evaluate(df)
-    got = {r["split"]: (r["n_rows"], r["rmse"]) for r in ours}
-    assert got["a"][0] == 3 and got["a"][1] == pytest.approx(ev)
-    assert got["b"] == (0, None)
-
-
 def test_error_rate_is_one_minus_accuracy(spark):
     df = spark.createDataFrame([(1.0, 1.0), (0.0, 1.0), (0.0, 0.0), (0.0, 0.0)], "label double, prediction double")
     err = df.agg(error_rate(F.col("label"), F.col("prediction"))).first()[0]

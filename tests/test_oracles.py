@@ -6,6 +6,10 @@ from quarrykit.plans import accounts, catalog, landing, sql, tracks
 from tests.compare import assert_same_rows, duck_rows
 
 JOBS = {
+    "account_as_of": accounts.account_as_of,
+    "delay_transitions": accounts.delay_transitions,
+    "catalog_history": catalog.catalog_history,
+    "catalog_phrases": catalog.catalog_phrases,
     "track_ingest": tracks.points,
     "label_min": tracks.label_min,
     "label_shift": tracks.label_shift,
