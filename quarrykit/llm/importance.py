@@ -1,7 +1,7 @@
 """Choose documents that resemble wanted text, by importance resampling.
 
-Two generative models over hashed n-grams (single words and runs of signs) are fitted on labelled rows, one of the
-wanted text and one of the other raw text.  A document's importance weight is the
+Two generative models over hashed n-grams are fitted on labelled rows, one of the wanted text and one of
+the other raw text.  The n-grams are single words, runs of signs, and pairs of neighbours among these.  A document's importance weight is the
 ratio of its probabilities under the two.  Adding Gumbel noise to the logarithm and
 keeping the k highest draws k documents without replacement in proportion to their
 weights.
@@ -24,13 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarrykit.llm.scratch import saved
-from quarrykit.llm.words import shingles, words
+from quarrykit.llm.words import Words, mix, shingles, words
 
 #: Labelled rows to fit on, chosen by the hash of their ids.
 FIT_ROWS = 20_000
 #: What one occurrence of an n-gram counts, as against its presence in a text.
 OCCURRENCE = 0.1
-#: Number of n-grams at which a text's length halves its sum; much shorter texts keep theirs.
+#: Number of words at which a text's length halves its sum; much shorter texts keep theirs.
 LENGTH = 1000
 #: Pseudo-count of an n-gram that a model has not seen.
 SMOOTHING = 0.01
@@ -38,6 +38,14 @@ SMOOTHING = 0.01
 KEEP_WEIGHT = -1.0
 
 
+def ngrams(found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and of all pairs of neighbouring words, each with its row."""
+    one, row = found.hashes, found.rows
+    same = row[1:] == row[:-1]
+    pairs = mix(one[:-1] * np.uint64(3) + one[1:])[same]
+    return np.concatenate([one, pairs]).view(np.int64), np.concatenate([row, row[1:][same]])
+
+
 def _log_ratio(wanted: str, other: str, share: float, tests: int) -> Column:
     """Log ratio of an n-gram's probabilities in wanted and other text; 0 if they may be equal.
 
@@ -71,7 +79,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.nd
         for batch in batches:
             wanted = batch.column(1).to_numpy(zero_copy_only=False)
             for found in words(batch.column(0), part_signs=True):
-                gram, row = found.hashes.view(np.int64), found.rows
+                gram, row = ngrams(found)
                 order = np.lexsort((row, gram))
                 gram, row = gram[order], row[order]
                 first = np.ones(len(gram), bool)
@@ -120,7 +128,7 @@ def log_weight(model: tuple[np.ndarray, np.ndarray, np.ndarray]):
     def weigh(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts))
         for found in words(texts, part_signs=True) if len(known) else ():
-            gram, row = found.hashes.view(np.int64), found.rows
+            gram, row = ngrams(found)
             at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
             hit = known[at] == gram
             once = np.unique(row[hit] * len(known) + at[hit])
