@@ -1,10 +1,10 @@
 """Choose documents that resemble wanted text, by importance resampling.
 
-Two generative models over hashed n-grams are fitted on labelled rows, one of the wanted text and one of
-the other raw text.  The n-grams are single words, runs of signs, and pairs of neighbours among these.  A document's importance weight is the
-ratio of its probabilities under the two.  Adding Gumbel noise to the logarithm and
-keeping the k highest draws k documents without replacement in proportion to their
-weights.
+Two generative models over hashed n-grams are fitted on labelled rows, one of the
+wanted text and one of the other raw text.  The n-grams are single words, runs of signs,
+and pairs of neighbours among these.  A document's importance weight is the ratio of its
+probabilities under the two.  Adding Gumbel noise to the logarithm and keeping the k
+highest draws k documents without replacement in proportion to their weights.
 
 The models differ only where the labels prove it: an n-gram whose likelihood ratio
 test is not significant among all n-grams tested at once is equally likely in both.
@@ -28,6 +28,8 @@ from quarrykit.llm.words import Words, mix, shingles, words
 
 #: Labelled rows to fit on, chosen by the hash of their ids.
 FIT_ROWS = 20_000
+#: Parts in which the n-grams of these rows are added up.
+PARTS = 64
 #: What one occurrence of an n-gram counts, as against its presence in a text.
 OCCURRENCE = 0.1
 #: Number of words at which a text's length halves its sum; much shorter texts keep theirs.
@@ -46,6 +48,14 @@ def ngrams(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([one, pairs]).view(np.int64), np.concatenate([row, row[1:][same]])
 
 
+def _added(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and the sums of their rows of counts."""
+    order = np.argsort(grams, kind="stable")
+    grams, counts = grams[order], counts[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    return grams[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 def _log_ratio(wanted: str, other: str, share: float, tests: int) -> Column:
     """Log ratio of an n-gram's probabilities in wanted and other text; 0 if they may be equal.
 
@@ -75,7 +85,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.nd
 
     columns = ["wanted", "other", "wanted_times", "other_times"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count the n-grams of some texts at a time, and deal them to parts by hash as packed arrays."""
         for batch in batches:
             wanted = batch.column(1).to_numpy(zero_copy_only=False)
             for found in words(batch.column(0), part_signs=True):
@@ -86,10 +97,26 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.nd
                 first[1:] = (gram[1:] != gram[:-1]) | (row[1:] != row[:-1])
                 times = np.diff(np.append(np.flatnonzero(first), len(gram)))
                 gram, good = gram[first], wanted[found.first + row[first]].astype(np.int64)
-                each, at = np.unique(gram, return_index=True)
-                sums = [np.add.reduceat(x, at) if len(at) else np.zeros(0, np.int64)
-                        for x in (good, 1 - good, good * times, (1 - good) * times)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (each, *sums)], ["gram", *columns])
+                each, counts = _added(gram, np.stack([good, 1 - good, good * times, (1 - good) * times], 1))
+                part = each % PARTS
+                order = np.argsort(part, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(PARTS + 1))
+                packed = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(PARTS), pa.int32()), pa.array([each[p].tobytes() for p in packed]),
+                     pa.array([counts[p].astype("i4").tobytes() for p in packed])], ["part", "grams", "counts"])
+
+    def count(table: pa.Table) -> pa.Table:
+        """Add up a part.  N-grams seen once can't be significant; one row without a gram stands for all of them."""
+        grams = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["grams"]])
+        counts = np.concatenate([np.frombuffer(x.as_py(), "i4").reshape(-1, 4) for x in table["counts"]])
+        each, counts = _added(grams, counts.astype(np.int64))
+        once = counts[:, 2:].sum(1) == 1
+        sums = np.vstack([counts[~once], counts[once].sum(0)])
+        distinct = np.append(np.ones(len(sums) - 1, np.int64), once.sum())
+        table = pa.table({"gram": pa.array([*each[~once].tolist(), None], pa.int64()),
+                          **{c: sums[:, i] for i, c in enumerate(columns)}, "distinct": distinct})
+        return table if once.any() else table.slice(0, len(sums) - 1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,12 +135,12 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.nd
                    .mapInArrow(sketch, "labelled bigint, wanted boolean, sketch bigint")
                    .groupBy("sketch", "wanted").agg(F.min("labelled").alias("labelled")).drop("sketch"))
     counts = saved(texts.join(F.broadcast(single), F.col("doc_id") == F.col("labelled")).select("text", "wanted")
-                   .mapInArrow(count, ", ".join(f"{c} bigint" for c in ["gram", *columns]))
-                   .groupBy("gram").agg(*[F.sum(c).alias(c) for c in columns]))
-    *total, tests = counts.agg(*[F.sum(c) for c in columns], F.count("*")).first()
+                   .mapInArrow(deal, "part int, grams binary, counts binary").groupBy("part")
+                   .applyInArrow(count, ", ".join(f"{c} bigint" for c in ["gram", *columns, "distinct"])))
+    *total, tests = counts.agg(*[F.sum(c) for c in columns], F.sum("distinct")).first()
     if not total[0] or not total[1]:
         return np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
-    telling = (counts.select("gram", _log_ratio("wanted", "other", total[1] / (total[0] + total[1]), tests).alias("presence"),
+    telling = (counts.where("gram is not null").select("gram", _log_ratio("wanted", "other", total[1] / (total[0] + total[1]), tests).alias("presence"),
                              _log_ratio("wanted_times", "other_times", total[3] / (total[2] + total[3]), tests).alias("times"))
                .where("presence != 0 or times != 0").orderBy("gram").collect())
     return (np.array([r["gram"] for r in telling], np.int64), np.array([r["presence"] for r in telling]),

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; the numpy work takes about 40 times as much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
