@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarrykit.operators import accounts as acc
 from quarrykit.operators import classify as clf
-from quarrykit.operators import history
+from quarrykit.operators import drift, history
 from quarrykit.operators.metrics import error_rate, ranking_quality
 from quarrykit.session import scratch_root
 from quarrykit.sources.accounts import account_quarantine, account_rows, judge_account_lines
@@ -64,6 +64,16 @@ def delay_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.delay_moves(account_ingest(spark, data_dir))
 
 
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each export's accounts are from those of all earlier exports, feature by feature.
+
+    The summaries are written first; the comparison reads nothing else.
+    """
+    path = f"{scratch_root(spark).rstrip('/')}/export-summaries-{uuid.uuid4().hex}"
+    drift.summaries(acc.payment_features(account_ingest(spark, data_dir))).write.parquet(path)
+    return drift.drift(spark.read.parquet(path))
+
+
 def feature_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.assemble(account_feature_table(spark, data_dir))
 

@@ -81,6 +81,22 @@ def landed_once(lines: DataFrame) -> DataFrame:
     return lines.join(repeated, key == F.col("repeated"), "left_anti").unionByName(chosen)
 
 
+def export_day(file_name) -> F.Column:
+    """The export date in a file's path, as text; 'none' where there is none."""
+    day = F.regexp_extract(file_name, r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    return F.when(day == "", F.lit("none")).otherwise(day)
+
+
+def same_days(history: DataFrame, lines: DataFrame) -> DataFrame:
+    """The part of a history partitioned by ``export_day`` that has the export days of some lines.
+
+    Copies of a line share their export day, so no other partition is read, however far apart the days
+    lie.  There are no more of them than days in the calendar.
+    """
+    days = [r[0] for r in lines.select("export_day").distinct().collect()]
+    return history.where(F.col("export_day").isin(days))
+
+
 def read_text_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Plain text files of one or more feeds as landing rows: one row per line, nothing parsed.
 

@@ -26,7 +26,8 @@ from quarrykit.operators import accounts as acc
 from quarrykit.operators import text
 from quarrykit.sources.accounts import account_quarantine, account_rows, judge_account_lines
 from quarrykit.sources.catalog import catalog_quarantine, catalog_records, judge_catalog_lines
-from quarrykit.sources.landing import (CATALOG_LINE_SCHEMA, LINE_KEY, LINE_SCHEMA, first_copies)
+from quarrykit.sources.landing import (CATALOG_LINE_SCHEMA, LINE_KEY, LINE_SCHEMA, export_day,
+                                       first_copies, same_days)
 from quarrykit.sources.tracks import judge_track_lines, track_points, track_quarantine
 from quarrykit.streaming.batches import BatchStore
 
@@ -64,11 +65,6 @@ DELIVERY_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                 T.StructField("export_day", T.StringType())])
 
 
-def export_day(file_name) -> F.Column:
-    day = F.regexp_extract(file_name, r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
-    return F.when(day == "", F.lit("none")).otherwise(day)
-
-
 def landing_stream(spark: SparkSession, landing_dir: str, catalog: bool = False,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the parquet files of a landing folder in arrival order.
@@ -82,15 +78,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, catalog: bool = False,
     return reader.parquet(landing_dir)
 
 
-def same_days(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The part of a day-partitioned history from the first to the last export day of a batch.
-
-    Copies of a line share their export day, so other partitions need not be read.
-    """
-    first, last = batch.agg(F.min("export_day"), F.max("export_day")).first()
-    return history.where(F.col("export_day").between(first, last))
-
-
 def new_lines(store: BatchStore, batch: DataFrame, batch_id: int, ledger: str = "ledger"
               ) -> DataFrame:
     """Lines first seen in this batch: one copy each, none consumed before.
