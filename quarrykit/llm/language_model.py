@@ -11,7 +11,8 @@ different words and ``V + 1`` leaves room for one unknown word.  Each level has
 for counts of 1, 2 and more, from its counts of counts.
 
 Words and pairs are dealt to buckets by hash, as many as the text needs for each to fit in a task.
-Tasks add up pairs before they hand them on, so a frequent word costs one entry per task and pair.
+The pairs of a frequent word spread over all buckets, and what they tell about the word is added up
+afterwards.  Tasks add up pairs before they hand them on.
 """
 
 from __future__ import annotations
@@ -54,9 +55,8 @@ def pairs(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def pair_keys(before: np.ndarray, after: np.ndarray, bits: int) -> np.ndarray:
-    """Hash of a pair: the first word's bucket on top, then 32 bits of both words."""
-    low = mix(before * np.uint64(3) + after) >> np.uint64(32)
-    return (before >> np.uint64(64 - bits)) << np.uint64(32) | low
+    """Hash of a pair: the bucket on top of the 32 bits that are stored."""
+    return mix(before * np.uint64(3) + after) >> np.uint64(32 - bits)
 
 
 def _summed(keys: tuple[np.ndarray, ...], values: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
@@ -107,7 +107,10 @@ def train(docs: DataFrame) -> Model:
         def out() -> pa.RecordBatch:
             both = [np.concatenate(x) for x in zip(*held, strict=True)]
             (before, after), n = _summed(tuple(both), np.ones(len(both[0]), np.int64))
-            cuts = np.searchsorted(before >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
+            of = pair_keys(before, after, bits) >> np.uint64(32)
+            order = np.argsort(of, kind="stable")
+            of, before, after, n = of[order], before[order], after[order], n[order]
+            cuts = np.searchsorted(of, np.arange((1 << bits) + 1))
             rows = []
             for bucket in np.flatnonzero(np.diff(cuts)):
                 part = slice(cuts[bucket], cuts[bucket + 1])
