@@ -27,6 +27,15 @@ def write_array(folder: str, name: str, values: np.ndarray) -> None:
     store.move(part, f"{path}/{name}")
 
 
+def read_array(folder: str, name: str, kind: str) -> np.ndarray:
+    """A small array as a whole; an empty one if there is none of this name."""
+    store, path = _store(folder)
+    if store.get_file_info(f"{path}/{name}").size in (0, None):
+        return np.zeros(0, kind)
+    with store.open_input_stream(f"{path}/{name}") as source:
+        return np.frombuffer(source.read(), kind)
+
+
 class ArrayFolder:
     """Memory-mapped arrays of a folder; those in a remote store are fetched once per worker."""
 

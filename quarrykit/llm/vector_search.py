@@ -6,6 +6,9 @@ the means obey the Cauchy-Schwarz inequality.  Sums over few long segments are
 cheap and loose, over many short ones dearer and tight.  Going from coarse to fine,
 a candidate whose bound falls below the query's k-th best score so far is dropped;
 the survivors' products are computed exactly in integers.
+
+The candidates are read once.  The queries lie in blocks in the shared folder, and each task takes its
+candidates through one block after the other, so neither grows beyond a task's memory.
 """
 
 from __future__ import annotations
@@ -17,10 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarrykit.llm.hash_arrays import read_array, write_array
+from quarrykit.llm.scratch import shared_folder
+
 #: Segments of each resolution, coarse to fine.
 LEVELS = (1, 4, 16)
-#: Queries searched together; they travel to the tasks in blocks of this many.
+#: Queries searched together, about.
 BLOCK = 1024
+#: Components of candidates that a task holds while it goes through the queries.
+HELD = 4_000_000
 #: Candidates compared at once.
 CHUNK = 2048
 
@@ -102,6 +110,20 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def _store_queries(queries: DataFrame, folder: str, width: int, blocks: int) -> None:
+    """Write ids and vectors of the queries to the shared folder, in blocks by hash of the id."""
+
+    def write(table: pa.Table) -> pa.Table:
+        table = table.sort_by("vec_id").combine_chunks()
+        block = table["block"][0].as_py()
+        write_array(folder, f"ids-{block}", table["vec_id"].to_numpy())
+        write_array(folder, f"vectors-{block}", _matrix(table["embedding"].combine_chunks(), width).ravel())
+        return pa.table({"n": [table.num_rows]})
+
+    (queries.distinct().withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+     .groupBy("block").applyInArrow(write, "n bigint").agg(F.sum("n")).collect())
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k rows of ``vectors`` with the highest inner product for each query, without the query itself.
 
@@ -109,39 +131,44 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     rank, vec_id and score.  Shorter vectors count as filled up with zeros.  Rows equal in both
     columns count once; ties go to the smaller vec_id.
     """
-    spark = vectors.sparkSession
     vectors, queries = vectors.select("vec_id", "embedding"), queries.select("vec_id", "embedding")
-    found = None
     width, many = queries.agg(F.max(F.size("embedding")), F.count("*")).first()
     width = max(width or 0, vectors.agg(F.max(F.size("embedding"))).first()[0] or 0, 1)
-    blocks = -(-many // BLOCK)
-    for block in range(blocks):
-        mine = (queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).distinct()
-                .orderBy("vec_id").toArrow())
-        if not mine.num_rows:
-            continue
-        mine = mine.combine_chunks()
-        ids = mine["vec_id"].to_numpy()
-        asked = spark.sparkContext.broadcast((ids, _matrix(mine["embedding"].combine_chunks(), width)))
-
-        def compare(batches: Iterator[pa.RecordBatch], asked=asked) -> Iterator[pa.RecordBatch]:
-            best = BestSoFar(*asked.value, k)
-            for batch in batches:
-                for at in range(0, batch.num_rows, CHUNK):
-                    part = batch.slice(at, CHUNK)
-                    best.add(part.column(0).to_numpy(), _matrix(part.column(1), width), part.column(2).to_numpy())
-            some = best.found != np.iinfo(np.int64).max
-            query, place = np.nonzero(some)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(best.ids[query]), pa.array(best.found[query, place]), pa.array(best.score[query, place]),
-                 pa.array(best.prints[query, place])], ["query_id", "vec_id", "score", "print"])
-
-        part = (vectors.withColumn("print", F.xxhash64("embedding"))
-                .mapInArrow(compare, "query_id bigint, vec_id bigint, score bigint, print bigint"))
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    # Every task hands on at most k rows for a query.
+    blocks, folder = -(-many // BLOCK), shared_folder(vectors.sparkSession)
+    if blocks:
+        _store_queries(queries, folder, width, blocks)
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, ...]]]:
+        """Ids, vectors and prints of as many candidates as a task holds at once."""
+        parts, size = [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, CHUNK):
+                part = batch.slice(at, CHUNK)
+                parts.append((part.column(0).to_numpy(), _matrix(part.column(1), width), part.column(2).to_numpy()))
+                size += part.num_rows * width
+                if size >= HELD:
+                    yield parts
+                    parts, size = [], 0
+        if parts:
+            yield parts
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in held(batches):
+            for block in range(blocks):
+                ids = read_array(folder, f"ids-{block}", "i8")
+                if not len(ids):
+                    continue
+                best = BestSoFar(ids, read_array(folder, f"vectors-{block}", "i8").reshape(-1, width), k)
+                for part in parts:
+                    best.add(*part)
+                query, place = np.nonzero(best.found != np.iinfo(np.int64).max)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[query]), pa.array(best.found[query, place]), pa.array(best.score[query, place]),
+                     pa.array(best.prints[query, place])], ["query_id", "vec_id", "score", "print"])
+
+    found = (vectors.withColumn("print", F.xxhash64("embedding"))
+             .mapInArrow(compare, "query_id bigint, vec_id bigint, score bigint, print bigint"))
+    # A task hands on at most k rows for a query each time that it goes through the queries.
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.distinct().withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
