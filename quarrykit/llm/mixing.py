@@ -2,8 +2,9 @@
 
 Each source's words are packed, document after document, into blocks of one
 length.  The mix is a sequence of output shards; how many blocks of each source
-a shard holds is a multinomial draw.  The draws take from what each source still
-owes, so that the totals meet the targets.  A source's slots are numbered
+a shard holds is a multinomial draw.  Every range of shards has its even part of what
+each source owes, and its draws take from what is left of that, so that the totals
+meet the targets and tasks can draw the ranges on their own.  A source's slots are numbered
 through all shards and mapped to its blocks by one pseudorandom permutation per
 pass over the source, which spreads repeats as evenly as can be: no block is
 used twice before every other was used once.  Joining by (source, block) then
@@ -28,6 +29,8 @@ from quarrykit.llm.words import mix, word_counts
 WEIGHTS = (5, 2, 1)
 #: Documents whose words are laid out by one task.
 BIN_DOCS = 20_000
+#: Shards whose contents are drawn by one task at once.
+RANGE_SHARDS = 256
 #: Pieces of texts that a task hands on at once.
 PIECES = 2000
 
@@ -129,18 +132,32 @@ class Mixture:
                 .withColumn("start", F.col("start") + F.col("first_block") * self.block_words)
                 .drop("bin", "first_block"))
 
-    def shards(self) -> list[tuple[int, int, int, int]]:
+    def shards(self) -> DataFrame:
         """Shard, source number, first slot of the source in the shard, and number of slots."""
-        draw, due, given, rows = np.random.default_rng(self.seed), self.due.copy(), 0 * self.due, []
-        for shard in range(-(-int(due.sum()) // self.shard_blocks)):
-            want = min(self.shard_blocks, int(due.sum()))
-            counts = np.zeros_like(due)
-            while (more := want - int(counts.sum())) > 0:
-                rest = due - counts
-                counts = np.minimum(counts + draw.multinomial(more, rest / rest.sum()), due)
-            rows += [(shard, i, int(given[i]), int(counts[i])) for i in np.flatnonzero(counts).tolist()]
-            due, given = due - counts, given + counts
-        return rows
+        total = sum(self.due.tolist())
+        many = -(-total // self.shard_blocks)
+        ranges = -(-many // RANGE_SHARDS)
+        due, seed = self.due.tolist(), self.seed
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (i for batch in batches for i in batch.column(0).to_pylist()):
+                random = np.random.default_rng([seed, part])
+                shards, rows = range(many * part // ranges, many * (part + 1) // ranges), []
+                given, end = (np.array([n * at // many for n in due], np.int64) for at in (shards.start, shards.stop))
+                left = end - given
+                for shard in shards:
+                    want = -(-int(left.sum()) // (shards.stop - shard))
+                    counts = np.zeros_like(left)
+                    while (more := want - int(counts.sum())) > 0:
+                        rest = left - counts
+                        counts = np.minimum(counts + random.multinomial(more, rest / rest.sum()), left)
+                    rows += [(shard, i, int(given[i]), int(counts[i])) for i in np.flatnonzero(counts).tolist()]
+                    left, given = left - counts, given + counts
+                yield pa.RecordBatch.from_pylist(
+                    [dict(zip(("shard", "number", "first", "n"), r, strict=True)) for r in rows],
+                    pa.schema({"shard": pa.int32(), "number": pa.int32(), "first": pa.int64(), "n": pa.int64()}))
+
+        return self.spark.range(ranges).mapInArrow(draw, "shard int, number int, first bigint, n bigint")
 
     def slots(self) -> DataFrame:
         """Which block of which source fills each slot of each shard."""
@@ -155,9 +172,8 @@ class Mixture:
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(permuted(place % size, size, seeds))], [*batch.schema.names, "block"])
 
-        drawn = self.spark.createDataFrame(self.shards(), "shard int, number int, first bigint, n bigint")
-        return drawn.select("shard", "number", F.explode(F.sequence("first", F.expr("first + n - 1"))).alias("slot")
-                            ).mapInArrow(choose, "shard int, number int, slot bigint, block bigint")
+        return self.shards().select("shard", "number", F.explode(F.sequence("first", F.expr("first + n - 1"))).alias("slot")
+                                    ).mapInArrow(choose, "shard int, number int, slot bigint, block bigint")
 
     def taken(self) -> DataFrame:
         """Every document with its size, its source's size and target, and the words the mix takes of it."""

@@ -158,7 +158,11 @@ def test_components_of_a_path(spark):
     assert got == {i: 1 for i in range(1, 21)} | {30: 30, 40: 30, 50: 50}
 
 
-def test_vector_search_matches_all_products(spark):
+@pytest.mark.parametrize("block, held", [(1024, 4_000_000), (2, 60)])
+def test_vector_search_matches_all_products(spark, monkeypatch, block, held):
+    """Also where queries and candidates come in several blocks."""
+    for name, value in (("BLOCK", block), ("HELD", held), ("CHUNK", max(block, 10))):
+        monkeypatch.setattr(vector_search, name, value)
     draw = np.random.default_rng(3)
     rows = [(i, draw.integers(-50, 50, 6).tolist()) for i in range(300)] + [(300, []), (301, [50] * 6), (302, [50] * 6)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<bigint>").repartition(3)
@@ -269,7 +273,7 @@ def test_resampling_keeps_long_clean_texts(spark):
     assert set(range(1, 400, 40)) <= kept and sum(i % 4 == 0 for i in kept) <= 4
 
 
-def test_mixture_meets_targets(spark):
+def test_mixture_meets_targets(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "w " * (i % 90), "abc"[i % 3]) for i in range(900)] + [(None, None, None)], "doc_id bigint, text string, source string")
     plan = mixing.Mixture(docs, block_words=16, shard_blocks=100)
     rows = plan.taken().collect()
@@ -279,6 +283,13 @@ def test_mixture_meets_targets(spark):
         assert abs(sum(r["taken"] for r in own) / own[0]["target"] - 1) < 0.02
     text = plan.filled().select(F.sum(F.size(F.split("text", r"\s+")))).first()[0]
     assert text == sum(r["taken"] for r in rows)
+    monkeypatch.setattr(mixing, "RANGE_SHARDS", 3)
+    held = {}
+    for r in plan.shards().collect():
+        held.setdefault(r["number"], []).extend(range(r["first"], r["first"] + r["n"]))
+    assert {i: sorted(x) for i, x in held.items()} == {i: list(range(n)) for i, n in enumerate(plan.due.tolist()) if n}
+    sizes = [r[0] for r in plan.shards().groupBy("shard").agg(F.sum("n")).select("sum(n)").collect()]
+    assert len(sizes) == -(-sum(plan.due.tolist()) // 100) and max(sizes) - min(sizes) <= 5
     size = np.full(37, 37)
     assert sorted(mixing.permuted(np.arange(37), size, np.full(37, 5, np.uint64))) == list(range(37))
 
