@@ -11,8 +11,8 @@ different words and ``V + 1`` leaves room for one unknown word.  Each level has
 for counts of 1, 2 and more, from its counts of counts.
 
 Words and pairs are dealt to buckets by hash, as many as the text needs for each to fit in a task.
-The pairs of a frequent word spread over all buckets, and what they tell about the word is added up
-afterwards.  Tasks add up pairs before they hand them on.
+A pair goes with its first word, but those of frequent words spread over all buckets; what they tell
+about the word is added up afterwards.  Tasks add up pairs before they hand them on.
 """
 
 from __future__ import annotations
@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 
 from quarrykit.llm.hash_arrays import ArrayFolder, write_array
 from quarrykit.llm.language import held_out
-from quarrykit.llm.scratch import shared_folder
+from quarrykit.llm.scratch import saved, shared_folder
 from quarrykit.llm.words import Words, mix, words
 
 #: Stand for the start and the end of a text; no word is hashed to them on purpose.
 BEGIN, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 #: Pairs that a task gathers before it adds them up.
 HELD_PAIRS = 4_000_000
+#: A word is frequent if it makes up one token in so many; there are no more such words than that.
+FREQUENT = 2000
 #: Characters of text for each bucket of the model.
 BUCKET_CHARS = 6_000_000
 
@@ -54,9 +56,50 @@ def pairs(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return before, after, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def pair_keys(before: np.ndarray, after: np.ndarray, bits: int) -> np.ndarray:
-    """Hash of a pair: the bucket on top of the 32 bits that are stored."""
-    return mix(before * np.uint64(3) + after) >> np.uint64(32 - bits)
+def pair_keys(before: np.ndarray, after: np.ndarray, bits: int, frequent: np.ndarray) -> np.ndarray:
+    """Hash of a pair: the bucket on top of 32 bits of both words.
+
+    The bucket is that of the first word, or of the pair if the word is among the ``frequent`` ones, sorted.
+    """
+    both = mix(before * np.uint64(3) + after)
+    bucket = before >> np.uint64(64 - bits)
+    if len(frequent):
+        spread = frequent[np.minimum(np.searchsorted(frequent, before), len(frequent) - 1)] == before
+        bucket = np.where(spread, both & np.uint64((1 << bits) - 1), bucket)
+    return bucket << np.uint64(32) | both >> np.uint64(32)
+
+
+def frequent_words(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words, the beginning of a text included, that many pairs start with.
+
+    Tasks hand on only the words that are frequent among their own tokens, with their counts.  A word
+    with twice the share asked for can't lose more than half of its count that way, so it is found.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def out() -> pa.RecordBatch:
+            word, n = np.unique(np.concatenate(held), return_counts=True)
+            often = n * FREQUENT >= size
+            return pa.RecordBatch.from_arrays(
+                [pa.array([None, *word[often].view(np.int64).tolist()], pa.int64()), pa.array([size, *n[often].tolist()], pa.int64())],
+                ["word", "n"])
+
+        for batch in batches:
+            for found in words(batch.column(0)):
+                held.append(pairs(found)[0])
+                size += len(held[-1])
+                if size >= HELD_PAIRS:
+                    yield out()
+                    held, size = [], 0
+        if held:
+            yield out()
+
+    counts = saved(docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    total = counts.where("word is null").agg(F.max("n")).first()[0] or 0
+    found = counts.where(F.col("word").isNotNull() & (F.col("n") * FREQUENT >= total)).collect()
+    return np.sort(np.array([r["word"] for r in found], np.int64).view(np.uint64))
 
 
 def _summed(keys: tuple[np.ndarray, ...], values: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
@@ -78,6 +121,7 @@ class Model(NamedTuple):
 
     folder: str
     bits: int
+    frequent: np.ndarray
     tokens: int
     distinct: int
     pair_discounts: tuple[float, ...]
@@ -99,6 +143,7 @@ def train(docs: DataFrame) -> Model:
     folder = shared_folder(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(2, int(np.ceil(np.log2(max(size, 1) / BUCKET_CHARS))))
+    frequent = frequent_words(docs)
     kinds = "bucket int, before binary, runs binary, after binary, n binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +152,7 @@ def train(docs: DataFrame) -> Model:
         def out() -> pa.RecordBatch:
             both = [np.concatenate(x) for x in zip(*held, strict=True)]
             (before, after), n = _summed(tuple(both), np.ones(len(both[0]), np.int64))
-            of = pair_keys(before, after, bits) >> np.uint64(32)
+            of = pair_keys(before, after, bits, frequent) >> np.uint64(32)
             order = np.argsort(of, kind="stable")
             of, before, after, n = of[order], before[order], after[order], n[order]
             cuts = np.searchsorted(of, np.arange((1 << bits) + 1))
@@ -137,7 +182,7 @@ def train(docs: DataFrame) -> Model:
         bucket = table["bucket"][0].as_py()
         before = np.repeat(_blobs(table["before"], "u8"), _blobs(table["runs"], "u4"))
         (before, after), n = _summed((before, _blobs(table["after"], "u8")), _blobs(table["n"], "u4").astype(np.int64))
-        keys = pair_keys(before, after, bits).astype("u4")
+        keys = pair_keys(before, after, bits, frequent).astype("u4")
         order = np.argsort(keys, kind="stable")
         write_array(folder, f"pairs-{bucket}", keys[order])
         stored = n[order]
@@ -197,7 +242,7 @@ def train(docs: DataFrame) -> Model:
     distinct, tokens, types, *of = np.sum([r["sums"] for r in rows], axis=0).tolist() if rows else [0] * 7
     pair_cut, word_cut = discounts(seen), discounts(of)
     gamma = (word_cut[1] * of[0] + word_cut[2] * of[1] + word_cut[3] * (distinct - of[0] - of[1])) / types if types else 1.0
-    return Model(folder, bits, tokens, distinct, pair_cut, word_cut, types, gamma)
+    return Model(folder, bits, frequent, tokens, distinct, pair_cut, word_cut, types, gamma)
 
 
 class Lookup:
@@ -223,7 +268,7 @@ class Lookup:
         return out
 
     def pair_counts(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        keys, back = np.unique(pair_keys(before, after, self.model.bits), return_inverse=True)
+        keys, back = np.unique(pair_keys(before, after, self.model.bits, self.model.frequent), return_inverse=True)
         out = np.zeros(len(keys), np.int64)
         for bucket, part in self._buckets(keys, 32):
             known = self.arrays.get(f"pairs-{bucket}", "u4")

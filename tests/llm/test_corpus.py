@@ -184,10 +184,14 @@ def test_vector_search_counts_repeated_rows_once(spark):
     assert sorted(map(tuple, vector_search.search(twice, once.where("vec_id < 5"), 10).collect())) == want
 
 
-def test_language_model_sums_to_one_and_scores_pairs(spark):
+@pytest.mark.parametrize("share", [2000, 5])
+def test_language_model_sums_to_one_and_scores_pairs(spark, monkeypatch, share):
+    """Whether all words count as frequent or few do."""
+    monkeypatch.setattr(language_model, "FREQUENT", share)
     docs = spark.createDataFrame([(1, "a b a b c"), (2, "a b"), (3, "b c c"), (4, None)], "doc_id bigint, text string")
     model = language_model.train(docs)
     assert (model.tokens, model.distinct) == (14, 4)
+    assert len(model.frequent) == {2000: 4, 5: 3}[share]
     lookup = language_model.Lookup(model)
     known = next(words.words(pa.array(["a b c unseen"]))).hashes
     every = np.append(known, language_model.END)
