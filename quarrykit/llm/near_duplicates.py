@@ -53,11 +53,34 @@ def _frame(kinds: dict[str, pa.DataType], rows: list[tuple]) -> pa.Table:
     return pa.table({n: pa.array(c, t) for (n, t), c in zip(kinds.items(), columns, strict=True)})
 
 
-_DEALT = {"bucket": pa.int32(), "sheet": pa.int64(), "kind": pa.int8(), "low": pa.binary(), "row": pa.binary()}
-_SHARED = {"sheet": pa.int64(), "bucket": pa.int32(), "kind": pa.int8(), "low": pa.binary(), "row": pa.binary()}
-#: What a row of packed arrays holds: texts, shingles to classify, frequent shingles, or from
-#: RAREST on rare ones, whose number of texts is at most 2, 4, 8, ...
-TEXTS, OPEN, MANY, RAREST = 0, 1, 2, 3
+#: What a row of packed arrays holds on its way to a bucket: texts or shingles to classify.  A negative
+#: number stands for frequent shingles of bucket -1, -2, ... that stay with their sheet.
+TEXTS, OPEN = 0, 1
+#: Kinds of shared shingles: frequent ones, or from RAREST on rare ones, whose number of texts is at most 2, 4, 8, ...
+MANY, RAREST = 2, 3
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """A binary column whose row ``i`` holds ``values[cuts[i]:cuts[i + 1]]``."""
+    offsets = (cuts * values.itemsize).astype("i8")
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [
+        None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values).view("u1"))]).cast(pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a binary column in a row, and the number of values in each of its rows."""
+    column = pa.concat_arrays([pa.array([], pa.large_binary()), *column.cast(pa.large_binary()).chunks])
+    offsets = np.frombuffer(column.buffers()[1], "i8")[column.offset : column.offset + len(column) + 1]
+    if not len(column) or offsets[0] == offsets[-1]:
+        return np.zeros(0, kind), np.zeros(len(column), int)
+    data = np.frombuffer(column.buffers()[2], "u1")[offsets[0] : offsets[-1]]
+    return data.view(kind), np.diff(offsets) // np.dtype(kind).itemsize
+
+
+def _dealt(bucket: np.ndarray, sheet: int, kind: np.ndarray, low: np.ndarray, low_cuts: np.ndarray,
+           row: np.ndarray, row_cuts: np.ndarray) -> pa.Table:
+    return pa.table({"bucket": pa.array(bucket, pa.int32()), "sheet": pa.array(np.full(len(bucket), sheet), pa.int64()),
+                     "kind": pa.array(kind, pa.int32()), "low": _packed(low, low_cuts), "row": _packed(row, row_cuts)})
 
 
 def _deal(buckets_bits: int):
@@ -73,16 +96,15 @@ def _deal(buckets_bits: int):
         start = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
         place = np.arange(len(hashes)) - np.repeat(start, np.diff(np.append(start, len(hashes))))
         sure = place > RARE
-        out = [(sheet % (1 << buckets_bits), sheet, TEXTS, b"", texts.tobytes())]
-        for bucket in np.flatnonzero(np.diff(cuts)).tolist():
-            part = slice(cuts[bucket], cuts[bucket + 1])
-            rest = sure[part]
-            out.append((bucket, sheet, OPEN, low[part][~rest].tobytes(), rows[part][~rest].tobytes()))
-            if rest.any():
-                # Frequent shingles stay on the sheet's side; their bucket number rides along.
-                out.append(((sheet + bucket) % (1 << buckets_bits), sheet, -bucket - 1,
-                            low[part][rest].tobytes(), rows[part][rest].tobytes()))
-        return _frame(_DEALT | {"kind": pa.int32()}, out).combine_chunks().to_batches()[0]
+        buckets = np.arange(1 << buckets_bits)
+        # Frequent shingles stay on the sheet's side; their bucket number rides along.
+        parts = [_dealt(np.array([sheet % len(buckets)]), sheet, np.array([TEXTS]), np.zeros(0, "u4"), np.zeros(2, int),
+                        texts, np.array([0, len(texts)]))]
+        for of, to, kind in ((~sure, buckets, np.full(len(buckets), OPEN)), (sure, (sheet + buckets) % len(buckets), -buckets - 1)):
+            at = np.append(0, np.cumsum(of))[cuts]
+            part = _dealt(to, sheet, kind, low[of], at, rows[of], at)
+            parts.append(part.filter(pa.array(np.diff(at) > 0)))
+        return pa.concat_tables(parts).combine_chunks().to_batches()[0]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sheet = TaskContext.get().partitionId() << 24
@@ -118,35 +140,40 @@ def _deal(buckets_bits: int):
     return deal
 
 
+def _shared(sheet: np.ndarray, bucket: np.ndarray, low: pa.Array, row: pa.Array, kinds: pa.Array) -> pa.Table:
+    return pa.table({"sheet": pa.array(sheet, pa.int64()), "bucket": pa.array(bucket, pa.int32()),
+                     "low": low, "row": row, "kinds": kinds})
+
+
 def _classify(table: pa.Table) -> pa.Table:
-    """Drop the shingles of a bucket that one text has; tell rare ones from frequent ones."""
-    bucket = table["bucket"][0].as_py()
-    out, low, row, sheet = [], [], [], []
-    for r in table.to_pylist():
-        if r["kind"] == OPEN:
-            low.append(np.frombuffer(r["low"], "u4"))
-            row.append(np.frombuffer(r["row"], "u2"))
-            sheet.append(np.full(len(low[-1]), r["sheet"]))
-        elif r["kind"] == TEXTS:
-            out.append((r["sheet"], 0, TEXTS, r["low"], r["row"]))
-        else:
-            out.append((r["sheet"], -r["kind"] - 1, MANY, r["low"], r["row"]))
-    if low:
-        low, row, sheet = map(np.concatenate, (low, row, sheet))
+    """Drop the shingles of a bucket that one text has; tell rare ones from frequent ones.
+
+    A large corpus has many sheets, each with few shingles in a bucket, so all are handled at once.
+    """
+    bucket, kind, sheet = table["bucket"][0].as_py(), table["kind"].to_numpy(), table["sheet"].to_numpy()
+    # Texts and frequent shingles only pass through; texts have bucket -1 and no kinds.
+    through = table.filter(pa.array(kind != OPEN)).combine_chunks()
+    passing = kind[kind != OPEN]
+    _, lengths = _unpacked(through["low"], "u4")
+    cuts = np.append(0, np.cumsum(lengths))
+    out = [_shared(sheet[kind != OPEN], np.where(passing == TEXTS, -1, -passing - 1), through["low"], through["row"],
+                   _packed(np.full(cuts[-1], MANY, "u1"), cuts))]
+    given = table.filter(pa.array(kind == OPEN))
+    low, lengths = _unpacked(given["low"], "u4")
+    if len(low):
+        row, sheet = _unpacked(given["row"], "u2")[0], np.repeat(sheet[kind == OPEN], lengths)
         order = np.argsort(low, kind="stable")
         low, row, sheet = low[order], row[order], sheet[order]
         start = np.flatnonzero(np.diff(low, prepend=~low[:1]) != 0)
         runs = np.diff(np.append(start, len(low)))
         count = np.repeat(runs, runs)
         low, row, sheet, count = (x[count > 1] for x in (low, row, sheet, count))
-        kinds = np.where(count > RARE, MANY, RAREST + np.ceil(np.log2(np.maximum(count, 2))).astype(int) - 1)
-        for kind in np.unique(kinds).tolist():
-            of = kinds == kind
-            order = np.argsort(sheet[of], kind="stable")
-            some, at = np.unique(sheet[of][order], return_index=True)
-            for s, part in zip(some.tolist(), np.split(order, at[1:]), strict=False):
-                out.append((s, bucket, kind, low[of][part].tobytes(), row[of][part].tobytes()))
-    return _frame(_SHARED, out)
+        kinds = np.where(count > RARE, MANY, RAREST + np.ceil(np.log2(np.maximum(count, 2))).astype(int) - 1).astype("u1")
+        order = np.argsort(sheet, kind="stable")
+        some, at = np.unique(sheet[order], return_index=True)
+        cuts = np.append(at, len(order))
+        out.append(_shared(some, np.full(len(some), bucket), *(_packed(x[order], cuts) for x in (low, row, kinds))))
+    return pa.concat_tables(out)
 
 
 def _cells(size: int) -> set[int]:
@@ -179,15 +206,12 @@ def signatures(size: int, rare: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def _gather(table: pa.Table) -> pa.Table:
     """Put a sheet's texts together again: their shared shingles and index entries."""
-    texts, hashes, rows, kinds = None, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, int)]
-    for r in table.to_pylist():
-        if r["kind"] == TEXTS:
-            texts = np.frombuffer(r["row"], TEXT_ROW)
-        else:
-            hashes.append(np.frombuffer(r["low"], "u4").astype(np.uint64) | np.uint64(r["bucket"] << 32))
-            rows.append(np.frombuffer(r["row"], "u2").astype(np.int64))
-            kinds.append(np.full(len(rows[-1]), r["kind"]))
-    hashes, rows, kinds = map(np.concatenate, (hashes, rows, kinds))
+    bucket = table["bucket"].to_numpy()
+    texts = np.frombuffer(table.filter(pa.array(bucket < 0))["row"][0].as_py(), TEXT_ROW)
+    table = table.filter(pa.array(bucket >= 0))
+    low, lengths = _unpacked(table["low"], "u4")
+    hashes = low.astype(np.uint64) | np.repeat(bucket[bucket >= 0].astype(np.uint64) << np.uint64(32), lengths)
+    rows, kinds = _unpacked(table["row"], "u2")[0].astype(np.int64), _unpacked(table["kinds"], "u1")[0]
     order = np.lexsort((hashes, kinds, rows))
     hashes, rows, kinds = hashes[order], rows[order], kinds[order]
     starts = np.searchsorted(rows, np.arange(len(texts) + 1))
@@ -301,7 +325,7 @@ def _placed(docs: DataFrame) -> DataFrame:
     bits = max(4, int(docs.count() / BUCKET_DOCS).bit_length())
     kinds = "bucket int, sheet bigint, kind int, low binary, row binary"
     found = saved(docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), "text").mapInArrow(_deal(bits), kinds)
-                  .groupBy("bucket").applyInArrow(_classify, "sheet bigint, bucket int, kind tinyint, low binary, row binary")
+                  .groupBy("bucket").applyInArrow(_classify, "sheet bigint, bucket int, low binary, row binary, kinds binary")
                   .groupBy("sheet").applyInArrow(_gather, "doc_id bigint, text_hash bigint, same binary, size bigint, "
                                                           "shared binary, entries array<bigint>")
                   .withColumn("text", F.xxhash64("same")).drop("same"))

@@ -323,3 +323,19 @@ def test_operators_take_odd_and_empty_tables(spark):
         assert language_model.score(docs, language_model.train(docs)).count() == n
         assert mixing.Mixture(docs).taken().count() == n
         assert language.identify(docs, language.learn_profiles(docs.withColumn("lang", F.lit("x")))).count() == n
+
+
+def test_a_bucket_of_shingles_returns_one_row_for_each_sheet():
+    sheets, low = 40, np.repeat(np.arange(6, dtype="u4"), [1, 2, 4, 8, 16, 40])
+    place = np.concatenate([np.arange(n) for n in (1, 2, 4, 8, 16, 40)])
+    given = [(5, s, near_duplicates.OPEN, low[place == s].tobytes(), np.full((place == s).sum(), s, "u2").tobytes())
+             for s in range(sheets)]
+    table = pa.table(dict(zip(("bucket", "sheet", "kind", "low", "row"), map(list, zip(*given, strict=True)), strict=True)))
+    found = near_duplicates._classify(table).to_pylist()
+    # However many kinds of shingles a sheet has: a row for each would multiply the work on a large corpus.
+    assert [r["sheet"] for r in found] == list(range(sheets))
+    first, last = found[0], found[-1]
+    assert np.frombuffer(first["low"], "u4").tolist() == [1, 2, 3, 4, 5]
+    rarest = near_duplicates.RAREST
+    assert list(first["kinds"]) == [rarest, rarest + 1, rarest + 2, rarest + 3, near_duplicates.MANY]
+    assert (list(last["kinds"]), np.frombuffer(last["row"], "u2").tolist()) == ([near_duplicates.MANY], [39])
