@@ -98,3 +98,13 @@ def test_one_export_gives_no_scores(spark, tmp_path):
     table = spark.createDataFrame([(1, "exports/accounts/2026-01-01/a.csv", 1, line)], "line_id bigint, file_name string, line_no int, line string")
     table.selectExpr("*", "timestamp'2026-01-02' as landed_at").write.parquet(os.path.join(tmp_path, "account_lines.parquet"))
     assert accounts.account_risk_scoring(spark, str(tmp_path)).count() == 0
+
+
+def test_only_pairs_that_can_be_the_best_match_are_compared(spark):
+    one = spark.createDataFrame([("m", "x", 0.6, 0.36), ("m", "y", 0.8, 1.0)], "one string, token string, a double, reach double")
+    other = spark.createDataFrame(
+        [("same", "x", 0.6, 0.36), ("same", "y", 0.8, 1.0), ("near", "y", 0.97, 1.0), ("far", "x", 0.5, 0.25)],
+        "other string, token string, b double, reach double")
+    pairs = text.likely_pairs(one, other, 0.1).collect()
+    # "far" shares a token as well, but falls short of the others by more than what is not yet known.
+    assert [tuple(r) for r in pairs] == [("m", "same")]
