@@ -21,6 +21,16 @@ def with_tokens(records: DataFrame, unicode: bool = False, text: str = "text") -
     return records.withColumn("tokens", tokenize(F.col(text), unicode))
 
 
+def dealt(records: DataFrame, total: int, *key: str, size: int = 10_000) -> DataFrame:
+    """Deal records by a key to tasks of about ``size`` each, however many there are; ``total`` is their number.
+
+    A text has many more tokens than bytes in its file, and nearly every pair of document and token is
+    distinct.  Tasks the size of a file split would hold gigabytes of them.  Later steps by the same
+    key find the texts in place and shuffle no tokens.
+    """
+    return records.repartition(max(records.sparkSession.sparkContext.defaultParallelism, -(-total // size)), *key)
+
+
 def without_stop_words(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose ``token`` is a stop word.
 

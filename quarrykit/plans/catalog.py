@@ -63,6 +63,12 @@ def tokenize_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized(spark, data_dir, unicode=True).select("line_id", "source", "doc_id", "tokens")
 
 
+def placed(spark: SparkSession, data_dir: str, *key: str) -> DataFrame:
+    """Tokenized records, dealt by a key to tasks of even size."""
+    total = catalog_lines(spark, data_dir).count()
+    return text.with_tokens(text.dealt(records(spark, data_dir), total, *key))
+
+
 def filtered(spark: SparkSession, data_dir: str, count_removed: bool = False) -> DataFrame:
     """Records with tokens after stop-word removal."""
     return text.remove_stop_words(tokenized(spark, data_dir), stop_words(spark, data_dir),
@@ -94,7 +100,7 @@ def corpus_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.term_frequency(tokenized(spark, data_dir), stop_words(spark, data_dir))
+    return text.term_frequency(placed(spark, data_dir, "doc_id"), stop_words(spark, data_dir))
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
