@@ -145,7 +145,7 @@ def tfidf_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_id_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that both feeds list under one id, with the likeness of their two texts."""
-    return text.feed_likeness(tokenized(spark, data_dir), stop_words(spark, data_dir), *SOURCES)
+    return text.feed_likeness(placed(spark, data_dir, "doc_id"), stop_words(spark, data_dir), *SOURCES)
 
 
 def catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
