@@ -194,7 +194,7 @@ def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Both stages come from one term count over the raw tokens, with stop words
     marked rather than removed.
     """
-    return text.corpus_sizes_by_stage(tokenized(spark, data_dir), stop_words(spark, data_dir))
+    return text.corpus_sizes_by_stage(placed(spark, data_dir, "doc_id"), stop_words(spark, data_dir))
 
 
 def catalog_parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:

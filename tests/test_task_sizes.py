@@ -18,7 +18,7 @@ def test_records_are_dealt_to_more_tasks_as_they_grow(spark):
 
 @pytest.mark.parametrize("query", [
     "term_frequency", "catalog_tfidf", "tfidf_map", "top_tokens", "tfidf_top_terms",
-    "document_frequency", "idf", "idf_histogram", "catalog_id_overlap"])
+    "document_frequency", "idf", "idf_histogram", "catalog_id_overlap", "vocabulary_stats"])
 def test_catalog_tokens_are_counted_where_their_document_is(spark, sf0001, query):
     plan = plan_of(getattr(catalog, query)(spark, sf0001))
     assert "REPARTITION_BY_NUM" in plan
