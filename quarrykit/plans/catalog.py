@@ -71,7 +71,7 @@ def placed(spark: SparkSession, data_dir: str, *key: str) -> DataFrame:
 
 def filtered(spark: SparkSession, data_dir: str, count_removed: bool = False) -> DataFrame:
     """Records with tokens after stop-word removal."""
-    return text.remove_stop_words(tokenized(spark, data_dir), stop_words(spark, data_dir),
+    return text.remove_stop_words(placed(spark, data_dir, *LINE_KEY), stop_words(spark, data_dir),
                                   LINE_KEY, count_removed=count_removed)
 
 
