@@ -219,10 +219,8 @@ DOCUMENT_STOP_WORDS = ["the", "a", "is", "to", "of", "and", "in", "that", "it",
 def documents_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-count TF-IDF over the shared documents corpus, ten-word stop list."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    # doc_id is a key of this table, so hashing the texts by it spreads them
-    # evenly, and the (doc_id, token) count below reuses that partitioning
-    # instead of shuffling the far more numerous exploded tokens.
-    spread = docs.repartition("doc_id")
+    # These texts are long, so a task takes fewer.
+    spread = text.dealt(docs, docs.count(), "doc_id", size=2000)
     words = spark.createDataFrame([(w,) for w in DOCUMENT_STOP_WORDS], "word string")
     tf = text.term_frequency(text.with_tokens(spread), words)
     weights = text.idf(text.document_frequency(tf), text.document_count(docs))

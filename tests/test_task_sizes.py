@@ -26,6 +26,6 @@ def test_catalog_tokens_are_counted_where_their_document_is(spark, sf0001, query
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(doc_id" in line and "token" in line]
 
 
-@pytest.mark.parametrize("query", ["corpus_union", "stopword_remove"])
+@pytest.mark.parametrize("query", ["corpus_union", "stopword_remove", "documents_tfidf"])
 def test_texts_reach_tasks_of_bounded_size(spark, sf0001, query):
     assert "REPARTITION_BY_NUM" in plan_of(getattr(catalog, query)(spark, sf0001))
