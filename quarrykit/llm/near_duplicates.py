@@ -14,7 +14,8 @@ Texts under a common index entry form candidate groups, by way of the entry's sm
 text rather than all its pairs.  Within a group the sets are compared exactly.  A search
 from text to text compares each only with those not yet reached, so that a large group of
 near copies costs far less than all its pairs.  Groups too large for a task are searched in
-blocks around shared pivots; what the pivots do not reach is compared with every block.
+blocks around shared pivots; what the pivots do not reach is compared with every block, or, where
+that is much, with the texts that share an index entry with it.
 
 The texts are read once.  Shingles travel as packed arrays of 6 bytes each.
 """
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarrykit.llm.components import components
+from quarrykit.llm.groups import meetings
 from quarrykit.llm.scratch import saved
 from quarrykit.llm.words import mix, shingles, words
 
@@ -273,6 +275,21 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[keep], "b": ids[keep][label]})
 
 
+def unsettled(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Deal texts (text, part, size, shared) to tasks, so that any two of different parts that share an entry meet.
+
+    A chain of entries can hold a large share of a corpus together, though hardly any of its texts are
+    alike.  An entry itself has few texts, so this grows with the texts and not with their pairs.  Entries of one
+    part have nothing left to join, and entries of the same texts count once.
+    """
+    found = entries.join(texts.select("text", F.col("part").alias("joined")), "text")
+    same = F.struct(F.count("*"), F.bit_xor(F.xxhash64("text")), F.bit_xor(F.xxhash64(F.lit(1), F.col("text"))))
+    open_ = (found.groupBy("entry").agg(same.alias("same"), F.min("joined").alias("least"), F.max("joined").alias("most"))
+             .where("least != most").groupBy("same").agg(F.min("entry").alias("entry")))
+    shared = found.select("entry", "text").join(open_.select("entry"), "entry")
+    return meetings(shared, "entry", "text", GROUP).join(texts.select("text", "size", "shared"), "text")
+
+
 def _links(texts: DataFrame) -> DataFrame:
     """Links that join each component of ``texts`` (text, size, shared, entries), directly or not."""
     entries = saved(texts.select("text", F.explode("entries").alias("entry")).distinct())
@@ -303,9 +320,12 @@ def _links(texts: DataFrame) -> DataFrame:
     rest = placed.join(main, "component").where("part != main")
     if rest.isEmpty():
         return links.union(first)
-    # Everything outside the largest part of its group meets every block of the group.
-    sets = F.ceil((F.col("members") - F.col("most")) / (GROUP // 2)).cast("int")
-    chunks = main.join(sizes, "component").select(F.col("component").alias("of"), sets.alias("sets"), blocks.alias("blocks"))
+    # Where little is outside the largest part of its group, it meets every block of the group.
+    outside = F.col("members") - F.col("most")
+    sets = F.ceil(outside / (GROUP // 2)).cast("int")
+    mixed = saved(placed.join(main, "component").where(outside > GROUP).select("text", "part", "size", "shared"))
+    third = compare(unsettled(mixed, entries), "entry", "part")
+    chunks = main.join(sizes, "component").where(outside <= GROUP).select(F.col("component").alias("of"), sets.alias("sets"), blocks.alias("blocks"))
     rest = rest.join(chunks, F.col("component") == F.col("of")).withColumn(
         "chunk", F.pmod(F.xxhash64(F.lit(2), F.col("text")), F.col("sets")).cast("int")).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -313,7 +333,7 @@ def _links(texts: DataFrame) -> DataFrame:
         "chunk", F.explode(F.sequence(F.lit(0), F.col("sets") - 1)))
     columns = ["component", "block", "chunk", "text", "size", "shared"]
     second = compare(rest.select(columns).union(every.select(columns)), "component", "block", "chunk")
-    return links.union(first).union(second)
+    return links.union(first).union(second).union(third)
 
 
 def _placed(docs: DataFrame) -> DataFrame:

@@ -131,6 +131,25 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, rare, group):
     assert {r[0]: (r[1], r[2]) for r in got} == link_rule(docs)
 
 
+def test_near_copies_in_a_long_chain_of_shared_passages(spark, monkeypatch):
+    """Each text is made of two passages that its neighbours have as well, which does not make them near copies."""
+    monkeypatch.setattr(near_duplicates, "GROUP", 4)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
+    passages = [" ".join(f"p{i}_{k}" for k in range(30)) for i in range(31)]
+    texts = [f"{a} {b}" for a, b in itertools.pairwise(passages)]
+    docs = list(enumerate(texts + [t + " more" for t in texts[::3]]))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == link_rule(docs)
+
+
+def test_unlike_texts_of_a_group_meet_only_by_their_entries(spark):
+    n = 2000
+    texts = spark.range(n).selectExpr("id AS text", "id AS part", "1L AS size", "X'00' AS shared")
+    entries = spark.range(n - 1).selectExpr("id AS entry", "explode(array(id, id + 1)) AS text")
+    assert near_duplicates.unsettled(texts, entries).count() == 2 * (n - 1)
+    assert near_duplicates.unsettled(texts.withColumn("part", F.lit(0)), entries).isEmpty()
+
+
 def test_near_copies_after_many_empty_texts(spark):
     text = " ".join(f"w{k}" for k in range(40))
     empty = spark.range(70_000).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
