@@ -15,6 +15,9 @@ from pyspark.sql.window import Window
 
 from quarrykit.functions.text import tokenize
 
+#: A token is frequent if more than one in so many documents has it.
+FREQUENT = 2000
+
 
 def with_tokens(records: DataFrame, unicode: bool = False, text: str = "text") -> DataFrame:
     """Add ``tokens``: lower-cased word pieces of the text, order and repeats kept."""
@@ -107,11 +110,14 @@ def idf(df: DataFrame, n_docs: Column) -> DataFrame:
 def tfidf(tf: DataFrame, idf_table: DataFrame) -> DataFrame:
     """Join TF to IDF on token; ``tfidf = tf * idf``.
 
-    The join strategy is left to adaptive execution: a small vocabulary is
-    broadcast at run time, a large one is sort-merge joined with skewed
-    partitions (a very common token) split.
+    A large vocabulary does not fit a broadcast, but its frequent tokens do, and they make up most of the
+    corpus.  There are at most ``FREQUENT`` times as many of them as tokens in a document.  Only pairs of the
+    other tokens are shuffled, so no task gets all pairs of a very common token.
     """
-    return (tf.join(idf_table, "token")
+    frequent = F.col("idf") < FREQUENT
+    common = F.broadcast(idf_table.where(frequent))
+    others = tf.join(common.select("token"), "token", "left_anti").join(idf_table.where(~frequent), "token")
+    return (tf.join(common, "token").unionByName(others)
             .select("doc_id", "token", "tf", "df", "idf",
                     (F.col("tf") * F.col("idf")).alias("tfidf")))
 

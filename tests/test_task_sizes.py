@@ -1,6 +1,7 @@
 """Tasks and files stay small however large the tables are."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarrykit.operators import text
 from quarrykit.plans import catalog
@@ -29,3 +30,18 @@ def test_catalog_tokens_are_counted_where_their_document_is(spark, sf0001, query
 @pytest.mark.parametrize("query", ["corpus_union", "stopword_remove", "documents_tfidf"])
 def test_texts_reach_tasks_of_bounded_size(spark, sf0001, query):
     assert "REPARTITION_BY_NUM" in plan_of(getattr(catalog, query)(spark, sf0001))
+
+
+def test_pairs_of_frequent_tokens_are_not_shuffled_to_their_weights(spark, monkeypatch):
+    """Also where the vocabulary is too large for a broadcast."""
+    monkeypatch.setattr(text, "FREQUENT", 3)
+    tf = spark.range(8).selectExpr("cast(id AS string) AS doc_id", "explode(array('all', 'only' || id)) AS token", "id + 1 AS tf")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        weights = text.tfidf(tf, text.idf(text.document_frequency(tf), F.lit(8)))
+        assert "BroadcastHashJoin" in plan_of(weights)
+        got = {(r["doc_id"], r["token"]): (r["df"], r["tfidf"]) for r in weights.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == {(str(i), t): (df, (i + 1) * 8 / df) for i in range(8) for t, df in (("all", 8), (f"only{i}", 1))}
