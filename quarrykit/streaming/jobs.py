@@ -84,9 +84,11 @@ def new_lines(store: BatchStore, batch: DataFrame, batch_id: int, ledger: str =
 
     Copies of a line share its file name and so its export day; the ledger is
     partitioned by that day, and only the days present in the batch are read.
+    The days are those of all lines, so that copies need not be found just to list them.
     """
-    kept = first_copies(batch).withColumn("export_day", export_day(F.col("file_name")))
-    seen = same_days(store.read(ledger, LEDGER_SCHEMA, before=batch_id), kept)
+    day = export_day(F.col("file_name")).alias("export_day")
+    seen = same_days(store.read(ledger, LEDGER_SCHEMA, before=batch_id), batch.select(day))
+    kept = first_copies(batch).withColumn("export_day", day)
     return kept.join(seen, LINE_KEY + ["export_day"], "left_anti")
 
 
