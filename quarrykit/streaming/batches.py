@@ -76,7 +76,10 @@ class BatchStore:
         newest = commits.orderBy(F.desc("batch")).first()
         if newest is None:
             return self.spark.createDataFrame([], schema)
+        return self.written(name, schema, newest["batch"], newest["attempt"])
+
+    def written(self, name: str, schema: T.StructType, batch_id: int, attempt: str) -> DataFrame:
+        """Rows that one attempt of a batch wrote, committed or not."""
         full = T.StructType(list(schema.fields) + list(COMMIT_SCHEMA.fields))
         rows = self._read(f"{self.root}/{name}", full)
-        return rows.where((F.col("batch") == newest["batch"]) & (F.col("attempt") == newest["attempt"])
-                          ).drop("batch", "attempt")
+        return rows.where((F.col("batch") == batch_id) & (F.col("attempt") == attempt)).drop("batch", "attempt")

@@ -236,7 +236,9 @@ class CatalogWeights(_Job):
     def process(self, batch, batch_id, attempt):
         fresh = new_lines(self.store, batch, batch_id).persist()
         records = catalog_records(judge_catalog_lines(fresh.drop("export_day")))
-        delta = text.term_frequency(text.with_tokens(records), self.stop_words)
+        self.store.append("terms", text.term_frequency(text.with_tokens(records), self.stop_words), batch_id, attempt)
+        # Read back, so that the batch is cut into tokens and counted only once.
+        delta = self.store.written("terms", PAIR_SCHEMA, batch_id, attempt)
         # Only documents of this batch can have pairs to compare, which leaves little to shuffle.
         old_pairs = self.store.read("terms", PAIR_SCHEMA, before=batch_id).join(
             records.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -247,7 +249,6 @@ class CatalogWeights(_Job):
         df_now = (self.store.latest("df", DF_SCHEMA, before=batch_id)
                   .unionByName(new_pairs.groupBy("token").agg(F.count(F.lit(1)).alias("df")))
                   .groupBy("token").agg(F.sum("df").cast("bigint").alias("df")))
-        self.store.append("terms", delta, batch_id, attempt)
         self.store.append("documents", new_docs, batch_id, attempt)
         self.store.append("df", df_now, batch_id, attempt)
         self.store.append("ledger", _ledger_rows(fresh), batch_id, attempt, ("export_day",))

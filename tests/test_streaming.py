@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from quarrykit.functions.text import ASCII_WORD
 from quarrykit.sources.landing import CATALOG_LINE_SCHEMA, LINE_SCHEMA, first_copies
 from quarrykit.sources.tracks import judge_track_lines, track_points
 from quarrykit.streaming import jobs
@@ -220,3 +221,28 @@ def test_line_counts_survive_a_restart(spark):
            for r in job.counts().collect()}
     assert got == {("tracks", 3, 1, 2, 2), ("tracks", 3, 2, 1, 2), ("shop", 5, 4, 1, 3),
                    ("accounts", 3, 2, 0, 2), ("accounts", 2, 2, 0, 1)}
+
+
+def test_batches_are_cut_into_tokens_once(spark, tmp_path, monkeypatch):
+    """Counts and frequencies of a batch come from the terms that it wrote; its days need no search for copies."""
+    job = jobs.CatalogWeights(spark, str(tmp_path), spark.createDataFrame([("the",)], "word string"))
+    append, same_days, cut, days = job.store.append, jobs.same_days, [], []
+
+    def plan_of(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    def appended(name, df, *rest):
+        cut.extend([name] if ASCII_WORD in plan_of(df) else [])
+        append(name, df, *rest)
+
+    def looked_up(history, lines):
+        days.append(plan_of(lines))
+        return same_days(history, lines)
+
+    monkeypatch.setattr(job.store, "append", appended)
+    monkeypatch.setattr(jobs, "same_days", looked_up)
+    for batch, line in enumerate(['"p1","the red pen","red ink","",""', '"p1","red pen","","",""']):
+        job(spark.createDataFrame([(batch, "shop", f"a/2026-01-01/{batch}.csv", 1, line, None)], CATALOG_LINE_SCHEMA), batch)
+    assert cut == ["terms", "terms"]
+    assert len(days) == 2 and not any("Aggregate" in plan for plan in days)
+    assert {(r["token"], r["tf"], r["df"]) for r in job.tfidf().collect()} == {("red", 3, 1), ("pen", 2, 1), ("ink", 1, 1)}
