@@ -17,7 +17,7 @@ from quarrykit.functions.parsing import path_date
 from quarrykit.operators import history, linkage, text
 from quarrykit.sources.catalog import (GREEDY_PATTERN, catalog_quarantine, catalog_records,
                                        greedy_records, judge_catalog_lines, product_fields)
-from quarrykit.sources.landing import LINE_KEY, landed_once, read_lines, read_stop_words
+from quarrykit.sources.landing import LINE_KEY, first_of_each, read_lines, read_stop_words
 
 SOURCES = ["shop", "market"]
 LINK_FIELDS = ["code", "manufacturer", "price"]
@@ -28,8 +28,17 @@ def catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, f"{data_dir}/catalog_lines.parquet", catalog=True)
 
 
+def single_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of every landed line, dealt by ``LINE_KEY`` to tasks of even size.
+
+    This shuffles each line once, however many there are, and the tasks that parse them stay small.
+    """
+    lines = catalog_lines(spark, data_dir)
+    return first_of_each(text.dealt(lines, lines.count(), *LINE_KEY))
+
+
 def judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge_catalog_lines(landed_once(catalog_lines(spark, data_dir)))
+    return judge_catalog_lines(single_lines(spark, data_dir))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +57,7 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product records by the greedy parser: quotes stripped, then a greedy five-group pattern."""
-    return greedy_records(landed_once(catalog_lines(spark, data_dir)))
+    return greedy_records(single_lines(spark, data_dir))
 
 
 def tokenized(spark: SparkSession, data_dir: str, unicode: bool = False) -> DataFrame:
@@ -63,15 +72,15 @@ def tokenize_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized(spark, data_dir, unicode=True).select("line_id", "source", "doc_id", "tokens")
 
 
-def placed(spark: SparkSession, data_dir: str, *key: str) -> DataFrame:
-    """Tokenized records, dealt by a key to tasks of even size."""
+def placed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenized records, dealt by their document to tasks of even size."""
     total = catalog_lines(spark, data_dir).count()
-    return text.with_tokens(text.dealt(records(spark, data_dir), total, *key))
+    return text.with_tokens(text.dealt(records(spark, data_dir), total, "doc_id"))
 
 
 def filtered(spark: SparkSession, data_dir: str, count_removed: bool = False) -> DataFrame:
-    """Records with tokens after stop-word removal."""
-    return text.remove_stop_words(placed(spark, data_dir, *LINE_KEY), stop_words(spark, data_dir),
+    """Records with tokens after stop-word removal; they stay in the tasks that parsed them."""
+    return text.remove_stop_words(tokenized(spark, data_dir), stop_words(spark, data_dir),
                                   LINE_KEY, count_removed=count_removed)
 
 
@@ -100,7 +109,7 @@ def corpus_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.term_frequency(placed(spark, data_dir, "doc_id"), stop_words(spark, data_dir))
+    return text.term_frequency(placed(spark, data_dir), stop_words(spark, data_dir))
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +154,7 @@ def tfidf_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_id_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that both feeds list under one id, with the likeness of their two texts."""
-    return text.feed_likeness(placed(spark, data_dir, "doc_id"), stop_words(spark, data_dir), *SOURCES)
+    return text.feed_likeness(placed(spark, data_dir), stop_words(spark, data_dir), *SOURCES)
 
 
 def catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +203,7 @@ def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Both stages come from one term count over the raw tokens, with stop words
     marked rather than removed.
     """
-    return text.corpus_sizes_by_stage(placed(spark, data_dir, "doc_id"), stop_words(spark, data_dir))
+    return text.corpus_sizes_by_stage(placed(spark, data_dir), stop_words(spark, data_dir))
 
 
 def catalog_parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,24 @@ def test_pairs_of_frequent_tokens_are_not_shuffled_to_their_weights(spark, monke
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert got == {(str(i), t): (df, (i + 1) * 8 / df) for i in range(8) for t, df in (("all", 8), (f"only{i}", 1))}
+
+
+@pytest.mark.parametrize("query", ["records", "records_greedy", "stopword_remove", "corpus_union"])
+def test_a_landed_line_is_shuffled_once(spark, sf0001, query):
+    """Also where the list of repeated lines would be too large for a broadcast."""
+    plan = plan_of(getattr(catalog, query)(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning(file_name") == 1
+    assert "LeftAnti" not in plan and "xxhash64" not in plan
+
+
+def test_lines_are_parsed_in_more_tasks_as_they_grow(spark, tmp_path):
+    """No task gets more lines from a larger table."""
+    lines = spark.range(100_000).selectExpr(
+        "id AS line_id", "'shop' AS source", "'f' AS file_name", "cast(id AS int) AS line_no", "'1,a,b,c,2' AS line",
+        "timestamp'2026-01-01' AS landed_at")
+    tasks = spark.sparkContext.defaultParallelism
+    lines.unionAll(lines.selectExpr("line_id", "source", "'g' AS file_name", "line_no", "line", "landed_at")).write.parquet(
+        f"{tmp_path}/catalog_lines.parquet")
+    found = catalog.records(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == max(tasks, 20)
+    assert found.count() == 200_000
