@@ -66,3 +66,11 @@ def test_lines_are_parsed_in_more_tasks_as_they_grow(spark, tmp_path):
     found = catalog.records(spark, str(tmp_path))
     assert found.rdd.getNumPartitions() == max(tasks, 20)
     assert found.count() == 200_000
+
+
+@pytest.mark.parametrize("query", ["top_tokens"])
+def test_copies_of_lines_are_found_in_tasks_of_even_size(spark, sf0001, query):
+    """A join with a list of repeated lines would sort ever larger parts of the table."""
+    plan = plan_of(getattr(catalog, query)(spark, sf0001))
+    assert "xxhash64" not in plan
+    assert [line for line in plan.splitlines() if "hashpartitioning(file_name" in line and "REPARTITION_BY_NUM" in line]
