@@ -68,7 +68,7 @@ def test_lines_are_parsed_in_more_tasks_as_they_grow(spark, tmp_path):
     assert found.count() == 200_000
 
 
-@pytest.mark.parametrize("query", ["top_tokens", "idf", "idf_histogram", "catalog_tfidf"])
+@pytest.mark.parametrize("query", ["top_tokens", "idf", "idf_histogram", "catalog_tfidf", "tfidf_map"])
 def test_copies_of_lines_are_found_in_tasks_of_even_size(spark, sf0001, query):
     """A join with a list of repeated lines would sort ever larger parts of the table."""
     plan = plan_of(getattr(catalog, query)(spark, sf0001))
